@@ -53,7 +53,10 @@ def ordered_positions(
     tie) so a re-run after a lost task numbers rows the same way.
     """
     sort_cols = ([F.col(key).asc()] if key else []) + list(order)
-    numbered = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
+    # The numbered rows are checkpointed so the per-task counts and the rows
+    # they are joined back to see the same task numbering (adaptive execution
+    # may coalesce the sorted partitions differently in two evaluations).
+    numbered = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     numbered = numbered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))
     )

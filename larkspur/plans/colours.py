@@ -61,15 +61,15 @@ def colour_lab_features(colours: DataFrame) -> DataFrame:
 COLOUR_LAB_FEATURES_SQL = """
 WITH lin AS (
   SELECT R, G, B, Label,
-         CASE WHEN R / 255.0 <= 0.04045 THEN R / 255.0 / 12.92 ELSE pow((R / 255.0 + 0.055) / 1.055, 2.4) END AS r,
-         CASE WHEN G / 255.0 <= 0.04045 THEN G / 255.0 / 12.92 ELSE pow((G / 255.0 + 0.055) / 1.055, 2.4) END AS g,
-         CASE WHEN B / 255.0 <= 0.04045 THEN B / 255.0 / 12.92 ELSE pow((B / 255.0 + 0.055) / 1.055, 2.4) END AS b
+         CASE WHEN R / 255.0 <= 0.04045 THEN R / 255.0 / 12.92 ELSE pow((R / 255.0 + 0.055) / 1.055, 2.4) END AS r_lin,
+         CASE WHEN G / 255.0 <= 0.04045 THEN G / 255.0 / 12.92 ELSE pow((G / 255.0 + 0.055) / 1.055, 2.4) END AS g_lin,
+         CASE WHEN B / 255.0 <= 0.04045 THEN B / 255.0 / 12.92 ELSE pow((B / 255.0 + 0.055) / 1.055, 2.4) END AS b_lin
   FROM colours),
 xyz AS (
   SELECT R, G, B, Label,
-         (0.412453 * r + 0.357580 * g + 0.180423 * b) / 0.95047 AS x,
-         (0.212671 * r + 0.715160 * g + 0.072169 * b) AS y,
-         (0.019334 * r + 0.119193 * g + 0.950227 * b) / 1.08883 AS z
+         (0.412453 * r_lin + 0.357580 * g_lin + 0.180423 * b_lin) / 0.95047 AS x,
+         (0.212671 * r_lin + 0.715160 * g_lin + 0.072169 * b_lin) AS y,
+         (0.019334 * r_lin + 0.119193 * g_lin + 0.950227 * b_lin) / 1.08883 AS z
   FROM lin),
 f AS (
   SELECT R, G, B, Label,
@@ -91,17 +91,15 @@ def colour_hsv_features(colours: DataFrame) -> DataFrame:
 
 
 COLOUR_HSV_FEATURES_SQL = """
-WITH c AS (SELECT R, G, B, Label, R / 255.0 AS r, G / 255.0 AS g, B / 255.0 AS b,
-                  greatest(R, G, B) / 255.0 AS v, least(R, G, B) / 255.0 AS m FROM colours)
-SELECT R, G, B, Label,
-       CASE WHEN v = m THEN 0.0 ELSE
-         ((CASE WHEN b = v THEN 4 + (r - g) / (v - m) WHEN g = v THEN 2 + (b - r) / (v - m)
-                ELSE (g - b) / (v - m) END) / 6.0
-          - floor((CASE WHEN b = v THEN 4 + (r - g) / (v - m) WHEN g = v THEN 2 + (b - r) / (v - m)
-                ELSE (g - b) / (v - m) END) / 6.0)) END AS hue,
-       CASE WHEN v = 0 THEN 0.0 ELSE (v - m) / v END AS saturation,
-       v AS value
-FROM c
+WITH c AS (SELECT R, G, B, Label, R / 255.0 AS rr, G / 255.0 AS gg, B / 255.0 AS bb,
+                  greatest(R, G, B) / 255.0 AS v, least(R, G, B) / 255.0 AS m FROM colours),
+h AS (SELECT *, CASE WHEN v = m THEN 0.0
+                     WHEN bb = v THEN 4 + (rr - gg) / (v - m)
+                     WHEN gg = v THEN 2 + (bb - rr) / (v - m)
+                     ELSE (gg - bb) / (v - m) END / 6.0 AS h6 FROM c)
+SELECT R, G, B, Label, h6 - floor(h6) AS hue,
+       CASE WHEN v = 0 THEN 0.0 ELSE (v - m) / v END AS saturation, v AS value
+FROM h
 """
 
 

@@ -258,7 +258,8 @@ def rating_residuals_query(spark: SparkSession, folder: str) -> DataFrame:
 def rating_band_mix(ratings: DataFrame) -> DataFrame:
     """Share of each rating band within each UTC calendar year; empty bands kept as 0."""
     label, _ = rating_band("rating")
-    banded = ratings.select(F.year("created").alias("year"), label.alias("band"))
+    utc_date = F.date_from_unix_date(F.floor(F.unix_seconds("created") / 86400).cast("int"))
+    banded = ratings.select(F.year(utc_date).alias("year"), label.alias("band"))
     mix = shares_with_empty_levels(banded, "year", RATING_BANDS, "band", "band_order")
     return mix.select("year", "band", "band_order", "n", "share")
 

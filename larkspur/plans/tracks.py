@@ -55,8 +55,8 @@ WITH p AS (SELECT track_id, seq, lat, lon,
                   lag(lat) OVER (PARTITION BY track_id ORDER BY seq) AS plat,
                   lag(lon) OVER (PARTITION BY track_id ORDER BY seq) AS plon FROM track_points)
 SELECT track_id, count(*)::BIGINT AS n_points,
-       coalesce(sum(2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(lat - plat) / 2), 2)
-            + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2))))), 0.0) AS length_m
+       coalesce(sum(CASE WHEN plat IS NOT NULL THEN 2 * 6371000 * asin(sqrt(least(1.0, pow(sin(radians(lat - plat) / 2), 2)
+            + cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lon - plon) / 2), 2)))) END), 0.0) AS length_m
 FROM p GROUP BY track_id
 """
 
@@ -173,7 +173,7 @@ def gpx_documents(
             F.col(order).alias("o"),
             F.format_string(fmt, F.col("lat")).alias("lat"),
             F.format_string(fmt, F.col("lon")).alias("lon"),
-            F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("t")
+            F.date_format(F.to_utc_timestamp(F.col("ts"), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("t")
             if with_time
             else F.lit(None).cast("string").alias("t"),
         ).alias("p"),

@@ -217,7 +217,7 @@ def nearest_station(cities: DataFrame, stations: DataFrame) -> DataFrame:
 
 NEAREST_STATION_SQL = """
 WITH c AS (SELECT * FROM cities WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
-d AS (SELECT c.name, c.latitude, c.longitude, s.station, s.avg_tmax,
+d AS (SELECT c.name, c.population, c.area, c.latitude, c.longitude, s.station, s.avg_tmax,
         2 * 6371000 * asin(sqrt(least(1.0,
             pow(sin(radians(s.latitude - c.latitude) / 2), 2)
             + cos(radians(c.latitude)) * cos(radians(s.latitude)) * pow(sin(radians(s.longitude - c.longitude) / 2), 2)))) AS distance_m,
