@@ -6,7 +6,7 @@ training points are placed in cubic cells, and each query is compared with
 the points in its own and the adjacent cells (3^d cells). A query is settled
 at this cell size when its k-th nearest candidate lies within one cell edge:
 every point that close is inside the adjacent cells, so the candidates hold
-the true k nearest. Unsettled queries retry with cells four times larger; the
+the true k nearest. Unsettled queries retry with cells twice as large; the
 last size covers the whole feature range, so every query is settled. Work
 per level is a hash join on the cell key plus a window per query over its
 candidates.
@@ -57,16 +57,21 @@ def knn_classify(
         max(bounds[f"hi{i}"], qb[f"hi{i}"]) - min(bounds[f"lo{i}"], qb[f"lo{i}"]) for i in range(d)
     )
     span = span if span > 0 else 1.0
+    # First edge: about the side of a cube expected to hold k training rows
+    # if they were spread evenly; each later level doubles it, and the last
+    # covers the whole range.
+    total = pts.agg(F.sum("_cnt")).first()[0] or 1
+    edge = span * min(1.0, (k / float(total)) ** (1.0 / d)) / first_cells * 8
+    edge = max(edge, span / 4096)
     edges = []
-    edge = span / first_cells
     while edge < span:
         edges.append(edge)
-        edge *= 4.0
+        edge *= 2.0
     edges.append(span * 1.01 + 1e-9)
 
     offsets = list(itertools.product((-1, 0, 1), repeat=d))
     off_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-    pending = qcoords
+    pending = qcoords.checkpoint(eager=True)
     settled = []
     for level, edge in enumerate(edges):
         last = level == len(edges) - 1
@@ -81,8 +86,12 @@ def knn_classify(
         qkey = [f"_q{i}" for i in range(d)]
         w = Window.partitionBy(*qkey).orderBy("_d", "_lab").rowsBetween(Window.unboundedPreceding, -1)
         ranked = cand.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
-        taken = ranked.where(F.col("_before") < k).withColumn(
-            "_take", F.least(F.col("_cnt"), F.lit(k) - F.col("_before"))
+        # Each level's nearest candidates are materialised (in the checkpoint
+        # folder) so later levels and the vote do not recompute the chain.
+        taken = (
+            ranked.where(F.col("_before") < k)
+            .withColumn("_take", F.least(F.col("_cnt"), F.lit(k) - F.col("_before")))
+            .checkpoint(eager=True)
         )
         summary = taken.groupBy(*qkey).agg(
             F.sum("_take").alias("_n"), F.max("_d").alias("_kth"), F.min("_d").alias("_dmin")
@@ -100,7 +109,7 @@ def knn_classify(
         settled.append(best)
         if last:
             break
-        pending = pending.join(ok.select(*qkey), on=qkey, how="left_anti")
+        pending = pending.join(ok.select(*qkey), on=qkey, how="left_anti").checkpoint(eager=True)
     answers = settled[0]
     for s in settled[1:]:
         answers = answers.unionByName(s)
