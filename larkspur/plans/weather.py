@@ -426,3 +426,9 @@ def weather_clusters(features: DataFrame) -> DataFrame:
 
 def weather_clusters_query(spark: SparkSession, folder: str) -> DataFrame:
     return weather_clusters(weather_features_query(spark, folder))
+
+
+def weather_cluster_points_query(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_cluster_points(weather_features_query(spark, folder)).select(
+        "station", "year", "city", "pc1", "pc2", "cluster"
+    )
