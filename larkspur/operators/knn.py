@@ -1,9 +1,16 @@
-"""Exact k-nearest-neighbour classification through spatial cells.
+"""Exact k-nearest-neighbour classification.
 
-Comparing every query with every training row costs n x m. Instead both
-sides are reduced to distinct coordinates (training copies become a count),
-training points are placed in cubic cells, and each query is compared with
-the points in its own and the adjacent cells (3^d cells). A query is settled
+Training copies are first reduced to distinct coordinates with a count, then
+one of two exact plans runs, chosen by that counted size:
+
+* At most ``BROADCAST_POINT_LIMIT`` distinct training points: they are
+  broadcast once per executor and every Arrow batch of queries is scored with
+  numpy (distances to all points, the k nearest by partial sort, the weighted
+  vote). Queries are never shuffled; the cost per query is bounded by the
+  limit.
+* Above it, both sides are reduced to distinct coordinates, training points
+  are placed in cubic cells, and each query is compared with the points in
+  its own and the adjacent cells (3^d cells). A query is settled
 at this cell size when its k-th nearest candidate lies within one cell edge:
 every point that close is inside the adjacent cells, so the candidates hold
 the true k nearest. Unsettled queries retry with cells twice as large; the
@@ -17,8 +24,20 @@ from __future__ import annotations
 import itertools
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Largest number of distinct training points that is broadcast. At three
+# features that is under 10 MB per executor, and each query costs at most this
+# many distance evaluations.
+BROADCAST_POINT_LIMIT = 200_000
+
+# Query rows scored at once against all broadcast points (bounds the distance
+# matrix held by one task to this many rows times the point count).
+_BATCH_CELLS = 4_000_000
 
 
 def knn_classify(
@@ -29,6 +48,7 @@ def knn_classify(
     k: int,
     out: str = "prediction",
     first_cells: int = 16,
+    broadcast_limit: int = BROADCAST_POINT_LIMIT,
 ) -> DataFrame:
     """Label every query row by a 1/distance-weighted vote of its k nearest training rows.
 
@@ -43,6 +63,74 @@ def knn_classify(
     pts = train.select(*tq, F.col(label).alias("_lab")).groupBy(*[f"_t{i}" for i in range(d)], "_lab").agg(
         F.count(F.lit(1)).alias("_cnt")
     )
+    pts = pts.where(F.col("_lab").isNotNull())
+    for i in range(d):
+        pts = pts.where(F.col(f"_t{i}").isNotNull() & ~F.isnan(f"_t{i}"))
+    pts = pts.checkpoint(eager=True)
+    n_points = pts.count()
+    if n_points <= broadcast_limit:
+        return _knn_broadcast(pts, queries, feats, k, out)
+    return _knn_cells(pts, queries, feats, k, out, first_cells)
+
+
+def _knn_broadcast(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out: str) -> DataFrame:
+    """Scores each batch of queries against all (counted, small) training points with numpy."""
+    d = len(feats)
+    local = pts.toPandas()
+    labels = sorted(local["_lab"].unique())
+    coords = local[[f"_t{i}" for i in range(d)]].to_numpy(dtype=np.float64)
+    codes = local["_lab"].map({lab: j for j, lab in enumerate(labels)}).to_numpy(dtype=np.int64)
+    counts = local["_cnt"].to_numpy(dtype=np.int64)
+    shared = queries.sparkSession.sparkContext.broadcast((coords, codes, counts, labels))
+    schema = T.StructType(queries.schema.fields + [T.StructField(out, T.StringType())])
+
+    def score(batches):
+        t_xy, t_code, t_cnt, names = shared.value
+        m = len(t_cnt)
+        take_n = min(k, m)
+        step = max(1, _BATCH_CELLS // max(m, 1))
+        for pdf in batches:
+            if m == 0:
+                yield pdf.assign(**{out: None})
+                continue
+            q = pdf[feats].to_numpy(dtype=np.float64, na_value=np.nan)
+            pred = np.full(len(pdf), None, dtype=object)
+            ok = ~np.isnan(q).any(axis=1)
+            rows = np.flatnonzero(ok)
+            for start in range(0, len(rows), step):
+                part = rows[start : start + step]
+                pred[part] = _vote(q[part], t_xy, t_code, t_cnt, names, k, take_n)
+            yield pdf.assign(**{out: pred})
+
+    return queries.mapInPandas(score, schema)
+
+
+def _vote(q, t_xy, t_code, t_cnt, names, k, take_n):
+    """Weighted k-nearest vote for a block of queries against all training points."""
+    diff = q[:, None, :] - t_xy[None, :, :]
+    dist = np.sqrt(np.einsum("qmd,qmd->qm", diff, diff))
+    if take_n < dist.shape[1]:
+        near = np.argpartition(dist, take_n - 1, axis=1)[:, :take_n]
+    else:
+        near = np.broadcast_to(np.arange(dist.shape[1]), (len(q), dist.shape[1]))
+    nd = np.take_along_axis(dist, near, axis=1)
+    nc = t_code[near]
+    order = np.lexsort((nc, nd), axis=1)
+    nd, nc = np.take_along_axis(nd, order, axis=1), np.take_along_axis(nc, order, axis=1)
+    cnt = t_cnt[np.take_along_axis(near, order, axis=1)]
+    before = np.cumsum(cnt, axis=1) - cnt
+    take = np.clip(np.minimum(cnt, k - before), 0, None).astype(np.float64)
+    exact = nd[:, :1] == 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        weight = np.where(exact, np.where(nd == 0, take, 0.0), take / nd)
+    totals = np.zeros((len(q), len(names)))
+    np.add.at(totals, (np.repeat(np.arange(len(q)), nc.shape[1]), nc.ravel()), weight.ravel())
+    return np.asarray(names, dtype=object)[np.argmax(totals, axis=1)]
+
+
+def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out: str, first_cells: int) -> DataFrame:
+    """Exact kNN through a hash join on cubic cells, widening cells for unsettled queries."""
+    d = len(feats)
     qcoords = queries.select(*[F.col(c).cast("double").alias(f"_q{i}") for i, c in enumerate(feats)]).distinct()
 
     bounds = pts.agg(

@@ -132,7 +132,9 @@ def kmeans_best_of(df: DataFrame, features: str, k: int = 9, restarts: int = 10,
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    vec = df.withColumn("_v", array_to_vector(features))
+    # Every restart reads the points again, so they are materialised once in
+    # the checkpoint folder instead of recomputing the input for each fit.
+    vec = df.withColumn("_v", array_to_vector(features)).checkpoint(eager=True)
     # MLlib needs at least k distinct points; with fewer, each distinct point is its own cluster.
     distinct_points = df.select(features).distinct().limit(k).count()
     if distinct_points == 0:

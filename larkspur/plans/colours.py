@@ -165,7 +165,8 @@ def colour_knn_query(spark: SparkSession, folder: str) -> DataFrame:
     return colour_knn(read_colours(spark, folder))
 
 
-def _forest(train: DataFrame, rows: DataFrame, feats: list[str], trees: int, depth: int, seed: int) -> DataFrame:
+def _fit_forest(train: DataFrame, feats: list[str], trees: int, depth: int, seed: int):
+    """Fits a random forest once and returns a function that labels any rows with it."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -180,12 +181,20 @@ def _forest(train: DataFrame, rows: DataFrame, feats: list[str], trees: int, dep
         maxDepth=depth,
         seed=seed,
         featureSubsetStrategy="sqrt",
+        # Deep trees: keep each row's node id between levels instead of
+        # re-walking every tree, and let one pass grow more nodes.
+        cacheNodeIds=True,
+        maxMemoryInMB=1024,
     )
     fitted = Pipeline(stages=[indexer, assembler, forest]).fit(train)
     labels = fitted.stages[0].labels
-    scored = fitted.stages[2].transform(fitted.stages[1].transform(rows))
-    out = IndexToString(inputCol="_p", outputCol="prediction", labels=labels).transform(scored)
-    return out.drop("_v", "_p", "rawPrediction", "probability")
+
+    def predict(rows: DataFrame) -> DataFrame:
+        scored = fitted.stages[2].transform(fitted.stages[1].transform(rows))
+        out = IndexToString(inputCol="_p", outputCol="prediction", labels=labels).transform(scored)
+        return out.drop("_v", "_p", "rawPrediction", "probability")
+
+    return predict
 
 
 def colour_forest(
@@ -193,10 +202,10 @@ def colour_forest(
 ) -> DataFrame:
     data = _split_features(colours).persist()
     train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
-    rgb = _forest(train, valid, RGB_SCALED, trees, depth, seed).select(
+    rgb = _fit_forest(train, RGB_SCALED, trees, depth, seed)(valid).select(
         F.lit("forest_rgb").alias("model"), "R", "G", "B", "Label", "prediction"
     )
-    hsv = _forest(train, valid, HSV, trees, depth, seed).select(
+    hsv = _fit_forest(train, HSV, trees, depth, seed)(valid).select(
         F.lit("forest_hsv").alias("model"), "R", "G", "B", "Label", "prediction"
     )
     return rgb.unionByName(hsv)
@@ -228,16 +237,16 @@ def colour_models(colours: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame
     def knn(rows, feats, k):
         return knn_classify(train.select(*feats, "Label"), rows, feats, "Label", k)
 
-    def forest(rows, feats):
-        return _forest(train, rows, feats, FOREST_TREES, FOREST_DEPTH, 42)
+    forest_rgb = _fit_forest(train, RGB_SCALED, FOREST_TREES, FOREST_DEPTH, FOREST_SEED)
+    forest_hsv = _fit_forest(train, HSV, FOREST_TREES, FOREST_DEPTH, FOREST_SEED)
 
     models = {
         "bayes_rgb": lambda rows: bayes(rows, RGB_SCALED),
         "bayes_lab": lambda rows: bayes(rows, LAB),
         "knn_rgb": lambda rows: knn(rows, RGB_SCALED, 21),
         "knn_lab": lambda rows: knn(rows, LAB, 15),
-        "forest_rgb": lambda rows: forest(rows, RGB_SCALED),
-        "forest_hsv": lambda rows: forest(rows, HSV),
+        "forest_rgb": forest_rgb,
+        "forest_hsv": forest_hsv,
     }
     acc = None
     grids = None

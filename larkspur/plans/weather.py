@@ -368,6 +368,9 @@ def weather_city_classifier(
     then refitted - scaler included - on all labelled rows before it labels
     the rest.
     """
+    # The features feed the split, two fits and the unlabelled rows; they are
+    # computed once and read back from the checkpoint folder.
+    features = features.checkpoint(eager=True)
     lab = labelled(features)
     split = weather_stratified_split(features).select("station", "year", "split")
     lab = lab.join(split, on=["station", "year"])

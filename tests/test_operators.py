@@ -203,7 +203,8 @@ def _brute_knn(train: pd.DataFrame, q: np.ndarray, k: int) -> str:
     return sorted(votes[votes == best].index)[0]
 
 
-def test_knn_matches_brute_force(spark):
+@pytest.mark.parametrize("limit", [0, 1000], ids=["cells", "broadcast"])
+def test_knn_matches_brute_force(spark, limit):
     rng = np.random.default_rng(11)
     train = pd.DataFrame(rng.uniform(0, 1, (300, 3)), columns=["x", "y", "z"])
     train["label"] = np.where(train.x + train.y > 1, "p", np.where(train.z > 0.5, "q", "r"))
@@ -211,12 +212,22 @@ def test_knn_matches_brute_force(spark):
     queries = pd.DataFrame(rng.uniform(0, 1, (80, 3)), columns=["x", "y", "z"])
     queries = pd.concat([queries, train.iloc[:3][["x", "y", "z"]]])  # exact matches
     queries["qid"] = np.arange(len(queries))
-    got = knn_classify(spark.createDataFrame(train), spark.createDataFrame(queries), ["x", "y", "z"], "label", 7)
+    got = knn_classify(
+        spark.createDataFrame(train), spark.createDataFrame(queries), ["x", "y", "z"], "label", 7, broadcast_limit=limit
+    )
     got = got.toPandas().set_index("qid")
     agree = sum(got.loc[i, "prediction"] == _brute_knn(train, row[["x", "y", "z"]].to_numpy(), 7) for i, row in queries.set_index("qid").iterrows())
     assert agree == len(queries)
 
 
+@pytest.mark.parametrize("limit", [0, 1000], ids=["cells", "broadcast"])
+def test_knn_null_query_gets_no_prediction(spark, limit):
+    train = spark.createDataFrame([(0.0, 0.0, 0.0, "a"), (1.0, 1.0, 1.0, "b")], "x double, y double, z double, label string")
+    queries = spark.createDataFrame([(1, 0.1, 0.1, 0.1), (2, None, 0.5, 0.5)], "qid int, x double, y double, z double")
+    got = {r.qid: r.prediction for r in knn_classify(train, queries, ["x", "y", "z"], "label", 1, broadcast_limit=limit).collect()}
+    assert got == {1: "a", 2: None}
+
+
 # ---------------------------------------------------------------- smoothing
 
 
