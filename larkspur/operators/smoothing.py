@@ -3,9 +3,12 @@
 Both smoothers are sequential within one series and independent across
 series, so the series key partitions the work: ``groupBy(key).applyInPandas``
 hands each series to one NumPy call, and series are spread over all tasks.
-The whole of one series must fit in one worker's memory; the functions fail
-with a clear message above ``max_rows``. For a single series too long for
-that, ``lowess_anchor`` in this module fits LOWESS with Spark aggregates only.
+LOWESS needs every point's neighbourhood, a fixed share of its series, so
+one series must fit in one worker's memory; ``lowess_by_series`` fails with a
+clear message above ``max_rows``, and ``lowess_anchor`` fits series longer
+than that with Spark aggregates only. Kalman smoothing has no such limit:
+long series are cut into chunks that are smoothed in parallel and stitched
+exactly (see ``kalman_by_series``).
 """
 
 from __future__ import annotations
@@ -152,11 +155,16 @@ def kalman_smooth_numpy(
 # ---------------------------------------------------------------- Spark wrappers
 
 
-def _check_size(n: int, max_rows: int, key) -> None:
-    if n > max_rows:
+def longest_series_check(df: DataFrame, key: str, max_rows: int) -> None:
+    """Fails before any series is gathered when the longest one exceeds ``max_rows``.
+
+    Counting is a partial aggregation, so the check costs one light pass.
+    """
+    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).orderBy(F.col("_n").desc()).first()
+    if row is not None and row["_n"] > max_rows:
         raise ValueError(
-            f"series {key!r} has {n} rows, above the per-series limit of {max_rows}; "
-            "split the series or use the anchor-based LOWESS"
+            f"series {row[key]!r} has {row['_n']} rows, above the per-series limit of {max_rows}; "
+            "use lowess_anchor for series this long"
         )
 
 
@@ -171,11 +179,11 @@ def lowess_by_series(
     max_rows: int = DEFAULT_MAX_ROWS,
 ) -> DataFrame:
     """LOWESS of ``y`` against numeric ``x`` within every ``key``; one output row per input row."""
+    longest_series_check(df, key, max_rows)
     cols = df.columns
     schema = df.select(*cols, F.lit(0.0).alias(out)).schema
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        _check_size(len(pdf), max_rows, pdf[key].iloc[0] if len(pdf) else None)
         xs = pdf[x].to_numpy(dtype=np.float64)
         ys = pdf[y].to_numpy(dtype=np.float64)
         pdf[out] = lowess_numpy(xs, ys, frac, iterations)
@@ -184,6 +192,114 @@ def lowess_by_series(
     return df.groupBy(key).applyInPandas(fit, schema)
 
 
+def _update(P: np.ndarray, R: np.ndarray, eye: np.ndarray):
+    """Kalman gain and filtered covariance from a predicted covariance (identity observation)."""
+    S = P + R
+    K = np.linalg.solve(S, P).T
+    IK = eye - K
+    return K, IK @ P @ IK.T + K @ R @ K.T
+
+
+def _smoother_gain(A: np.ndarray, Q: np.ndarray, P_f: np.ndarray) -> np.ndarray:
+    """Backward-pass gain of a step from its filtered covariance."""
+    return np.linalg.solve(A @ P_f @ A.T + Q, A @ P_f).T
+
+
+def _filtered_cov_before(start: int, A, Q, R, P0) -> np.ndarray:
+    """Filtered covariance of step ``start - 1``, the covariance entering step ``start``.
+
+    Covariances do not depend on the observations, so every chunk of a series
+    can compute its own. The recursion stops early once one step leaves the
+    covariance bit-for-bit unchanged, since every later step then does too.
+    """
+    eye = np.eye(len(P0))
+    _, P = _update(P0, R, eye)
+    for _ in range(start - 1):
+        _, nxt = _update(A @ P @ A.T + Q, R, eye)
+        if np.array_equal(nxt, P):
+            break
+        P = nxt
+    return P
+
+
+def kalman_chunk_maps(obs: np.ndarray, A, Q, R, P0, start: int, last: bool):
+    """Affine summary of one chunk of a series for the chunked smoother.
+
+    With fixed model settings the gains depend only on the step index, so the
+    chunk's last filtered state is ``M @ x_in + c`` (``x_in``: filtered state
+    entering the chunk) and its first smoothed state is
+    ``Bs @ x_next + Bi @ x_in + b`` (``x_next``: smoothed state of the next
+    chunk's first row). Returns (M, c, Bs, Bi, b).
+    """
+    m, d = obs.shape
+    eye = np.eye(d)
+    Mf = np.empty((m, d, d))
+    cf = np.empty((m, d))
+    Pf = np.empty((m, d, d))
+    P_prev = _filtered_cov_before(start, A, Q, R, P0) if start > 0 else None
+    M, c = eye, np.zeros(d)
+    for t in range(m):
+        if start + t == 0:
+            _, P = _update(P0, R, eye)
+            M, c = np.zeros((d, d)), obs[0].copy()
+        else:
+            K, P = _update(A @ P_prev @ A.T + Q, R, eye)
+            F_t = (eye - K) @ A
+            M, c = F_t @ M, F_t @ c + K @ obs[t]
+        Mf[t], cf[t], Pf[t] = M, c, P
+        P_prev = P
+    if last:
+        Bs, Bi, b = np.zeros((d, d)), Mf[-1], cf[-1]
+    else:
+        J = _smoother_gain(A, Q, Pf[-1])
+        G = eye - J @ A
+        Bs, Bi, b = J, G @ Mf[-1], G @ cf[-1]
+    for t in range(m - 2, -1, -1):
+        J = _smoother_gain(A, Q, Pf[t])
+        G = eye - J @ A
+        Bs, Bi, b = J @ Bs, J @ Bi + G @ Mf[t], J @ b + G @ cf[t]
+    return Mf[-1], cf[-1], Bs, Bi, b
+
+
+def kalman_chunk_smooth(obs: np.ndarray, A, Q, R, P0, start: int, x_in, x_next, last: bool) -> np.ndarray:
+    """Smoothed states of one chunk given the filtered state entering it and the smoothed state after it.
+
+    The same forward filter and backward pass as ``kalman_smooth_numpy``,
+    started from the chunk's entering state instead of the series' start.
+    """
+    m, d = obs.shape
+    eye = np.eye(d)
+    x_f = np.empty((m, d))
+    P_f = np.empty((m, d, d))
+    if start == 0:
+        x, P = obs[0].astype(float), P0.astype(float)
+    else:
+        P_in = _filtered_cov_before(start, A, Q, R, P0)
+        x, P = A @ np.asarray(x_in, dtype=float), A @ P_in @ A.T + Q
+    for t in range(m):
+        if t > 0:
+            x = A @ x
+            P = A @ P @ A.T + Q
+        K, P = _update(P, R, eye)
+        x = x + K @ (obs[t] - x)
+        x_f[t], P_f[t] = x, P
+    x_s = np.empty((m, d))
+    if last:
+        x_s[-1] = x_f[-1]
+    else:
+        J = _smoother_gain(A, Q, P_f[-1])
+        x_s[-1] = x_f[-1] + J @ (np.asarray(x_next, dtype=float) - A @ x_f[-1])
+    for t in range(m - 2, -1, -1):
+        J = _smoother_gain(A, Q, P_f[t])
+        x_s[t] = x_f[t] + J @ (x_s[t + 1] - A @ x_f[t])
+    return x_s
+
+
+# Rows per chunk when a series is longer than that: each chunk is one task of
+# the chunked smoother, holding a few arrays of this many small matrices.
+DEFAULT_CHUNK_ROWS = 250_000
+
+
 def kalman_by_series(
     df: DataFrame,
     key: str,
@@ -194,23 +310,34 @@ def kalman_by_series(
     observation_std,
     initial_cov="identity",
     suffix: str = "_s",
-    max_rows: int = DEFAULT_MAX_ROWS,
+    chunk_rows: int = DEFAULT_CHUNK_ROWS,
 ) -> DataFrame:
     """Kalman-smoothed state of ``state_cols`` within every ``key``, in ``order``.
 
     Adds one ``<col><suffix>`` column per state variable. ``initial_cov`` is
     'identity' or 'observation' (the observation covariance). The initial
-    mean is each series' first observation.
+    mean is each series' first observation; ``order`` must not repeat within
+    a series.
+
+    Series of at most ``chunk_rows`` rows are smoothed whole, one per task.
+    Longer ones (counted first) are numbered by a range-partitioned sort and
+    cut into chunks of ``chunk_rows``: each chunk is summarised as affine maps
+    of its unknown boundary states in parallel, a scan over the small
+    per-chunk summaries of each series fixes every boundary state, and each
+    chunk is then smoothed in parallel from its exact boundary states. No task
+    holds more than one chunk, however long the series.
     """
     A = np.asarray(transition, dtype=float)
     Q = np.diag(np.asarray(transition_std, dtype=float) ** 2)
     R = np.diag(np.asarray(observation_std, dtype=float) ** 2)
     P0 = np.eye(len(state_cols)) if initial_cov == "identity" else R.copy()
+    d = len(state_cols)
+    in_cols = list(df.columns)
     out_cols = [f"{c}{suffix}" for c in state_cols]
-    schema = df.select(*df.columns, *[F.lit(0.0).alias(c) for c in out_cols]).schema
+    schema = df.select(*in_cols, *[F.lit(0.0).alias(c) for c in out_cols]).schema
+    key_type = df.schema[key].dataType.simpleString()
 
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
-        _check_size(len(pdf), max_rows, pdf[key].iloc[0] if len(pdf) else None)
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
         obs = pdf[state_cols].to_numpy(dtype=np.float64)
         if len(obs) == 0:
@@ -222,7 +349,83 @@ def kalman_by_series(
             pdf[c] = states[:, j]
         return pdf
 
-    return df.groupBy(key).applyInPandas(smooth, schema)
+    lengths = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    long_series = lengths.where(F.col("_n") > chunk_rows).checkpoint(eager=True)
+    short = df.join(long_series, on=key, how="left_anti").groupBy(key).applyInPandas(smooth, schema)
+    if long_series.isEmpty():
+        return short
+
+    from larkspur.operators.ranking import ordered_positions
+
+    rows = ordered_positions(df.join(long_series, on=key, how="left_semi"), [F.col(order)], key=key, name="_pos")
+    rows = rows.join(long_series, on=key).select(
+        "*",
+        F.floor(F.col("_pos") / chunk_rows).cast("long").alias("_chunk"),
+        (F.floor(F.col("_pos") / chunk_rows) == F.floor((F.col("_n") - 1) / chunk_rows)).alias("_last"),
+    )
+    # Both passes over the rows group by (series, chunk); partitioning once
+    # and checkpointing keeps the second pass free of a shuffle.
+    rows = rows.repartition(key, "_chunk").checkpoint(eager=True)
+
+    summary_schema = (
+        f"`{key}` {key_type}, _chunk long, "
+        "_m array<double>, _c array<double>, _bs array<double>, _bi array<double>, _b array<double>"
+    )
+
+    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pos", kind="mergesort")
+        obs = pdf[state_cols].to_numpy(dtype=np.float64)
+        M, c, Bs, Bi, b = kalman_chunk_maps(obs, A, Q, R, P0, int(pdf["_pos"].iloc[0]), bool(pdf["_last"].iloc[0]))
+        return pd.DataFrame(
+            {
+                key: [pdf[key].iloc[0]],
+                "_chunk": [int(pdf["_chunk"].iloc[0])],
+                "_m": [M.ravel()],
+                "_c": [c],
+                "_bs": [Bs.ravel()],
+                "_bi": [Bi.ravel()],
+                "_b": [b],
+            }
+        )
+
+    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_chunk", kind="mergesort").reset_index(drop=True)
+        n = len(pdf)
+        x_in = [np.zeros(d)] * n
+        x = np.zeros(d)
+        for i in range(n):
+            x_in[i] = x
+            x = np.asarray(pdf["_m"][i]).reshape(d, d) @ x + np.asarray(pdf["_c"][i])
+        x_next = [np.zeros(d)] * n
+        nxt = np.zeros(d)
+        for i in range(n - 1, -1, -1):
+            x_next[i] = nxt
+            nxt = (
+                np.asarray(pdf["_bs"][i]).reshape(d, d) @ nxt
+                + np.asarray(pdf["_bi"][i]).reshape(d, d) @ x_in[i]
+                + np.asarray(pdf["_b"][i])
+            )
+        return pd.DataFrame({key: pdf[key], "_chunk": pdf["_chunk"], "_x_in": x_in, "_x_next": x_next})
+
+    summaries = rows.groupBy(key, "_chunk").applyInPandas(summarise, summary_schema)
+    boundaries = summaries.groupBy(key).applyInPandas(
+        scan, f"`{key}` {key_type}, _chunk long, _x_in array<double>, _x_next array<double>"
+    )
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pos", kind="mergesort").reset_index(drop=True)
+        obs = pdf[state_cols].to_numpy(dtype=np.float64)
+        states = kalman_chunk_smooth(
+            obs, A, Q, R, P0, int(pdf["_pos"].iloc[0]), pdf["_x_in"].iloc[0], pdf["_x_next"].iloc[0],
+            bool(pdf["_last"].iloc[0]),
+        )
+        out = pdf[in_cols].copy()
+        for j, c in enumerate(out_cols):
+            out[c] = states[:, j]
+        return out
+
+    long_out = rows.join(boundaries, on=[key, "_chunk"]).groupBy(key, "_chunk").applyInPandas(finish, schema)
+    return short.unionByName(long_out)
 
 
 # ---------------------------------------------------------------- LOWESS at anchors

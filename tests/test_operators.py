@@ -14,7 +14,7 @@ from larkspur.operators import inference
 from larkspur.operators.geo import nearest_site
 from larkspur.operators.knn import knn_classify
 from larkspur.operators.ranking import ordered_positions, top_ties
-from larkspur.operators.smoothing import kalman_smooth_numpy, lowess_numpy
+from larkspur.operators.smoothing import kalman_by_series, kalman_chunk_maps, kalman_chunk_smooth, kalman_smooth_numpy, lowess_numpy
 
 
 # ---------------------------------------------------------------- distributions
@@ -280,3 +280,61 @@ def test_kalman_matches_joint_gaussian_solve():
     noise = np.kron(np.eye(n), R)
     post = mean + cov @ np.linalg.solve(cov + noise, obs.reshape(-1) - mean)
     assert np.allclose(got.reshape(-1), post, atol=1e-9)
+
+
+def _chunk_states_by_hand(obs, A, Q, R, P0, size):
+    """Stitches a series from chunks of ``size`` the way the chunked job does, without Spark."""
+    starts = list(range(0, len(obs), size))
+    maps = [kalman_chunk_maps(obs[s:s + size], A, Q, R, P0, s, s == starts[-1]) for s in starts]
+    x_in, x = [], np.zeros(A.shape[0])
+    for M, c, *_ in maps:
+        x_in.append(x)
+        x = M @ x + c
+    x_next, nxt = [None] * len(maps), np.zeros(A.shape[0])
+    for i in range(len(maps) - 1, -1, -1):
+        x_next[i] = nxt
+        _, _, Bs, Bi, b = maps[i]
+        nxt = Bs @ nxt + Bi @ x_in[i] + b
+    parts = [
+        kalman_chunk_smooth(obs[s:s + size], A, Q, R, P0, s, x_in[i], x_next[i], s == starts[-1])
+        for i, s in enumerate(starts)
+    ]
+    return np.vstack(parts)
+
+
+@pytest.mark.parametrize("size", [1, 3, 7, 40])
+def test_kalman_chunks_stitch_to_the_whole_series(size):
+    rng = np.random.default_rng(8)
+    A = np.array([[0.95, 0.2, 0.0], [0.0, 0.9, 0.1], [0.05, 0.0, 0.97]])
+    Q = np.diag([0.2, 0.1, 0.3])
+    R = np.diag([0.6, 0.5, 0.4])
+    obs = np.cumsum(rng.normal(0, 1, (40, 3)), axis=0)
+    for P0 in (np.eye(3), R):
+        whole = kalman_smooth_numpy(obs, A, Q, R, obs[0], P0)
+        assert np.allclose(_chunk_states_by_hand(obs, A, Q, R, P0, size), whole, rtol=1e-9, atol=1e-9)
+
+
+def test_kalman_by_series_long_series_in_chunks_match_whole(spark):
+    rng = np.random.default_rng(9)
+    A = [[0.99, 0.1], [0.0, 0.95]]
+    t_std, o_std = [0.5, 0.3], [1.0, 2.0]
+    rows = []
+    for key, n in (("a", 1), ("b", 5), ("c", 23), ("d", 30)):
+        vals = np.cumsum(rng.normal(0, 1, (n, 2)), axis=0)
+        order = rng.permutation(n)  # rows arrive out of order
+        rows += [(key, int(i) * 10, float(vals[i, 0]), float(vals[i, 1])) for i in order]
+    df = spark.createDataFrame(rows, "k string, t long, u double, v double")
+    got = kalman_by_series(df, "k", "t", ["u", "v"], A, t_std, o_std, chunk_rows=6).toPandas()
+    whole = kalman_by_series(df, "k", "t", ["u", "v"], A, t_std, o_std).toPandas()
+    assert len(got) == len(rows) == len(whole)
+    merged = got.merge(whole, on=["k", "t"], suffixes=("", "_w"))
+    assert len(merged) == len(rows)
+    assert np.allclose(merged[["u_s", "v_s"]].to_numpy(), merged[["u_s_w", "v_s_w"]].to_numpy(), rtol=1e-9, atol=1e-9)
+    first = merged.sort_values(["k", "t"]).groupby("k").head(1)
+    direct = {
+        k: kalman_smooth_numpy(g.sort_values("t")[["u", "v"]].to_numpy(), np.asarray(A), np.diag(np.square(t_std)),
+                               np.diag(np.square(o_std)), g.sort_values("t")[["u", "v"]].to_numpy()[0], np.eye(2))[0]
+        for k, g in pd.DataFrame(rows, columns=["k", "t", "u", "v"]).groupby("k")
+    }
+    for r in first.itertuples():
+        assert np.allclose([r.u_s, r.v_s], direct[r.k], rtol=1e-9, atol=1e-9)
