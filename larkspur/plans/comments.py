@@ -369,9 +369,12 @@ def weekend_tests(daily: DataFrame, by=()) -> DataFrame:
     Raw counts: pooled t test, normality of each sample, Levene, Mann-Whitney.
     Square roots: normality of each sample, Levene. Weekly means: normality of
     each sample, Levene, t test. Each test is one aggregation over the small
-    daily table; the twelve results are stacked with a test name.
+    daily table; the twelve results are stacked with a test name. The daily
+    table (one row per group and day) is materialised once, so the comments
+    are read once however many tests run.
     """
     by = list(by)
+    daily = daily.checkpoint(eager=True)
     raw = daily.select(*by, "weekday", F.col("comment_count").cast("double").alias("v"))
     sqrt = raw.select(*by, "weekday", F.sqrt("v").alias("v"))
     weekly = weekly_means(daily, by).select(*by, "weekday", F.col("mean_count").alias("v"))
