@@ -77,3 +77,30 @@ def rgb_to_hsv(r, g, b) -> tuple[Column, Column, Column]:
     )
     hue = F.when(d == 0, F.lit(0.0)).otherwise(F.pmod(h / 6.0, F.lit(1.0)))
     return hue, sat, v
+
+
+# Display colour (R, G, B in 0-255) of each colour name: what a grid cell is
+# painted with when the name is predicted there.
+NAME_RGB = {
+    "red": (255, 0, 0),
+    "orange": (255, 112, 0),
+    "yellow": (255, 255, 0),
+    "green": (0, 231, 0),
+    "blue": (0, 0, 255),
+    "purple": (185, 0, 185),
+    "brown": (117, 60, 0),
+    "pink": (255, 184, 184),
+    "black": (0, 0, 0),
+    "grey": (150, 150, 150),
+    "white": (255, 255, 255),
+}
+
+
+def name_to_rgb(name: Column | str) -> tuple[Column, Column, Column]:
+    """Display R, G and B (0-255) of a colour-name column; null for a null or unknown name."""
+    name = F.col(name) if isinstance(name, str) else name
+    table = F.create_map(
+        *[x for label, rgb in NAME_RGB.items() for x in (F.lit(label), F.array(*[F.lit(v) for v in rgb]))]
+    )
+    rgb = F.try_element_at(table, name)
+    return rgb[0], rgb[1], rgb[2]

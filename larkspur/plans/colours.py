@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.functions.colour import lab_to_rgb_clipped, rgb_to_hsv, rgb_to_lab
+from larkspur.functions.colour import lab_to_rgb_clipped, name_to_rgb, rgb_to_hsv, rgb_to_lab
 from larkspur.operators.knn import knn_classify
 from larkspur.operators.models import gaussian_nb_classify, gaussian_nb_fit, holdout_split
 from larkspur.sources.tables import read_table
@@ -285,3 +285,28 @@ def colour_decision_grid(colours: DataFrame) -> DataFrame:
 
 def colour_decision_grid_query(spark: SparkSession, folder: str) -> DataFrame:
     return colour_decision_grid(read_colours(spark, folder))
+
+
+def colour_grid_display(colours: DataFrame) -> DataFrame:
+    """Each decision-grid cell with the display colour of its predicted name, the data behind the decision chart.
+
+    The cell's own clipped colour and the predicted name's display colour
+    (0-255) sit side by side, as the chart shows them.
+    """
+    grid = colour_decision_grid(colours)
+    r, g, b = name_to_rgb("prediction")
+    return grid.select(
+        "lab_a",
+        "lab_b",
+        "red",
+        "green",
+        "blue",
+        "prediction",
+        r.alias("display_r"),
+        g.alias("display_g"),
+        b.alias("display_b"),
+    )
+
+
+def colour_grid_display_query(spark: SparkSession, folder: str) -> DataFrame:
+    return colour_grid_display(read_colours(spark, folder))

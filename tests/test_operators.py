@@ -338,3 +338,32 @@ def test_kalman_by_series_long_series_in_chunks_match_whole(spark):
     }
     for r in first.itertuples():
         assert np.allclose([r.u_s, r.v_s], direct[r.k], rtol=1e-9, atol=1e-9)
+
+
+# ---------------------------------------------------------------- colour names
+
+
+def test_name_to_rgb_known_unknown_and_null(spark):
+    from larkspur.functions.colour import name_to_rgb
+
+    df = spark.createDataFrame([("pink",), ("green",), ("teal",), (None,), ("Red",)], "name string")
+    r, g, b = name_to_rgb("name")
+    got = [tuple(x) for x in df.select("name", r, g, b).collect()]
+    assert got == [
+        ("pink", 255, 184, 184),
+        ("green", 0, 231, 0),
+        ("teal", None, None, None),
+        (None, None, None, None),
+        ("Red", None, None, None),  # names are matched exactly
+    ]
+
+
+def test_grid_display_paints_each_cell_with_its_prediction(spark, data_dir):
+    from larkspur.functions.colour import NAME_RGB
+    from larkspur.plans import colours
+
+    pdf = colours.colour_grid_display_query(spark, f"{data_dir}/sf0.001").toPandas()
+    assert len(pdf) == 300 * 300
+    want = pdf["prediction"].map(lambda n: NAME_RGB.get(n, (None, None, None)))
+    got = list(zip(pdf.display_r, pdf.display_g, pdf.display_b))
+    assert [tuple(None if pd.isna(v) else int(v) for v in t) for t in got] == list(want)
