@@ -14,6 +14,10 @@ from larkspur.sources.tables import read_table
 BUCKET_SECONDS = 4.0
 OFFSET_STEPS = range(-50, 51)  # clock shifts of -5.0 s to 5.0 s in steps of 0.1 s
 OFFSET_STEP_MICROS = 100_000
+# Shifts that put the phone readings in the same buckets have equal scores,
+# but the sums behind them may be added up in different orders; scores
+# within this share of the largest score magnitude of a walk count as ties.
+SCORE_TIE_TOLERANCE = 1e-9
 
 # Model settings of the track smoother: state and observation (lat, lon, Bx, By).
 TRACK_STATE = ["lat", "lon", "Bx", "By"]
@@ -291,7 +295,8 @@ def clock_offset_search(accel: DataFrame, phone: DataFrame) -> DataFrame:
     Every phone reading is expanded to the 101 shifts and averaged per
     (walk, shift, bucket) in the same stage, so partial aggregation shrinks
     the rows before the shuffle; one join and one sum score all shifts.
-    Shifts with no common bucket score 0; the lowest shift wins ties.
+    Shifts with no common bucket score 0; the lowest shift wins ties (scores
+    equal up to summation rounding, see ``SCORE_TIE_TOLERANCE``).
     """
     width_us = int(BUCKET_SECONDS * 1_000_000)
     steps = F.sequence(F.lit(OFFSET_STEPS.start), F.lit(OFFSET_STEPS.stop - 1))
@@ -312,9 +317,11 @@ def clock_offset_search(accel: DataFrame, phone: DataFrame) -> DataFrame:
     full = grid.join(scores, on=["track_id", "step"], how="left").withColumn(
         "score", F.coalesce("score", F.lit(0.0))
     )
-    best = full.groupBy("track_id").agg(
-        F.max_by(F.struct("step", "score"), F.struct(F.col("score"), -F.col("step"))).alias("b")
+    top = full.groupBy("track_id").agg(F.max("score").alias("_top"), F.max(F.abs("score")).alias("_mag"))
+    near = full.join(top, on="track_id").where(
+        F.col("score") >= F.col("_top") - F.lit(SCORE_TIE_TOLERANCE) * F.col("_mag")
     )
+    best = near.groupBy("track_id").agg(F.min_by(F.struct("step", "score"), F.col("step")).alias("b"))
     return best.select("track_id", (F.col("b.step") / 10.0).alias("offset"), F.col("b.score").alias("score"))
 
 
