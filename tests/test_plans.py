@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur.functions import distributions as D
-from larkspur.plans import comments, pages, sensors, tracks
+from larkspur.plans import comments, pages, searches, sensors, tracks
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -102,3 +103,139 @@ def test_clock_offset_matches_brute_force(spark, data_dir, folder):
     for track, (offset, score) in want.items():
         assert got[track][0] == pytest.approx(offset, abs=1e-9)
         assert got[track][1] == pytest.approx(score, rel=1e-9, abs=1e-9)
+
+
+# ---------------------------------------------------------------- A/B test
+
+
+def _yates(design: pd.Series, used: pd.Series):
+    table = pd.crosstab(design, used)
+    if table.shape != (2, 2):
+        return 0.0, 1.0
+    obs = table.to_numpy(dtype=float)
+    exp = obs.sum(axis=1, keepdims=True) * obs.sum(axis=0, keepdims=True) / obs.sum()
+    stat = float((np.clip(np.abs(obs - exp) - 0.5, 0, None) ** 2 / exp).sum())
+    return stat, D.chi2_sf(stat, 1)
+
+
+def _rank_sum(values: np.ndarray, first: np.ndarray):
+    ranks = pd.Series(values).rank(method="average").to_numpy()
+    n1, n2 = first.sum(), (~first).sum()
+    u = ranks[first].sum() - n1 * (n1 + 1) / 2
+    n = n1 + n2
+    _, counts = np.unique(values, return_counts=True)
+    sigma = np.sqrt(n1 * n2 / 12 * ((n + 1) - (counts**3 - counts).sum() / (n * (n - 1))))
+    z = (abs(u - n1 * n2 / 2) - 0.5) / sigma
+    return u, 2 * D.norm_sf(z)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_search_report_matches_hand_computation(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    rows = pd.read_parquet(f"{path}/searches.parquet")
+    got = {r.test: (r.statistic, r.p_value) for r in searches.search_ab_report_query(spark, path).collect()}
+    for segment, part in (("all_users", rows), ("instructors", rows[rows["is_instructor"].astype(bool)])):
+        design = np.where(part["uid"] % 2 == 0, "old", "new")
+        used = part["search_count"] > 0
+        stat, p = _yates(pd.Series(design), used.reset_index(drop=True))
+        assert got[f"{segment}_used"][0] == pytest.approx(stat, rel=1e-9, abs=1e-12)
+        assert got[f"{segment}_used"][1] == pytest.approx(p, rel=1e-6, abs=1e-12)
+        counts = part["search_count"].to_numpy(dtype=float)
+        if len(np.unique(counts)) > 1 and (design == "old").any() and (design == "new").any():
+            u, p = _rank_sum(counts, design == "old")
+            assert got[f"{segment}_searches"][0] == pytest.approx(u, rel=1e-9)
+            assert got[f"{segment}_searches"][1] == pytest.approx(p, rel=1e-6, abs=1e-12)
+
+
+# ---------------------------------------------------------------- weather and colour models
+
+
+@pytest.fixture(scope="module")
+def weather_feature_tables(spark, data_dir):
+    from larkspur.plans import weather
+
+    return {
+        folder: weather.weather_features_query(spark, f"{data_dir}/{folder}").checkpoint(eager=True)
+        for folder in FOLDERS
+    }
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_stratified_split_keeps_city_shares_and_ignores_row_order(spark, weather_feature_tables, folder):
+    from larkspur.plans import weather
+
+    feats = weather_feature_tables[folder]
+    split = weather.weather_stratified_split(feats).toPandas()
+    labelled = feats.where("city IS NOT NULL").count()
+    assert len(split) == labelled
+    for city, g in split.groupby("city"):
+        n, valid = len(g), int((g["split"] == "valid").sum())
+        assert valid in (n // 4, -(-n // 4)), city
+    again = weather.weather_stratified_split(feats.repartition(7).orderBy(F.rand(3))).toPandas()
+    merged = split.merge(again, on=["station", "year"])
+    assert len(merged) == len(split) and (merged["split_x"] == merged["split_y"]).all()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_min_max_scale_matches_numpy(spark, weather_feature_tables, folder):
+    from larkspur.plans import weather
+
+    feats = weather_feature_tables[folder]
+    raw = feats.toPandas().sort_values(["station", "year"]).reset_index(drop=True)
+    got = weather.weather_min_max_scale(feats).toPandas().sort_values(["station", "year"]).reset_index(drop=True)
+    x = np.array([np.asarray(v, dtype=float) for v in raw["features"]]) if len(raw) else np.empty((0, 60))
+    lo, hi = np.nanmin(x, axis=0), np.nanmax(x, axis=0)
+    span = hi - lo
+    with np.errstate(invalid="ignore", divide="ignore"):
+        want = np.where(span > 0, (x - lo) / np.where(span > 0, span, 1), 0.0)
+    want = np.where(np.isnan(x), np.nan, want)
+    have = np.array([np.asarray([np.nan if v is None else v for v in row], dtype=float) for row in got["scaled"]])
+    assert np.allclose(have, want, rtol=1e-9, atol=1e-12, equal_nan=True)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_pca_laws(spark, weather_feature_tables, folder):
+    from larkspur.plans import weather
+
+    pcs = weather.weather_pca(weather_feature_tables[folder]).toPandas()
+    if len(pcs) < 3:
+        return
+    p1, p2 = pcs["pc1"].to_numpy(), pcs["pc2"].to_numpy()
+    scale = max(1.0, np.abs(p1).max())
+    assert abs(p1.mean()) < 1e-9 * scale and abs(p2.mean()) < 1e-9 * scale
+    assert abs(np.mean(p1 * p2)) < 1e-8 * scale * scale
+    assert p1.var() >= p2.var() - 1e-12
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_kmeans_rows_are_nearest_to_their_own_centre(spark, weather_feature_tables, folder):
+    from larkspur.plans import weather
+
+    feats = weather_feature_tables[folder]
+    clusters = weather.weather_kmeans(feats).toPandas()
+    scaled = weather.weather_min_max_scale(feats.where("city IS NOT NULL")).toPandas()
+    rows = scaled.merge(clusters, on=["station", "year"])
+    assert len(rows) == len(clusters) == len(scaled)
+    x = np.array([np.asarray(v, dtype=float) for v in rows["scaled"]])
+    labels = rows["cluster"].to_numpy()
+    assert set(labels) <= set(range(9))
+    if len(np.unique(x, axis=0)) >= 9:
+        assert len(set(labels)) == 9
+    centres = {c: x[labels == c].mean(axis=0) for c in np.unique(labels)}
+    ids = sorted(centres)
+    dist = np.stack([((x - centres[c]) ** 2).sum(axis=1) for c in ids], axis=1)
+    own = dist[np.arange(len(x)), [ids.index(c) for c in labels]]
+    assert np.all(own <= dist.min(axis=1) + 1e-9)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_colour_holdout_split_share_and_copies(spark, data_dir, folder):
+    from larkspur.plans import colours
+
+    got = colours.colour_holdout_split_query(spark, f"{data_dir}/{folder}").toPandas()
+    n = len(got)
+    assert n == len(pd.read_parquet(f"{data_dir}/{folder}/colours.parquet"))
+    valid = int((got["split"] == "valid").sum())
+    assert abs(valid - n / 4) <= 3 * np.sqrt(0.1875 * n)
+    sides = got.groupby(["R", "G", "B", "Label"], dropna=False)["split"].nunique()
+    assert (sides == 1).all()  # identical rows land on the same side
