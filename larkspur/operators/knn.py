@@ -13,8 +13,12 @@ one of two exact plans runs, chosen by that counted size:
   its own and the adjacent cells (3^d cells). A query is settled
 at this cell size when its k-th nearest candidate lies within one cell edge:
 every point that close is inside the adjacent cells, so the candidates hold
-the true k nearest. Unsettled queries retry with cells twice as large; the
-last size covers the whole feature range, so every query is settled. Work
+the true k nearest. Unsettled queries retry with cells sqrt(2) times as
+large, skipping sizes narrower than their known bound on the k-th distance
+and dropping candidates beyond it; the last size covers the whole feature
+range, so every query is settled. (The
+block in fact covers one edge plus the query's distance to its own cell wall,
+which settles more queries per level.) Work
 per level is a hash join on the cell key plus a window per query over its
 candidates.
 """
@@ -146,32 +150,40 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
     )
     span = span if span > 0 else 1.0
     # First edge: about the side of a cube expected to hold k training rows
-    # if they were spread evenly; each later level doubles it, and the last
-    # covers the whole range.
+    # if they were spread evenly; each later level is sqrt(2) times wider, and
+    # the last covers the whole range.
     total = pts.agg(F.sum("_cnt")).first()[0] or 1
     edge = span * min(1.0, (k / float(total)) ** (1.0 / d)) / first_cells * 8
     edge = max(edge, span / 4096)
     edges = []
     while edge < span:
         edges.append(edge)
-        edge *= 2.0
+        edge *= 2.0**0.5
     edges.append(span * 1.01 + 1e-9)
 
     offsets = list(itertools.product((-1, 0, 1), repeat=d))
     off_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets])
-    pending = qcoords.checkpoint(eager=True)
+    qkey = [f"_q{i}" for i in range(d)]
+    # ``_need`` is the best known upper bound on a query's k-th distance: the
+    # k-th distance among candidates it has already seen. A query skips levels
+    # too narrow for that bound, and candidates beyond it are dropped before
+    # the sort.
+    pending = qcoords.withColumn("_need", F.lit(None).cast("double")).checkpoint(eager=True)
     settled = []
     for level, edge in enumerate(edges):
         last = level == len(edges) - 1
+        active = pending if last else pending.where(F.col("_need").isNull() | (F.col("_need") <= edge))
         cells = pts.select("*", *[F.floor(F.col(f"_t{i}") / edge).cast("long").alias(f"_c{i}") for i in range(d)])
-        probe = pending.select("*", F.explode(off_arr).alias("_off")).select(
-            *[f"_q{i}" for i in range(d)],
+        probe = active.select("*", F.explode(off_arr).alias("_off")).select(
+            *qkey,
+            "_need",
             *[(F.floor(F.col(f"_q{i}") / edge).cast("long") + F.col("_off")[i]).alias(f"_c{i}") for i in range(d)],
         )
         cand = probe.join(cells, on=[f"_c{i}" for i in range(d)])
         dist = F.sqrt(sum((F.pow(F.col(f"_q{i}") - F.col(f"_t{i}"), 2) for i in range(d)), F.lit(0.0)))
-        cand = cand.select(*[f"_q{i}" for i in range(d)], "_lab", "_cnt", dist.alias("_d"))
-        qkey = [f"_q{i}" for i in range(d)]
+        cand = cand.select(*qkey, "_lab", "_cnt", "_need", dist.alias("_d")).where(
+            F.col("_need").isNull() | (F.col("_d") <= F.col("_need"))
+        )
         w = Window.partitionBy(*qkey).orderBy("_d", "_lab").rowsBetween(Window.unboundedPreceding, -1)
         ranked = cand.withColumn("_before", F.coalesce(F.sum("_cnt").over(w), F.lit(0)))
         # Each level's nearest candidates are materialised (in the checkpoint
@@ -179,6 +191,7 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
         taken = (
             ranked.where(F.col("_before") < k)
             .withColumn("_take", F.least(F.col("_cnt"), F.lit(k) - F.col("_before")))
+            .drop("_need")
             .checkpoint(eager=True)
         )
         summary = taken.groupBy(*qkey).agg(
@@ -187,7 +200,21 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
         if last:
             ok = summary
         else:
-            ok = summary.where((F.col("_n") >= k) & (F.col("_kth") <= edge))
+            # The 3^d block around a query's cell holds every point closer
+            # than one edge plus the query's distance to its own cell wall
+            # (less a rounding margin), so that is the radius that settles it.
+            wall = F.least(
+                *[
+                    F.least(
+                        F.col(f"_q{i}") - F.floor(F.col(f"_q{i}") / edge) * edge,
+                        (F.floor(F.col(f"_q{i}") / edge) + 1) * edge - F.col(f"_q{i}"),
+                    )
+                    for i in range(d)
+                ],
+                F.lit(edge),
+            )
+            radius = F.lit(edge * (1 - 1e-9)) + wall
+            ok = summary.where((F.col("_n") >= k) & (F.col("_kth") <= radius))
         votes = taken.join(ok.select(*qkey, "_dmin"), on=qkey)
         weight = F.when(F.col("_dmin") == 0, F.when(F.col("_d") == 0, F.col("_take").cast("double"))).otherwise(
             F.col("_take") / F.col("_d")
@@ -197,7 +224,13 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
         settled.append(best)
         if last:
             break
-        pending = pending.join(ok.select(*qkey), on=qkey, how="left_anti").checkpoint(eager=True)
+        bound = summary.where(F.col("_n") >= k).select(*qkey, "_kth")
+        pending = (
+            pending.join(ok.select(*qkey), on=qkey, how="left_anti")
+            .join(bound, on=qkey, how="left")
+            .select(*qkey, F.least("_need", "_kth").alias("_need"))
+            .checkpoint(eager=True)
+        )
     answers = settled[0]
     for s in settled[1:]:
         answers = answers.unionByName(s)

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
+# The per-task offsets table is broadcast up to this many rows (counted); a
+# larger one, from very many keys, is joined without broadcasting.
+OFFSETS_BROADCAST_LIMIT = 1_000_000
+
 
 def top_ties(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Rows whose ``value`` equals the largest in their group, every tie kept.
@@ -50,7 +54,9 @@ def ordered_positions(
     sorted by (key, order); each task numbers its rows, a small table of row
     counts per (key, task) gives every task its starting offset, and the
     position is offset plus local index. ``order`` must be total (break every
-    tie) so a re-run after a lost task numbers rows the same way.
+    tie) so a re-run after a lost task numbers rows the same way. The offsets
+    table has at most one row per key and task; it is broadcast when its
+    counted size allows.
     """
     sort_cols = ([F.col(key).asc()] if key else []) + list(order)
     # The numbered rows are checkpointed so the per-task counts and the rows
@@ -70,6 +76,8 @@ def ordered_positions(
     if not key:
         before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    out = numbered.join(F.broadcast(offsets), on=group_cols)
+    offsets = offsets.checkpoint(eager=True)
+    small = offsets.count() <= OFFSETS_BROADCAST_LIMIT
+    out = numbered.join(F.broadcast(offsets) if small else offsets, on=group_cols)
     out = out.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first_local")).cast("long"))
     return out.drop("_mid", "_part", "_local", "_first_local", "_offset")
