@@ -13,25 +13,83 @@ def unpivot_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[str]
     return df.unpivot(list(keys), list(measures), "measure", "value")
 
 
-def describe_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+# Largest group whose exact quartiles use Spark's percentile aggregate, which
+# keeps a count per distinct value of the group in one task; larger groups
+# take the quartiles from a range-partitioned sort instead.
+EXACT_PERCENTILE_GROUP_LIMIT = 5_000_000
+
+
+def describe_measures(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], group_limit: int = EXACT_PERCENTILE_GROUP_LIMIT
+) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per key and measure.
 
-    Quartiles use exact linear interpolation at position p(n-1). Exact
-    percentiles keep a count per distinct value of the group in memory; for
-    groups too large for that, use :func:`approx_quartiles`.
+    Quartiles use exact linear interpolation at position p(n-1). The counts
+    and moments are one partial aggregation. When no group holds more than
+    ``group_limit`` values (counted from that aggregation) the quartiles come
+    from the percentile aggregate; otherwise from
+    :func:`quantiles_by_position`, which spreads every group over many tasks.
     """
+    keys = list(keys)
     long = unpivot_measures(df.select(*keys, *measures), keys, measures)
     v = F.col("value")
-    return long.groupBy(*keys, "measure").agg(
+    group = [*keys, "measure"]
+    moments = long.groupBy(*group).agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        F.percentile(v, 0.25).alias("q25"),
-        F.percentile(v, 0.5).alias("q50"),
-        F.percentile(v, 0.75).alias("q75"),
         F.max(v).alias("max"),
     )
+    moments = moments.checkpoint(eager=True)
+    largest = moments.agg(F.max("n")).first()[0] or 0
+    if largest <= group_limit:
+        quartiles = long.groupBy(*group).agg(
+            F.percentile(v, 0.25).alias("q25"), F.percentile(v, 0.5).alias("q50"), F.percentile(v, 0.75).alias("q75")
+        )
+    else:
+        quartiles = quantiles_by_position(long, group, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    joined = moments.join(quartiles, on=[moments[c].eqNullSafe(quartiles[c]) for c in group], how="left")
+    return joined.select(
+        *[moments[c] for c in group], "n", "mean", "std", "min", "q25", "q50", "q75", "max"
+    )
+
+
+def quantiles_by_position(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Exact linearly interpolated quantiles per group, without holding any group in one task.
+
+    Values are numbered within their group by a range-partitioned sort; for
+    each probability p the values at positions floor(p(n-1)) and
+    ceil(p(n-1)) are picked out (a few rows per group) and interpolated.
+    Groups with no non-null value get nulls.
+    """
+    from larkspur.operators.ranking import ordered_positions
+
+    keys = list(keys)
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    vals = vals.withColumn("_g", F.struct(*[F.col(k) for k in keys]))
+    numbered = ordered_positions(vals, [F.col("_v")], key="_g", name="_pos")
+    sizes = vals.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
+    marks = []
+    for name, p in probs.items():
+        h = (F.col("_n") - 1) * F.lit(float(p))
+        marks += [F.floor(h).cast("long").alias(f"_lo_{name}"), F.ceil(h).cast("long").alias(f"_hi_{name}"),
+                  (h - F.floor(h)).alias(f"_fr_{name}")]
+    sizes = sizes.select("_g", *marks)
+    picked = numbered.join(sizes, on="_g")
+    wanted = None
+    for name in probs:
+        hit = (F.col("_pos") == F.col(f"_lo_{name}")) | (F.col("_pos") == F.col(f"_hi_{name}"))
+        wanted = hit if wanted is None else wanted | hit
+    picked = picked.where(wanted)
+    aggs = []
+    for name in probs:
+        lo = F.max(F.when(F.col("_pos") == F.col(f"_lo_{name}"), F.col("_v")))
+        hi = F.max(F.when(F.col("_pos") == F.col(f"_hi_{name}"), F.col("_v")))
+        fr = F.first(f"_fr_{name}")
+        aggs.append(F.when(fr == 0, lo).otherwise((1 - fr) * lo + fr * hi).alias(name))
+    out = picked.groupBy("_g").agg(*aggs)
+    return out.select(*[F.col(f"_g.{k}").alias(k) for k in keys], *probs.keys())
 
 
 def approx_quartiles(

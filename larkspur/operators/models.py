@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- splits
@@ -42,14 +42,20 @@ def stratified_split(
 ) -> DataFrame:
     """Adds ``split`` so that each label has round(n * fraction) validation rows.
 
-    Rows are ordered within their label by a seeded hash of ``ids``; the
-    first round(n * fraction) are 'valid'.
+    Rows are ordered within their label by a seeded hash of ``ids`` (then the
+    ids themselves); the first round(n * fraction) are 'valid'. Positions come
+    from a range-partitioned sort, so a label holding most rows is spread over
+    many tasks; label sizes are a partial aggregation.
     """
-    w = Window.partitionBy(label).orderBy(unit_hash(*ids, seed=seed), *ids)
-    n = F.count(F.lit(1)).over(Window.partitionBy(label))
-    rn = F.row_number().over(w)
-    quota = F.floor(n * valid_fraction + 0.5)
-    return df.withColumn("split", F.when(rn <= quota, "valid").otherwise("train"))
+    from larkspur.operators.ranking import ordered_positions
+
+    cols = df.columns
+    keyed = df.withColumn("_h", unit_hash(*ids, seed=seed))
+    numbered = ordered_positions(keyed, [F.col("_h"), *[F.col(c) for c in ids]], key=label, name="_rn")
+    sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(label, "_lbl")
+    joined = numbered.join(sizes, numbered[label].eqNullSafe(sizes["_lbl"]))
+    quota = F.floor(F.col("_n") * valid_fraction + 0.5)
+    return joined.select(*cols, F.when(F.col("_rn") < quota, "valid").otherwise("train").alias("split"))
 
 
 # ---------------------------------------------------------------- scaling

@@ -78,6 +78,9 @@ def ordered_positions(
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     offsets = offsets.checkpoint(eager=True)
     small = offsets.count() <= OFFSETS_BROADCAST_LIMIT
-    out = numbered.join(F.broadcast(offsets) if small else offsets, on=group_cols)
+    # A null key is a group of its own, so the key is matched null-safely.
+    renamed = offsets.select(*[F.col(c).alias(f"_o{c}") for c in group_cols], "_first_local", "_offset")
+    cond = [numbered[c].eqNullSafe(renamed[f"_o{c}"]) for c in group_cols]
+    out = numbered.join(F.broadcast(renamed) if small else renamed, on=cond)
     out = out.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first_local")).cast("long"))
-    return out.drop("_mid", "_part", "_local", "_first_local", "_offset")
+    return out.drop("_mid", "_part", "_local", "_first_local", "_offset", *[f"_o{c}" for c in group_cols])

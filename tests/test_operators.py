@@ -367,3 +367,36 @@ def test_grid_display_paints_each_cell_with_its_prediction(spark, data_dir):
     want = pdf["prediction"].map(lambda n: NAME_RGB.get(n, (None, None, None)))
     got = list(zip(pdf.display_r, pdf.display_g, pdf.display_b))
     assert [tuple(None if pd.isna(v) else int(v) for v in t) for t in got] == list(want)
+
+
+# ---------------------------------------------------------------- summaries
+
+
+def test_quartiles_by_position_match_percentile_path(spark):
+    from larkspur.operators.aggregates import describe_measures
+
+    rng = np.random.default_rng(4)
+    rows = [("hot", float(v), float(w)) for v, w in zip(rng.normal(0, 1, 400), rng.integers(0, 5, 400))]
+    rows += [("small", 1.0, None), ("small", 3.0, None), ("one", 2.5, 7.0), ("empty", None, None)]
+    rows += [(None, 4.0, 1.0), (None, 6.0, 2.0)]  # a null key is a group of its own
+    df = spark.createDataFrame(rows, "k string, a double, b double").repartition(5)
+    by_pct = describe_measures(df, ["k"], ["a", "b"]).toPandas().sort_values(["k", "measure"], na_position="first")
+    by_pos = describe_measures(df, ["k"], ["a", "b"], group_limit=0).toPandas().sort_values(["k", "measure"], na_position="first")
+    assert len(by_pct) == len(by_pos) == 10
+    for col in ["n", "mean", "std", "min", "q25", "q50", "q75", "max"]:
+        assert np.allclose(by_pct[col].to_numpy(dtype=float), by_pos[col].to_numpy(dtype=float), rtol=1e-12, equal_nan=True), col
+    hot = np.sort(np.array([r[1] for r in rows if r[0] == "hot"]))
+    row = by_pos[(by_pos["k"] == "hot") & (by_pos["measure"] == "a")].iloc[0]
+    assert row["q25"] == pytest.approx(np.quantile(hot, 0.25), rel=1e-12)
+    assert row["q75"] == pytest.approx(np.quantile(hot, 0.75), rel=1e-12)
+
+
+def test_stratified_split_quota_per_label_with_null_label(spark):
+    from larkspur.operators.models import stratified_split
+
+    rows = [(i, "a") for i in range(37)] + [(100 + i, "b") for i in range(5)] + [(200 + i, None) for i in range(8)]
+    got = stratified_split(spark.createDataFrame(rows, "id int, label string"), ["id"], "label", 0.25, 7).toPandas()
+    assert len(got) == len(rows)
+    valid = got[got["split"] == "valid"]
+    assert (valid["label"] == "a").sum() == 9 and (valid["label"] == "b").sum() == 1
+    assert valid["label"].isna().sum() == 2
