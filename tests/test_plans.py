@@ -239,3 +239,32 @@ def test_colour_holdout_split_share_and_copies(spark, data_dir, folder):
     assert abs(valid - n / 4) <= 3 * np.sqrt(0.1875 * n)
     sides = got.groupby(["R", "G", "B", "Label"], dropna=False)["split"].nunique()
     assert (sides == 1).all()  # identical rows land on the same side
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_walk_fusion_matches_pandas(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    accel = pd.read_parquet(f"{path}/accel_readings.parquet")
+    phone = pd.read_parquet(f"{path}/phone_readings.parquet")
+    points = pd.read_parquet(f"{path}/track_points.parquet")
+    offsets = _best_offsets_by_hand(accel, phone)
+
+    def bucket(us):
+        return np.round(np.asarray(us, dtype=np.int64) / 4_000_000).astype(np.int64)
+
+    def micros(s):
+        return pd.to_datetime(s, utc=True).dt.as_unit("us").astype("int64")
+
+    a = accel.assign(b=bucket(micros(accel["timestamp"]))).groupby(["track_id", "b"])[["x"]].mean()
+    shift = phone["track_id"].map(lambda t: round(offsets[t][0] * 10) * 100_000 if t in offsets else np.nan)
+    ph = phone[shift.notna()].assign(b=bucket(micros(phone["datetime"])[shift.notna()] + shift[shift.notna()].astype(np.int64)))
+    p = ph.groupby(["track_id", "b"])[["gFx", "Bx", "By"]].mean()
+    pts = points[points["ts"].notna()]
+    g = pts.assign(b=bucket(micros(pts["ts"]))).groupby(["track_id", "b"])[["lat", "lon"]].mean()
+    want = a.join(p, how="inner").join(g, how="inner").reset_index()
+    got = tracks.walk_fusion_query(spark, path).toPandas()
+    got["b"] = (pd.to_datetime(got["datetime"], utc=True).dt.as_unit("us").astype("int64") // 4_000_000).astype(np.int64)
+    merged = got.merge(want, on=["track_id", "b"], suffixes=("", "_w"))
+    assert len(got) == len(want) == len(merged)
+    for c in ["x", "gFx", "Bx", "By", "lat", "lon"]:
+        assert np.allclose(merged[c].to_numpy(dtype=float), merged[f"{c}_w"].to_numpy(dtype=float), rtol=1e-9, equal_nan=True), c
