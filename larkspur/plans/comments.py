@@ -368,37 +368,35 @@ def weekend_tests(daily: DataFrame, by=()) -> DataFrame:
 
     Raw counts: pooled t test, normality of each sample, Levene, Mann-Whitney.
     Square roots: normality of each sample, Levene. Weekly means: normality of
-    each sample, Levene, t test. Each test is one aggregation over the small
-    daily table; the twelve results are stacked with a test name. The daily
-    table (one row per group and day) is materialised once, so the comments
-    are read once however many tests run.
+    each sample, Levene, t test. The three variants are stacked with a
+    ``variant`` column, so each kind of test is one grouped aggregation over
+    all variants (and both samples) at once. The daily table (one row per
+    group and day) is materialised once, so the comments are read once.
     """
     by = list(by)
     daily = daily.checkpoint(eager=True)
     raw = daily.select(*by, "weekday", F.col("comment_count").cast("double").alias("v"))
-    sqrt = raw.select(*by, "weekday", F.sqrt("v").alias("v"))
     weekly = weekly_means(daily, by).select(*by, "weekday", F.col("mean_count").alias("v"))
-
-    def tag(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*by, F.lit(name).alias("test"), "statistic", "p_value")
-
-    parts = [
-        tag(inference.t_test_pooled(raw, "weekday", "v", True, by), "initial_ttest"),
-        tag(inference.normality_test(raw.where("weekday"), "v", by), "initial_weekday_normality"),
-        tag(inference.normality_test(raw.where(~F.col("weekday")), "v", by), "initial_weekend_normality"),
-        tag(inference.levene_median(raw, "weekday", "v", by), "initial_levene"),
-        tag(inference.normality_test(sqrt.where("weekday"), "v", by), "transformed_weekday_normality"),
-        tag(inference.normality_test(sqrt.where(~F.col("weekday")), "v", by), "transformed_weekend_normality"),
-        tag(inference.levene_median(sqrt, "weekday", "v", by), "transformed_levene"),
-        tag(inference.normality_test(weekly.where("weekday"), "v", by), "weekly_weekday_normality"),
-        tag(inference.normality_test(weekly.where(~F.col("weekday")), "v", by), "weekly_weekend_normality"),
-        tag(inference.levene_median(weekly, "weekday", "v", by), "weekly_levene"),
-        tag(inference.t_test_pooled(weekly, "weekday", "v", True, by), "weekly_ttest"),
-        tag(inference.mann_whitney(raw, "weekday", "v", True, by), "utest"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    variants = (
+        raw.withColumn("variant", F.lit("initial"))
+        .unionByName(raw.select(*by, "weekday", F.sqrt("v").alias("v")).withColumn("variant", F.lit("transformed")))
+        .unionByName(weekly.withColumn("variant", F.lit("weekly")))
+    )
+    keys = [*by, "variant"]
+    sample = F.when(F.col("weekday"), F.lit("weekday")).otherwise(F.lit("weekend"))
+    normality = inference.normality_test(variants, "v", [*keys, "weekday"]).select(
+        *by, F.concat_ws("_", "variant", sample, F.lit("normality")).alias("test"), "statistic", "p_value"
+    )
+    levene = inference.levene_median(variants, "weekday", "v", keys).select(
+        *by, F.concat("variant", F.lit("_levene")).alias("test"), "statistic", "p_value"
+    )
+    ttest = inference.t_test_pooled(variants.where(F.col("variant") != "transformed"), "weekday", "v", True, keys).select(
+        *by, F.concat("variant", F.lit("_ttest")).alias("test"), "statistic", "p_value"
+    )
+    utest = inference.mann_whitney(raw, "weekday", "v", True, by).select(
+        *by, F.lit("utest").alias("test"), "statistic", "p_value"
+    )
+    out = normality.unionByName(levene).unionByName(ttest).unionByName(utest)
     if not by:
         return out
     # A group that lacks one sample entirely drops out of some tests; keep
