@@ -26,7 +26,7 @@ def describe_measures(
 
     Quartiles use exact linear interpolation at position p(n-1). The counts
     and moments are one partial aggregation. When no group holds more than
-    ``group_limit`` values (counted from that aggregation) the quartiles come
+    ``group_limit`` values (bounded by rows per key, counted first) the quartiles come
     from the percentile aggregate; otherwise from
     :func:`quantiles_by_position`, which spreads every group over many tasks.
     """
@@ -34,6 +34,19 @@ def describe_measures(
     long = unpivot_measures(df.select(*keys, *measures), keys, measures)
     v = F.col("value")
     group = [*keys, "measure"]
+    # A group holds at most as many values as its key has rows.
+    largest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).agg(F.max("_rows")).first()[0] or 0
+    if largest <= group_limit:
+        return long.groupBy(*group).agg(
+            F.count(v).alias("n"),
+            F.avg(v).alias("mean"),
+            F.stddev_samp(v).alias("std"),
+            F.min(v).alias("min"),
+            F.percentile(v, 0.25).alias("q25"),
+            F.percentile(v, 0.5).alias("q50"),
+            F.percentile(v, 0.75).alias("q75"),
+            F.max(v).alias("max"),
+        )
     moments = long.groupBy(*group).agg(
         F.count(v).alias("n"),
         F.avg(v).alias("mean"),
@@ -41,18 +54,9 @@ def describe_measures(
         F.min(v).alias("min"),
         F.max(v).alias("max"),
     )
-    moments = moments.checkpoint(eager=True)
-    largest = moments.agg(F.max("n")).first()[0] or 0
-    if largest <= group_limit:
-        quartiles = long.groupBy(*group).agg(
-            F.percentile(v, 0.25).alias("q25"), F.percentile(v, 0.5).alias("q50"), F.percentile(v, 0.75).alias("q75")
-        )
-    else:
-        quartiles = quantiles_by_position(long, group, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+    quartiles = quantiles_by_position(long, group, "value", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
     joined = moments.join(quartiles, on=[moments[c].eqNullSafe(quartiles[c]) for c in group], how="left")
-    return joined.select(
-        *[moments[c] for c in group], "n", "mean", "std", "min", "q25", "q50", "q75", "max"
-    )
+    return joined.select(*[moments[c] for c in group], "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def quantiles_by_position(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:

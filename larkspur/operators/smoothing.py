@@ -3,12 +3,11 @@
 Both smoothers are sequential within one series and independent across
 series, so the series key partitions the work: ``groupBy(key).applyInPandas``
 hands each series to one NumPy call, and series are spread over all tasks.
-LOWESS needs every point's neighbourhood, a fixed share of its series, so
-one series must fit in one worker's memory; ``lowess_by_series`` fails with a
-clear message above ``max_rows``, and ``lowess_anchor`` fits series longer
-than that with Spark aggregates only. Kalman smoothing has no such limit:
-long series are cut into chunks that are smoothed in parallel and stitched
-exactly (see ``kalman_by_series``).
+Neither needs a whole long series in one task: long series are cut into
+chunks that are fitted in parallel and give the same values as fitting the
+series whole (see ``lowess_by_series`` and ``kalman_by_series``).
+``lowess_anchor`` is a cheaper approximate LOWESS that uses Spark aggregates
+only.
 """
 
 from __future__ import annotations
@@ -18,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_ROWS = 20_000_000
 
 # ---------------------------------------------------------------- LOWESS
 
@@ -35,13 +33,17 @@ def _neighbour_windows(xs: np.ndarray, k: int) -> np.ndarray:
     return left
 
 
-def _local_linear(xs, ys, left, k, robust, block=4096):
-    n = len(xs)
+def _local_linear(xs, ys, left, k, robust, rows=None):
+    """Weighted local line at each of ``rows`` (default: every point) over its window of k points."""
+    wanted = np.arange(len(xs)) if rows is None else np.asarray(rows)
+    n = len(wanted)
     out = np.empty(n)
     steps = np.arange(k)
+    # Each block holds block x k window values; keep that near 8 million.
+    block = max(1, min(4096, 8_000_000 // max(k, 1)))
     for start in range(0, n, block):
         stop = min(n, start + block)
-        rows = np.arange(start, stop)
+        rows = wanted[start:stop]
         idx = left[rows, None] + steps[None, :]
         dx = xs[idx] - xs[rows, None]
         dist = np.abs(dx)
@@ -155,17 +157,9 @@ def kalman_smooth_numpy(
 # ---------------------------------------------------------------- Spark wrappers
 
 
-def longest_series_check(df: DataFrame, key: str, max_rows: int) -> None:
-    """Fails before any series is gathered when the longest one exceeds ``max_rows``.
-
-    Counting is a partial aggregation, so the check costs one light pass.
-    """
-    row = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).orderBy(F.col("_n").desc()).first()
-    if row is not None and row["_n"] > max_rows:
-        raise ValueError(
-            f"series {row[key]!r} has {row['_n']} rows, above the per-series limit of {max_rows}; "
-            "use lowess_anchor for series this long"
-        )
+# Rows per chunk when a series is longer than that (at least the window size
+# k); each task fits one chunk plus k - 1 neighbouring rows on each side.
+DEFAULT_LOWESS_CHUNK_ROWS = 500_000
 
 
 def lowess_by_series(
@@ -176,10 +170,18 @@ def lowess_by_series(
     frac: float,
     iterations: int = 3,
     out: str = "smoothed",
-    max_rows: int = DEFAULT_MAX_ROWS,
+    chunk_rows: int = DEFAULT_LOWESS_CHUNK_ROWS,
 ) -> DataFrame:
-    """LOWESS of ``y`` against numeric ``x`` within every ``key``; one output row per input row."""
-    longest_series_check(df, key, max_rows)
+    """LOWESS of ``y`` against numeric ``x`` within every ``key``; one output row per input row.
+
+    Series of at most ``chunk_rows`` rows (counted first) are fitted whole,
+    one per task. Longer ones are fitted exactly in chunks: every point's
+    k nearest neighbours are k consecutive points in x order, so a chunk
+    padded with k - 1 rows on each side gives its own points the same fits
+    as the whole series. Each robustness pass needs only the series' median
+    absolute residual, an exact aggregate, so a pass is one shuffle of the
+    padded chunks. Rows of long series need non-null ``x`` and ``y``.
+    """
     cols = df.columns
     schema = df.select(*cols, F.lit(0.0).alias(out)).schema
 
@@ -189,7 +191,85 @@ def lowess_by_series(
         pdf[out] = lowess_numpy(xs, ys, frac, iterations)
         return pdf
 
-    return df.groupBy(key).applyInPandas(fit, schema)
+    lengths = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    if (lengths.agg(F.max("_n")).first()[0] or 0) <= chunk_rows:
+        return df.groupBy(key).applyInPandas(fit, schema)
+    long_series = lengths.where(F.col("_n") > chunk_rows).checkpoint(eager=True)
+    short = df.join(long_series, on=key, how="left_anti").groupBy(key).applyInPandas(fit, schema)
+    rows = df.join(long_series.select(key), on=key, how="left_semi")
+    return short.unionByName(_lowess_chunked(rows, key, x, y, frac, iterations, out, chunk_rows))
+
+
+def _lowess_chunked(
+    rows: DataFrame, key: str, x: str, y: str, frac: float, iterations: int, out: str, chunk_rows: int
+) -> DataFrame:
+    """Exact LOWESS of long series, fitted in padded chunks (see ``lowess_by_series``)."""
+    from larkspur.operators.aggregates import EXACT_PERCENTILE_GROUP_LIMIT, quantiles_by_position
+    from larkspur.operators.ranking import ordered_positions
+
+    cols = rows.columns
+    key_type = rows.schema[key].dataType.simpleString()
+    base = rows.withColumn("_x", F.col(x).cast("double")).withColumn("_y", F.col(y).cast("double"))
+    base = ordered_positions(base, [F.col("_x")], key=key, name="_pos")
+    sizes = base.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    k_expr = F.least(F.col("_n"), F.greatest(F.floor(F.col("_n") * F.lit(float(frac))), F.lit(2))).cast("long")
+    sizes = sizes.select(key, "_n", k_expr.alias("_k")).withColumn(
+        "_size", F.greatest(F.col("_k"), F.lit(int(chunk_rows))).cast("long")
+    )
+    base = base.join(sizes, on=key).checkpoint(eager=True)
+    largest = sizes.agg(F.max("_n")).first()[0] or 0
+
+    c = F.floor(F.col("_pos") / F.col("_size")).cast("long")
+    start = c * F.col("_size")
+    # Padded chunks: a row also serves the previous chunk when it lies within
+    # k - 1 rows after this chunk's start, and the next one when within k - 1
+    # rows before the next chunk's start.
+    targets = F.filter(
+        F.array(
+            c,
+            F.when((c > 0) & (F.col("_pos") - start <= F.col("_k") - 2), c - 1),
+            F.when(
+                (F.col("_pos") >= start + F.col("_size") - F.col("_k") + 1) & (start + F.col("_size") < F.col("_n")),
+                c + 1,
+            ),
+        ),
+        lambda t: t.isNotNull(),
+    )
+    slim = ["_pos", "_x", "_y", "_k", "_size", "_n"]
+
+    def fit_chunk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_pos", kind="mergesort").reset_index(drop=True)
+        xs = pdf["_x"].to_numpy(dtype=np.float64)
+        ys = pdf["_y"].to_numpy(dtype=np.float64)
+        w = pdf["_w"].to_numpy(dtype=np.float64)
+        k, size, chunk = int(pdf["_k"].iloc[0]), int(pdf["_size"].iloc[0]), int(pdf["_chunk"].iloc[0])
+        pos = pdf["_pos"].to_numpy()
+        own = np.flatnonzero((pos >= chunk * size) & (pos < (chunk + 1) * size))
+        left = _neighbour_windows(xs, k)
+        fitted = _local_linear(xs, ys, left, k, w, own)
+        return pd.DataFrame({key: pdf[key].iloc[own].to_numpy(), "_pos": pos[own], "_fit": fitted})
+
+    fit_schema = f"`{key}` {key_type}, _pos long, _fit double"
+    state = base.select(key, *slim, F.lit(1.0).alias("_w"))
+    fits = None
+    for it in range(iterations + 1):
+        padded = state.select(key, *slim, "_w", F.explode(targets).alias("_chunk"))
+        fits = padded.groupBy(key, "_chunk").applyInPandas(fit_chunk, fit_schema).checkpoint(eager=True)
+        if it == iterations:
+            break
+        resid = base.select(key, "_pos", *slim[1:]).join(fits, on=[key, "_pos"]).withColumn(
+            "_r", F.abs(F.col("_y") - F.col("_fit"))
+        )
+        if largest <= EXACT_PERCENTILE_GROUP_LIMIT:
+            medians = resid.groupBy(key).agg(F.percentile("_r", 0.5).alias("_med"))
+        else:
+            medians = quantiles_by_position(resid, [key], "_r", {"_med": 0.5})
+        u = F.least(F.lit(1.0), F.col("_r") / (F.lit(6.0) * F.col("_med")))
+        weight = F.when(F.col("_med") > 0, F.pow(1.0 - u * u, 2)).otherwise(
+            F.when(F.col("_r") == 0, F.lit(1.0)).otherwise(F.lit(0.0))
+        )
+        state = resid.join(medians, on=key).select(key, *slim, weight.alias("_w")).checkpoint(eager=True)
+    return base.join(fits, on=[key, "_pos"]).select(*cols, F.col("_fit").alias(out))
 
 
 def _update(P: np.ndarray, R: np.ndarray, eye: np.ndarray):
@@ -350,10 +430,10 @@ def kalman_by_series(
         return pdf
 
     lengths = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    if (lengths.agg(F.max("_n")).first()[0] or 0) <= chunk_rows:
+        return df.groupBy(key).applyInPandas(smooth, schema)
     long_series = lengths.where(F.col("_n") > chunk_rows).checkpoint(eager=True)
     short = df.join(long_series, on=key, how="left_anti").groupBy(key).applyInPandas(smooth, schema)
-    if long_series.isEmpty():
-        return short
 
     from larkspur.operators.ranking import ordered_positions
 

@@ -14,7 +14,14 @@ from larkspur.operators import inference
 from larkspur.operators.geo import nearest_site
 from larkspur.operators.knn import knn_classify
 from larkspur.operators.ranking import ordered_positions, top_ties
-from larkspur.operators.smoothing import kalman_by_series, kalman_chunk_maps, kalman_chunk_smooth, kalman_smooth_numpy, lowess_numpy
+from larkspur.operators.smoothing import (
+    kalman_by_series,
+    kalman_chunk_maps,
+    kalman_chunk_smooth,
+    kalman_smooth_numpy,
+    lowess_by_series,
+    lowess_numpy,
+)
 
 
 # ---------------------------------------------------------------- distributions
@@ -400,3 +407,22 @@ def test_stratified_split_quota_per_label_with_null_label(spark):
     valid = got[got["split"] == "valid"]
     assert (valid["label"] == "a").sum() == 9 and (valid["label"] == "b").sum() == 1
     assert valid["label"].isna().sum() == 2
+
+
+
+@pytest.mark.parametrize("frac", [0.1, 0.35])
+def test_lowess_long_series_in_padded_chunks_match_whole(spark, frac):
+    rng = np.random.default_rng(12)
+    rows = []
+    for key, n in (("a", 1), ("b", 2), ("c", 30), ("d", 57), ("e", 120)):
+        x = rng.permutation(n) * 3.0 + rng.uniform(0, 1, n)  # rows arrive out of order
+        y = np.sin(x / 20) + rng.normal(0, 0.2, n)
+        if n > 10:
+            y[n // 2] += 8  # an outlier for the robustness passes
+        rows += [(key, float(a), float(b)) for a, b in zip(x, y)]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    got = lowess_by_series(df, "k", "x", "y", frac, 3, "fit", chunk_rows=7).toPandas()
+    assert len(got) == len(rows)
+    for key, g in got.groupby("k"):
+        want = lowess_numpy(g["x"].to_numpy(), g["y"].to_numpy(), frac, 3)
+        assert np.allclose(g["fit"].to_numpy(), want, rtol=1e-12, atol=1e-12), key
