@@ -265,6 +265,12 @@ def colour_model_comparison_query(spark: SparkSession, folder: str) -> DataFrame
     return accuracies
 
 
+def colour_model_grid_predictions_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each of the six compared models' predicted name for every cell of the LAB grid."""
+    _, grids = colour_models(read_colours(spark, folder))
+    return grids
+
+
 def colour_decision_grid(colours: DataFrame) -> DataFrame:
     """Naive Bayes (RGB) trained on every colour, predicting each cell of the LAB grid."""
     spark = colours.sparkSession

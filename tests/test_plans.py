@@ -268,3 +268,15 @@ def test_walk_fusion_matches_pandas(spark, data_dir, folder):
     assert len(got) == len(want) == len(merged)
     for c in ["x", "gFx", "Bx", "By", "lat", "lon"]:
         assert np.allclose(merged[c].to_numpy(dtype=float), merged[f"{c}_w"].to_numpy(dtype=float), rtol=1e-9, equal_nan=True), c
+
+
+def test_model_grid_predictions_cover_every_model_and_cell(spark, data_dir):
+    from larkspur.plans import colours
+
+    path = f"{data_dir}/sf0.001"
+    got = colours.colour_model_grid_predictions_query(spark, path).toPandas()
+    labels = set(pd.read_parquet(f"{path}/colours.parquet")["Label"])
+    assert sorted(got["model"].unique()) == ["bayes_lab", "bayes_rgb", "forest_hsv", "forest_rgb", "knn_lab", "knn_rgb"]
+    assert (got.groupby("model").size() == 300 * 300).all()
+    assert not got.duplicated(["model", "lab_a", "lab_b"]).any()
+    assert set(got["prediction"]) <= labels
