@@ -344,6 +344,27 @@ def walk_fusion(accel: DataFrame, phone: DataFrame, points: DataFrame, offsets:
     return fused.select("track_id", F.col("bucket").alias("datetime"), "x", "gFx", "Bx", "By", "lat", "lon")
 
 
+def walk_offsets_report(accel: DataFrame, phone: DataFrame, points: DataFrame) -> DataFrame:
+    """Each walk's best phone clock offset, written with one decimal, beside its number of fused 4-second marks.
+
+    Walks found in the accelerometer and phone tables but with no mark shared
+    by all three sources report 0 marks.
+    """
+    offsets = clock_offset_search(accel, phone).checkpoint(eager=True)
+    fused = walk_fusion(accel, phone, points, offsets).groupBy("track_id").agg(F.count(F.lit(1)).alias("fused_marks"))
+    return offsets.join(fused, on="track_id", how="left").select(
+        "track_id",
+        F.format_string("%.1f", F.col("offset")).alias("offset"),
+        F.coalesce(F.col("fused_marks"), F.lit(0)).cast("long").alias("fused_marks"),
+    )
+
+
+def walk_offsets_report_query(spark: SparkSession, folder: str) -> DataFrame:
+    return walk_offsets_report(
+        read_table(spark, folder, "accel_readings"), read_table(spark, folder, "phone_readings"), _points(spark, folder)
+    )
+
+
 def walk_fusion_query(spark: SparkSession, folder: str) -> DataFrame:
     return walk_fusion(
         read_table(spark, folder, "accel_readings"),

@@ -359,6 +359,28 @@ def _kernel_model(train: DataFrame, c_param: float, n_components: int, seed: int
     return predict
 
 
+def weather_city_validation(
+    features: DataFrame, c_param: float = 5.0, n_components: int = 400, seed: int = 42
+) -> DataFrame:
+    """One row: how many held-out labelled station-years there are and the share predicted exactly.
+
+    The model (scaler included) is fitted on the 'train' rows of the
+    stratified split and scored on its 'valid' rows.
+    """
+    features = features.checkpoint(eager=True)
+    lab = labelled(features).join(weather_stratified_split(features).select("station", "year", "split"), on=["station", "year"])
+    predict = _kernel_model(lab.where(F.col("split") == "train"), c_param, n_components, seed)
+    valid = predict(lab.where(F.col("split") == "valid"))
+    return valid.agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.avg((F.col("predicted_city") == F.col("city")).cast("double")).alias("accuracy"),
+    )
+
+
+def weather_city_accuracy_query(spark: SparkSession, folder: str) -> DataFrame:
+    return weather_city_validation(weather_features_query(spark, folder))
+
+
 def weather_city_classifier(
     features: DataFrame, c_param: float = 5.0, n_components: int = 400, seed: int = 42
 ) -> tuple[DataFrame, float]:
@@ -371,12 +393,7 @@ def weather_city_classifier(
     # The features feed the split, two fits and the unlabelled rows; they are
     # computed once and read back from the checkpoint folder.
     features = features.checkpoint(eager=True)
-    lab = labelled(features)
-    split = weather_stratified_split(features).select("station", "year", "split")
-    lab = lab.join(split, on=["station", "year"])
-    predict = _kernel_model(lab.where(F.col("split") == "train"), c_param, n_components, seed)
-    valid = predict(lab.where(F.col("split") == "valid"))
-    accuracy = valid.agg(F.avg((F.col("predicted_city") == F.col("city")).cast("double"))).first()[0]
+    accuracy = weather_city_validation(features, c_param, n_components, seed).first()["accuracy"]
     predict_all = _kernel_model(labelled(features), c_param, n_components, seed)
     unlabelled = features.where(F.col("city").isNull())
     predictions = predict_all(unlabelled).select("station", "year", "predicted_city")

@@ -280,3 +280,29 @@ def test_model_grid_predictions_cover_every_model_and_cell(spark, data_dir):
     assert (got.groupby("model").size() == 300 * 300).all()
     assert not got.duplicated(["model", "lab_a", "lab_b"]).any()
     assert set(got["prediction"]) <= labels
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_walk_offsets_report_matches_search_and_fusion(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    want = _best_offsets_by_hand(
+        pd.read_parquet(f"{path}/accel_readings.parquet"), pd.read_parquet(f"{path}/phone_readings.parquet")
+    )
+    marks = tracks.walk_fusion_query(spark, path).groupBy("track_id").count().toPandas().set_index("track_id")["count"]
+    got = tracks.walk_offsets_report_query(spark, path).toPandas().set_index("track_id")
+    assert set(got.index) == set(want)
+    for track, (offset, _) in want.items():
+        assert got.loc[track, "offset"] == f"{offset:.1f}"
+        assert got.loc[track, "fused_marks"] == int(marks.get(track, 0))
+
+
+def test_city_accuracy_is_share_of_held_out_rows(spark, data_dir):
+    from larkspur.plans import weather
+
+    path = f"{data_dir}/sf0.01"
+    row = weather.weather_city_accuracy_query(spark, path).first()
+    split = weather.weather_stratified_split_query(spark, path).toPandas()
+    assert row["n_valid"] == int((split["split"] == "valid").sum())
+    if row["n_valid"]:
+        assert 0.0 <= row["accuracy"] <= 1.0
+        assert (row["accuracy"] * row["n_valid"]) == pytest.approx(round(row["accuracy"] * row["n_valid"]), abs=1e-9)
