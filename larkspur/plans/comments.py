@@ -157,6 +157,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+# Lower-cased bodies split at runs of ASCII whitespace (including vertical tab)
+# or ASCII punctuation; empty pieces dropped.
+COMMENT_WORD_COUNT_SQL = r"""
+SELECT word, count(*)::BIGINT AS count
+FROM (SELECT unnest(regexp_split_to_array(lower(body), '[ \t\n\r\x0B\f!-/:-@\[-`{-~]+')) AS word FROM comments)
+WHERE word <> ''
+GROUP BY word
+"""
+
+
 def comment_word_count_query(spark: SparkSession, folder: str) -> DataFrame:
     bodies = read_comments(spark, folder).select(F.col("body").alias("value"))
     return word_count(bodies, "value")
@@ -251,6 +261,22 @@ def rating_residuals(ratings: DataFrame) -> DataFrame:
     )
 
 
+RATING_RESIDUALS_SQL = f"""
+WITH r AS ({COMMENT_RATINGS_SQL}),
+x AS (SELECT id, created, rating,
+             (epoch_us(created) - min(epoch_us(created)) OVER ()) / 1e6 / (365.25 * 86400) AS elapsed_years
+      FROM r),
+fit AS (SELECT CASE WHEN count(*) >= 3 AND count(DISTINCT elapsed_years) > 1
+                    THEN regr_slope(rating, elapsed_years) END AS slope,
+               CASE WHEN count(*) >= 3 AND count(DISTINCT elapsed_years) > 1
+                    THEN regr_intercept(rating, elapsed_years) END AS intercept
+        FROM x)
+SELECT id, created, elapsed_years, rating, intercept + slope * elapsed_years AS prediction,
+       rating - (intercept + slope * elapsed_years) AS residual
+FROM x, fit
+"""
+
+
 def rating_residuals_query(spark: SparkSession, folder: str) -> DataFrame:
     return rating_residuals(comment_ratings(read_comments(spark, folder)))
 

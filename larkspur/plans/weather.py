@@ -244,6 +244,23 @@ def city_temperature(cities: DataFrame, stations: DataFrame) -> DataFrame:
     return joined.select("name", "population", "area_km2", "density", (F.col("avg_tmax") / 10.0).alias("avg_tmax"))
 
 
+CITY_TEMPERATURE_SQL = f"""
+WITH dense AS ({CITY_DENSITY_SQL}),
+c AS (SELECT * FROM dense WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+p AS (SELECT DISTINCT latitude, longitude FROM c),
+d AS (SELECT p.latitude, p.longitude, s.avg_tmax,
+             row_number() OVER (PARTITION BY p.latitude, p.longitude ORDER BY
+                 2 * 6371000 * asin(sqrt(least(1.0,
+                     pow(sin(radians(s.latitude - p.latitude) / 2), 2)
+                     + cos(radians(p.latitude)) * cos(radians(s.latitude))
+                       * pow(sin(radians(s.longitude - p.longitude) / 2), 2)))), s.station) AS rk
+      FROM p CROSS JOIN stations s)
+SELECT c.name, c.population, c.area_km2, c.density, d.avg_tmax / 10.0 AS avg_tmax
+FROM c JOIN d ON c.latitude = d.latitude AND c.longitude = d.longitude
+WHERE d.rk = 1
+"""
+
+
 def write_city_temperature(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").csv(path, header=True)
 
@@ -286,6 +303,30 @@ def weather_features(obs: DataFrame, stations: DataFrame) -> DataFrame:
     return feats.join(cities, on="station", how="left").select("station", "year", "city", "features")
 
 
+WEATHER_FEATURES_SQL = """
+WITH good AS (
+  SELECT station, TRY_CAST(substr(date, 1, 4) AS INT) AS year, TRY_CAST(substr(date, 5, 2) AS INT) AS month,
+         observation, value
+  FROM observations WHERE qflag IS NULL AND observation IN ('TMAX', 'TMIN', 'PRCP', 'SNOW', 'SNWD')),
+m AS (SELECT station, year, observation, month, avg(value) AS v FROM good GROUP BY ALL),
+sy AS (SELECT DISTINCT station, year FROM good),
+grid AS (SELECT sy.station, sy.year, e.ord, e.obs, mo.month
+         FROM sy, (VALUES (0, 'TMAX'), (1, 'TMIN'), (2, 'PRCP'), (3, 'SNOW'), (4, 'SNWD')) e(ord, obs),
+              (SELECT range AS month FROM range(1, 13)) mo),
+filled AS (SELECT g.station, g.year, g.ord, g.month,
+                  CASE WHEN m.v IS NULL AND g.ord >= 3 THEN 0.0 ELSE m.v END AS v
+           FROM grid g LEFT JOIN m ON m.station = g.station AND m.year IS NOT DISTINCT FROM g.year
+                AND m.observation = g.obs AND m.month = g.month),
+kept AS (SELECT station, year FROM filled GROUP BY station, year
+         HAVING count(*) FILTER (WHERE ord < 3 AND v IS NULL) = 0),
+feats AS (SELECT f.station, f.year, list(f.v ORDER BY f.ord, f.month) AS features
+          FROM filled f JOIN kept k ON f.station = k.station AND f.year IS NOT DISTINCT FROM k.year
+          GROUP BY f.station, f.year)
+SELECT feats.station, feats.year, s.city, feats.features
+FROM feats LEFT JOIN (SELECT DISTINCT station, city FROM stations) s ON feats.station = s.station
+"""
+
+
 def weather_features_query(spark: SparkSession, folder: str) -> DataFrame:
     return weather_features(read_table(spark, folder, "observations"), read_table(spark, folder, "stations"))
 
