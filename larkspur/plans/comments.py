@@ -312,6 +312,20 @@ def rating_residual_histogram(ratings: DataFrame, bins: int = 50) -> DataFrame:
     return equal_width_histogram(rating_residuals(ratings), "residual", bins)
 
 
+RATING_RESIDUAL_HISTOGRAM_SQL = f"""
+WITH r AS ({RATING_RESIDUALS_SQL}),
+v AS (SELECT residual AS v FROM r WHERE residual IS NOT NULL AND NOT isnan(residual)),
+b AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v),
+c AS (SELECT least(floor((v.v - b.lo) / ((b.hi - b.lo) / 50)), 49)::INT AS bin, count(*) AS n FROM v, b GROUP BY 1),
+g AS (SELECT range::INT AS bin FROM range(0, 50))
+SELECT g.bin, b.lo + g.bin * ((b.hi - b.lo) / 50) AS lower,
+       CASE WHEN g.bin = 49 THEN b.hi ELSE b.lo + (g.bin + 1) * ((b.hi - b.lo) / 50) END AS upper,
+       coalesce(c.n, 0)::BIGINT AS count
+FROM g CROSS JOIN b LEFT JOIN c ON c.bin = g.bin
+"""
+
+
 def rating_residual_histogram_query(spark: SparkSession, folder: str) -> DataFrame:
     return rating_residual_histogram(comment_ratings(read_comments(spark, folder)))
 

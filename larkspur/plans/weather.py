@@ -349,6 +349,17 @@ def weather_min_max_scale(features: DataFrame) -> DataFrame:
     return min_max_scale(features, "features", N_FEATURES).select("station", "year", "city", "scaled")
 
 
+WEATHER_MIN_MAX_SCALE_SQL = f"""
+WITH f AS ({WEATHER_FEATURES_SQL}),
+u AS (SELECT station, year, city, i, features[i] AS x FROM f, (SELECT range AS i FROM range(1, 61))),
+b AS (SELECT i, min(x) AS lo, max(x) AS hi FROM u GROUP BY i),
+s AS (SELECT u.station, u.year, u.city, u.i,
+             CASE WHEN b.hi > b.lo THEN (u.x - b.lo) / (b.hi - b.lo) ELSE 0.0 END AS v
+      FROM u JOIN b ON u.i = b.i)
+SELECT station, year, city, list(v ORDER BY i) AS scaled FROM s GROUP BY station, year, city
+"""
+
+
 def weather_min_max_scale_query(spark: SparkSession, folder: str) -> DataFrame:
     return weather_min_max_scale(weather_features_query(spark, folder))
 
