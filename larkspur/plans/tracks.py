@@ -325,6 +325,28 @@ def clock_offset_search(accel: DataFrame, phone: DataFrame) -> DataFrame:
     return best.select("track_id", (F.col("b.step") / 10.0).alias("offset"), F.col("b.score").alias("score"))
 
 
+CLOCK_OFFSET_SEARCH_SQL = """
+WITH a AS (SELECT track_id, round_even(epoch_us(timestamp) / 4000000.0, 0)::BIGINT AS bucket, avg(x) AS a
+           FROM accel_readings GROUP BY 1, 2),
+st AS (SELECT range AS step FROM range(-50, 51)),
+p AS (SELECT ph.track_id, st.step,
+             round_even((epoch_us(ph.datetime) + st.step * 100000) / 4000000.0, 0)::BIGINT AS bucket,
+             avg(ph.gFx) AS g
+      FROM phone_readings ph CROSS JOIN st GROUP BY 1, 2, 3),
+sc AS (SELECT p.track_id, p.step, sum(p.g * a.a) AS score
+       FROM p JOIN a ON p.track_id = a.track_id AND p.bucket = a.bucket GROUP BY 1, 2),
+t AS (SELECT DISTINCT a2.track_id FROM accel_readings a2
+      JOIN (SELECT DISTINCT track_id FROM phone_readings) p2 ON a2.track_id = p2.track_id),
+scored AS (SELECT t.track_id, st.step, coalesce(sc.score, 0.0) AS score
+           FROM t CROSS JOIN st LEFT JOIN sc ON sc.track_id = t.track_id AND sc.step = st.step),
+top AS (SELECT track_id, max(score) AS best, max(abs(score)) AS mag FROM scored GROUP BY 1)
+SELECT f.track_id, min(f.step) / 10.0 AS offset, arg_min(f.score, f.step) AS score
+FROM scored f JOIN top ON f.track_id = top.track_id
+WHERE f.score >= top.best - 1e-9 * top.mag
+GROUP BY f.track_id
+"""
+
+
 def clock_offset_search_query(spark: SparkSession, folder: str) -> DataFrame:
     return clock_offset_search(read_table(spark, folder, "accel_readings"), read_table(spark, folder, "phone_readings"))
 
@@ -344,6 +366,34 @@ def walk_fusion(accel: DataFrame, phone: DataFrame, points: DataFrame, offsets:
     return fused.select("track_id", F.col("bucket").alias("datetime"), "x", "gFx", "Bx", "By", "lat", "lon")
 
 
+# The fused record in SQL, used by the report below. Its averages agree with the
+# job's to rounding, not digit for digit, since the two engines add in
+# different orders.
+WALK_FUSION_SQL = f"""
+WITH off AS ({CLOCK_OFFSET_SEARCH_SQL}),
+a AS (SELECT track_id, round_even(epoch_us(timestamp) / 4000000.0, 0)::BIGINT AS bucket, avg(x) AS x
+      FROM accel_readings GROUP BY 1, 2),
+p AS (SELECT ph.track_id,
+             round_even((epoch_us(ph.datetime) + round(off.offset * 10)::BIGINT * 100000) / 4000000.0, 0)::BIGINT
+                 AS bucket,
+             avg(ph.gFx) AS gFx, avg(ph.Bx) AS Bx, avg(ph.By) AS By
+      FROM phone_readings ph JOIN off ON ph.track_id = off.track_id GROUP BY 1, 2),
+g AS (SELECT track_id, round_even(epoch_us(ts) / 4000000.0, 0)::BIGINT AS bucket, avg(lat) AS lat, avg(lon) AS lon
+      FROM track_points WHERE ts IS NOT NULL GROUP BY 1, 2)
+SELECT a.track_id, make_timestamp(a.bucket * 4000000) AS datetime, a.x, p.gFx, p.Bx, p.By, g.lat, g.lon
+FROM a JOIN p ON a.track_id = p.track_id AND a.bucket = p.bucket
+       JOIN g ON a.track_id = g.track_id AND a.bucket = g.bucket
+"""
+
+WALK_OFFSETS_REPORT_SQL = f"""
+WITH off AS ({CLOCK_OFFSET_SEARCH_SQL}),
+fused AS ({WALK_FUSION_SQL})
+SELECT off.track_id, printf('%.1f', off.offset) AS offset, count(fused.track_id)::BIGINT AS fused_marks
+FROM off LEFT JOIN fused ON off.track_id = fused.track_id
+GROUP BY off.track_id, off.offset
+"""
+
+
 def walk_offsets_report(accel: DataFrame, phone: DataFrame, points: DataFrame) -> DataFrame:
     """Each walk's best phone clock offset, written with one decimal, beside its number of fused 4-second marks.
 
