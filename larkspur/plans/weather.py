@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,9 +277,10 @@ def city_temperature_query(spark: SparkSession, folder: str) -> DataFrame:
 def weather_features(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Sixty monthly means per station-year (tmax, tmin, prcp, snow, snwd x 12) and the station's city.
 
-    One grouped pass computes all sixty conditional means. Snow months
-    without rows count 0; station-years missing any tmax, tmin or prcp month
-    are dropped.
+    Each row updates one mean, per (station, year, element, month), in a
+    partial aggregation; the much smaller table of means is then pivoted on
+    the fixed list of sixty (element, month) keys. Snow months without rows
+    count 0; station-years missing any tmax, tmin or prcp month are dropped.
     """
     good = obs.where(F.col("qflag").isNull() & F.col("observation").isin(ELEMENTS)).select(
         "station",
@@ -286,19 +289,16 @@ def weather_features(obs: DataFrame, stations: DataFrame) -> DataFrame:
         "observation",
         "value",
     )
-    aggs = []
-    for el in ELEMENTS:
-        for m in range(1, 13):
-            mean = F.avg(F.when((F.col("observation") == el) & (F.col("month") == m), F.col("value")))
-            if el in ("SNOW", "SNWD"):
-                mean = F.coalesce(mean, F.lit(0.0))
-            aggs.append(mean.alias(f"{el.lower()}_{m:02d}"))
-    per = good.groupBy("station", "year").agg(*aggs)
     names = [f"{el.lower()}_{m:02d}" for el in ELEMENTS for m in range(1, 13)]
-    complete = per
-    for n in names[:36]:
-        complete = complete.where(F.col(n).isNotNull())
-    feats = complete.select("station", "year", F.array(*[F.col(n).cast("double") for n in names]).alias("features"))
+    key = F.concat(F.lower("observation"), F.lit("_"), F.lpad(F.col("month").cast("string"), 2, "0"))
+    means = good.groupBy("station", "year", key.alias("key")).agg(F.avg("value").alias("v"))
+    per = means.groupBy("station", "year").pivot("key", names).agg(F.first("v"))
+    # One filter and one projection (rather than one step per column) keep
+    # the plan small: tmax, tmin and prcp months must all be present; snow
+    # and snow-depth months without rows count 0.
+    complete = per.where(functools.reduce(lambda a, b: a & b, [F.col(n).isNotNull() for n in names[:36]]))
+    values = [F.col(n) if i < 36 else F.coalesce(F.col(n), F.lit(0.0)) for i, n in enumerate(names)]
+    feats = complete.select("station", "year", F.array(*[v.cast("double") for v in values]).alias("features"))
     cities = stations.select("station", "city").distinct()
     return feats.join(cities, on="station", how="left").select("station", "year", "city", "features")
 
