@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -58,6 +59,10 @@ def stratified_split(
     return joined.select(*cols, F.when(F.col("_rn") < quota, "valid").otherwise("train").alias("split"))
 
 
+# Independent model fits (restarts, models on other features) submitted at once.
+FIT_PARALLELISM = 4
+
+
 # ---------------------------------------------------------------- scaling
 
 
@@ -148,14 +153,18 @@ def kmeans_best_of(df: DataFrame, features: str, k: int = 9, restarts: int = 10,
     k = min(k, distinct_points)
     if k == 1:
         return df.withColumn("cluster", F.lit(0))
-    best_model, best_cost = None, math.inf
-    for r in range(restarts):
+    def fit(r: int):
         model = KMeans(k=k, seed=seed + r, featuresCol="_v", predictionCol="cluster", maxIter=max_iter, tol=1e-7).fit(
             vec
         )
-        cost = model.summary.trainingCost
-        if cost < best_cost:
-            best_model, best_cost = model, cost
+        return model.summary.trainingCost, r, model
+
+    # The restarts are independent jobs; a few run at once from driver
+    # threads, as MLlib's tuning classes do. The lowest cost wins, the
+    # earliest restart on ties.
+    with ThreadPoolExecutor(max_workers=min(restarts, FIT_PARALLELISM)) as pool:
+        results = list(pool.map(fit, range(restarts)))
+    _, _, best_model = min(results, key=lambda t: (t[0], t[1]))
     return best_model.transform(vec).drop("_v").withColumn("cluster", F.col("cluster").cast("int"))
 
 

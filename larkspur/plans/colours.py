@@ -197,17 +197,22 @@ def _fit_forest(train: DataFrame, feats: list[str], trees: int, depth: int, seed
     return predict
 
 
+def _fit_forests(train: DataFrame, feature_sets: list[list[str]], trees: int, depth: int, seed: int) -> list:
+    """Fits one forest per feature set, the fits running at once as independent jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:
+        return list(pool.map(lambda feats: _fit_forest(train, feats, trees, depth, seed), feature_sets))
+
+
 def colour_forest(
     colours: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = FOREST_SEED
 ) -> DataFrame:
     data = _split_features(colours).persist()
     train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
-    rgb = _fit_forest(train, RGB_SCALED, trees, depth, seed)(valid).select(
-        F.lit("forest_rgb").alias("model"), "R", "G", "B", "Label", "prediction"
-    )
-    hsv = _fit_forest(train, HSV, trees, depth, seed)(valid).select(
-        F.lit("forest_hsv").alias("model"), "R", "G", "B", "Label", "prediction"
-    )
+    fit_rgb, fit_hsv = _fit_forests(train, [RGB_SCALED, HSV], trees, depth, seed)
+    rgb = fit_rgb(valid).select(F.lit("forest_rgb").alias("model"), "R", "G", "B", "Label", "prediction")
+    hsv = fit_hsv(valid).select(F.lit("forest_hsv").alias("model"), "R", "G", "B", "Label", "prediction")
     return rgb.unionByName(hsv)
 
 
@@ -237,8 +242,7 @@ def colour_models(colours: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame
     def knn(rows, feats, k):
         return knn_classify(train.select(*feats, "Label"), rows, feats, "Label", k)
 
-    forest_rgb = _fit_forest(train, RGB_SCALED, FOREST_TREES, FOREST_DEPTH, FOREST_SEED)
-    forest_hsv = _fit_forest(train, HSV, FOREST_TREES, FOREST_DEPTH, FOREST_SEED)
+    forest_rgb, forest_hsv = _fit_forests(train, [RGB_SCALED, HSV], FOREST_TREES, FOREST_DEPTH, FOREST_SEED)
 
     models = {
         "bayes_rgb": lambda rows: bayes(rows, RGB_SCALED),
