@@ -306,3 +306,27 @@ def test_city_accuracy_is_share_of_held_out_rows(spark, data_dir):
     if row["n_valid"]:
         assert 0.0 <= row["accuracy"] <= 1.0
         assert (row["accuracy"] * row["n_valid"]) == pytest.approx(round(row["accuracy"] * row["n_valid"]), abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_approximate_quartiles_are_within_the_rank_bound(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    rows = pd.read_parquet(f"{path}/machine_sensors.parquet")
+    got = sensors.sensor_quartiles_approx_query(spark, path).toPandas()
+    checked = 0
+    for r in got.itertuples():
+        vals = np.sort(rows.loc[rows["host"] == r.host, r.measure].dropna().to_numpy(dtype=float))
+        assert r.n == len(vals)
+        if len(vals) == 0:
+            assert pd.isna(r.q25) and pd.isna(r.q50) and pd.isna(r.q75)
+            continue
+        assert r.q25 <= r.q50 <= r.q75
+        if len(vals) < 100:
+            continue
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            first, last = np.searchsorted(vals, q, "left"), np.searchsorted(vals, q, "right") - 1
+            assert first <= last, (r.host, r.measure, p)  # the value occurs in the group
+            target, slack = p * (len(vals) - 1), 0.01 * len(vals)
+            assert first <= target + slack and last >= target - slack, (r.host, r.measure, p)
+        checked += 1
+    assert checked > 0
