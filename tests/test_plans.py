@@ -330,3 +330,28 @@ def test_approximate_quartiles_are_within_the_rank_bound(spark, data_dir, folder
             assert first <= target + slack and last >= target - slack, (r.host, r.measure, p)
         checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_language_comparison_matches_pandas(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    rows = pd.read_parquet(f"{path}/pagecounts.parquet", columns=["language", "views"]).dropna()
+    stats = rows.groupby("language")["views"].agg(["count", "mean"])
+    k, n = len(stats), len(rows)
+    sse = sum(((g - g.mean()) ** 2).sum() for _, g in rows.groupby("language")["views"])
+    mse = sse / (n - k)
+    q95 = D.studentized_range_ppf(0.95, k, n - k)
+    got = pages.language_views_comparison_query(spark, path).toPandas().set_index(["group1", "group2"])
+    names = sorted(stats.index, key=lambda s: s.encode("utf-8"))
+    assert len(got) == k * (k - 1) // 2
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            row = got.loc[(a, b)]
+            diff = stats.loc[b, "mean"] - stats.loc[a, "mean"]
+            se = np.sqrt(mse / 2 * (1 / stats.loc[a, "count"] + 1 / stats.loc[b, "count"]))
+            assert row["meandiff"] == pytest.approx(diff, rel=1e-9, abs=1e-9)
+            assert row["lower"] == pytest.approx(diff - q95 * se, rel=1e-6, abs=1e-9)
+            assert row["upper"] == pytest.approx(diff + q95 * se, rel=1e-6, abs=1e-9)
+            p = D.studentized_range_sf(abs(diff) / se, k, n - k)
+            assert row["p_adj"] == pytest.approx(p, rel=1e-6, abs=1e-9)
+            assert bool(row["reject"]) == (row["p_adj"] < 0.05)
