@@ -289,22 +289,97 @@ FROM accel_readings GROUP BY 1, 2
 """
 
 
+def _floor_div(num, den: int):
+    """Exact floor division of a long column by a positive constant."""
+    return ((num - F.pmod(num, F.lit(den))) / F.lit(den)).cast("long")
+
+
+def _shifted_bucket_means(phone: DataFrame, width_us: int, first_step: int, last_step: int) -> DataFrame:
+    """Mean gFx per (walk, shift step, bucket) for every shift, without copying readings per shift.
+
+    As the shift grows a reading's bucket only moves up, so over all shifts
+    it visits a few buckets, each for a contiguous run of steps. The first
+    step at which the shifted time rounds to bucket b or above is found in
+    integer microseconds (an exact halfway time goes to the even bucket), so
+    each reading emits +value at the start and -value after the end of each
+    run. Running sums of those changes per (walk, bucket), in step order,
+    give every shift's sum and count; each run of equal sums is then spread
+    over its steps.
+    """
+    step_us, half = OFFSET_STEP_MICROS, width_us // 2
+    us = F.col("_us")
+
+    def bucket_at(step: int):
+        return F.bround((us + F.lit(step * step_us)).cast("double") / width_us, 0).cast("long")
+
+    def first_step_reaching(b):
+        # Smallest step s with round((us + s * step) / width) >= b.
+        edge = b * F.lit(width_us) - F.lit(half) - us
+        base = _floor_div(edge, step_us)
+        tie = (F.pmod(edge, F.lit(step_us)) == 0) & (F.pmod(b, F.lit(2)) == 0)
+        return F.when(tie, base).otherwise(base + 1)
+
+    g = F.coalesce(F.col("gFx"), F.lit(0.0))
+    c = F.when(F.col("gFx").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    readings = phone.select("track_id", epoch_micros("datetime").alias("_us"), g.alias("_g"), c.alias("_c"))
+    runs = readings.where(us.isNotNull()).select(
+        "track_id", "_us", "_g", "_c",
+        F.explode(F.sequence(bucket_at(first_step), bucket_at(last_step))).alias("bucket"),
+    )
+    runs = runs.select(
+        "track_id", "bucket", "_g", "_c",
+        F.greatest(F.lit(first_step), first_step_reaching(F.col("bucket")).cast("long")).alias("_from"),
+        F.least(F.lit(last_step), first_step_reaching(F.col("bucket") + 1) - 1).alias("_to"),
+    ).where(F.col("_from") <= F.col("_to"))
+    changes = runs.select(
+        "track_id",
+        "bucket",
+        F.explode(
+            F.filter(
+                F.array(
+                    F.struct(F.col("_from").alias("step"), F.col("_g").alias("dg"), F.col("_c").alias("dc")),
+                    F.when(
+                        F.col("_to") < last_step,
+                        F.struct((F.col("_to") + 1).alias("step"), (-F.col("_g")).alias("dg"), (-F.col("_c")).alias("dc")),
+                    ),
+                ),
+                lambda x: x.isNotNull(),
+            )
+        ).alias("_d"),
+    ).groupBy("track_id", "bucket", F.col("_d.step").alias("step")).agg(
+        F.sum("_d.dg").alias("dg"), F.sum("_d.dc").alias("dc")
+    )
+    order = Window.partitionBy("track_id", "bucket").orderBy("step")
+    running = changes.select(
+        "track_id",
+        "bucket",
+        "step",
+        F.sum("dg").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_s"),
+        F.sum("dc").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_n"),
+        F.coalesce(F.lead("step").over(order) - 1, F.lit(last_step)).alias("_until"),
+    ).where(F.col("_n") > 0)
+    return running.select(
+        "track_id",
+        F.explode(F.sequence(F.col("step"), F.col("_until"))).alias("step"),
+        "bucket",
+        (F.col("_s") / F.col("_n")).alias("g"),
+    )
+
+
 def clock_offset_search(accel: DataFrame, phone: DataFrame) -> DataFrame:
     """Per walk, the phone clock shift (-5 s to 5 s by 0.1 s) whose bucket means best match the accelerometer.
 
-    Every phone reading is expanded to the 101 shifts and averaged per
-    (walk, shift, bucket) in the same stage, so partial aggregation shrinks
-    the rows before the shuffle; one join and one sum score all shifts.
+    Every reading reaches each bucket for a contiguous run of shifts, so
+    each shift's bucket means come from a few change rows per reading (see
+    ``_shifted_bucket_means``) rather than from 101 copies of it; one join
+    and one sum score all shifts.
     Shifts with no common bucket score 0; the lowest shift wins ties (scores
     equal up to summation rounding, see ``SCORE_TIE_TOLERANCE``).
     """
     width_us = int(BUCKET_SECONDS * 1_000_000)
-    steps = F.sequence(F.lit(OFFSET_STEPS.start), F.lit(OFFSET_STEPS.stop - 1))
-    shifted = phone.select("track_id", epoch_micros("datetime").alias("_us"), "gFx").select(
-        "track_id", "gFx", "_us", F.explode(steps).alias("step")
-    )
-    bucket = F.bround((F.col("_us") + F.col("step") * OFFSET_STEP_MICROS).cast("double") / width_us, 0).cast("long")
-    phone_means = shifted.groupBy("track_id", "step", bucket.alias("bucket")).agg(F.avg("gFx").alias("g"))
+    first_step, last_step = OFFSET_STEPS.start, OFFSET_STEPS.stop - 1
+    steps = F.sequence(F.lit(first_step), F.lit(last_step))
+    phone_means = _shifted_bucket_means(phone, width_us, first_step, last_step)
     accel_bucket = F.bround(epoch_micros("timestamp").cast("double") / width_us, 0).cast("long")
     accel_means = accel.groupBy("track_id", accel_bucket.alias("bucket")).agg(F.avg("x").alias("a"))
     scores = (

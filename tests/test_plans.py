@@ -355,3 +355,25 @@ def test_language_comparison_matches_pandas(spark, data_dir, folder):
             p = D.studentized_range_sf(abs(diff) / se, k, n - k)
             assert row["p_adj"] == pytest.approx(p, rel=1e-6, abs=1e-9)
             assert bool(row["reject"]) == (row["p_adj"] < 0.05)
+
+
+def test_shifted_bucket_means_match_per_shift_computation(spark):
+    from larkspur.plans.tracks import _shifted_bucket_means
+
+    # Made-up readings: some land exactly halfway between 4 s marks under some
+    # shifts (ties go to the even mark), one value is null, some precede 1970.
+    times_us = [2_000_000, 6_000_000, 10_000_000, 5_950_000, 123_456_789, -2_000_000, -7_300_001, 0, 9_999_999]
+    rows = [(1 if i % 2 else 2, t, None if i == 4 else float(i) - 3.5) for i, t in enumerate(times_us)]
+    pdf = pd.DataFrame(rows, columns=["track_id", "us", "gFx"])
+    df = spark.createDataFrame(pdf).selectExpr("track_id", "timestamp_micros(us) AS datetime", "gFx")
+    got = _shifted_bucket_means(df, 4_000_000, -50, 50).toPandas()
+    want = []
+    for step in range(-50, 51):
+        shifted = pdf.assign(bucket=np.round((pdf["us"] + step * 100_000) / 4_000_000).astype(np.int64), step=step)
+        for (track, bucket), grp in shifted.groupby(["track_id", "bucket"]):
+            if grp["gFx"].notna().any():
+                want.append((track, step, bucket, grp["gFx"].mean()))
+    want = pd.DataFrame(want, columns=["track_id", "step", "bucket", "g"])
+    merged = got.merge(want, on=["track_id", "step", "bucket"], how="outer", indicator=True)
+    assert (merged["_merge"] == "both").all()
+    assert np.allclose(merged["g_x"], merged["g_y"], rtol=1e-12, atol=1e-12)
