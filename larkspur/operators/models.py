@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # ---------------------------------------------------------------- splits
@@ -38,23 +38,37 @@ def holdout_split(df: DataFrame, cols: Sequence[str], valid_fraction: float = 0.
     )
 
 
+# Largest label numbered by one window; larger labels are numbered by a
+# range-partitioned sort spread over many tasks.
+SPLIT_WINDOW_LIMIT = 5_000_000
+
+
 def stratified_split(
     df: DataFrame, ids: Sequence[str], label: str, valid_fraction: float = 0.25, seed: int = 42
 ) -> DataFrame:
     """Adds ``split`` so that each label has round(n * fraction) validation rows.
 
     Rows are ordered within their label by a seeded hash of ``ids`` (then the
-    ids themselves); the first round(n * fraction) are 'valid'. Positions come
-    from a range-partitioned sort, so a label holding most rows is spread over
-    many tasks; label sizes are a partial aggregation.
+    ids themselves); the first round(n * fraction) are 'valid'. Label sizes
+    are a partial aggregation; when the largest is at most
+    ``SPLIT_WINDOW_LIMIT`` rows each label is numbered by a window, otherwise
+    by a range-partitioned sort, so a label holding most rows is spread over
+    many tasks. Both number rows in the same order.
     """
     from larkspur.operators.ranking import ordered_positions
 
     cols = df.columns
     keyed = df.withColumn("_h", unit_hash(*ids, seed=seed))
-    numbered = ordered_positions(keyed, [F.col("_h"), *[F.col(c) for c in ids]], key=label, name="_rn")
+    order = [F.col("_h"), *[F.col(c) for c in ids]]
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_n")).withColumnRenamed(label, "_lbl")
-    joined = numbered.join(sizes, numbered[label].eqNullSafe(sizes["_lbl"]))
+    sizes = sizes.checkpoint(eager=True)
+    if (sizes.agg(F.max("_n")).first()[0] or 0) <= SPLIT_WINDOW_LIMIT:
+        numbered = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(label).orderBy(*order)) - 1)
+    else:
+        numbered = ordered_positions(keyed, order, key=label, name="_rn")
+    # One row per label: broadcast when the counted number of labels allows.
+    small = sizes.count() <= SPLIT_WINDOW_LIMIT
+    joined = numbered.join(F.broadcast(sizes) if small else sizes, numbered[label].eqNullSafe(sizes["_lbl"]))
     quota = F.floor(F.col("_n") * valid_fraction + 0.5)
     return joined.select(*cols, F.when(F.col("_rn") < quota, "valid").otherwise("train").alias("split"))
 

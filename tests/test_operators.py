@@ -398,9 +398,12 @@ def test_quartiles_by_position_match_percentile_path(spark):
     assert row["q75"] == pytest.approx(np.quantile(hot, 0.75), rel=1e-12)
 
 
-def test_stratified_split_quota_per_label_with_null_label(spark):
+@pytest.mark.parametrize("window_limit", [5_000_000, 0], ids=["window", "positions"])
+def test_stratified_split_quota_per_label_with_null_label(spark, monkeypatch, window_limit):
+    from larkspur.operators import models
     from larkspur.operators.models import stratified_split
 
+    monkeypatch.setattr(models, "SPLIT_WINDOW_LIMIT", window_limit)
     rows = [(i, "a") for i in range(37)] + [(100 + i, "b") for i in range(5)] + [(200 + i, None) for i in range(8)]
     got = stratified_split(spark.createDataFrame(rows, "id int, label string"), ["id"], "label", 0.25, 7).toPandas()
     assert len(got) == len(rows)
@@ -409,6 +412,18 @@ def test_stratified_split_quota_per_label_with_null_label(spark):
     assert valid["label"].isna().sum() == 2
 
 
+def test_stratified_split_window_and_positions_pick_the_same_rows(spark, monkeypatch):
+    from larkspur.operators import models
+
+    rng = np.random.default_rng(13)
+    rows = [(int(i), str(rng.choice(["a", "b", "c"])) if i % 11 else None) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, label string").repartition(6)
+    by_window = models.stratified_split(df, ["id"], "label", 0.25, 7).toPandas().set_index("id")["split"]
+    monkeypatch.setattr(models, "SPLIT_WINDOW_LIMIT", 0)
+    by_positions = models.stratified_split(df, ["id"], "label", 0.25, 7).toPandas().set_index("id")["split"]
+    assert by_window.sort_index().equals(by_positions.sort_index())
+
+
 
 @pytest.mark.parametrize("frac", [0.1, 0.35])
 def test_lowess_long_series_in_padded_chunks_match_whole(spark, frac):
