@@ -377,3 +377,59 @@ def test_shifted_bucket_means_match_per_shift_computation(spark):
     merged = got.merge(want, on=["track_id", "step", "bucket"], how="outer", indicator=True)
     assert (merged["_merge"] == "both").all()
     assert np.allclose(merged["g_x"], merged["g_y"], rtol=1e-12, atol=1e-12)
+
+
+# ---------------------------------------------------------------- planted structure
+
+
+def test_clock_offset_recovers_a_planted_shift(spark):
+    # Made-up walk: one movement signal seen by both devices, the phone's clock
+    # running 1.3 s behind, so shifting the phone by +1.3 s aligns them.
+    t = np.arange(0, 600, 0.05)
+    signal = np.sin(2 * np.pi * t / 37) + 0.6 * np.sin(2 * np.pi * t / 53 + 1)
+    start = 1_500_000_000_000_000
+    accel = pd.DataFrame({"track_id": 5, "us": start + (t * 1e6).astype(np.int64), "x": signal})
+    phone = pd.DataFrame({"track_id": 5, "us": start + ((t - 1.3) * 1e6).round().astype(np.int64), "gFx": signal})
+    a = spark.createDataFrame(accel).selectExpr("track_id", "timestamp_micros(us) AS timestamp", "x")
+    p = spark.createDataFrame(phone).selectExpr("track_id", "timestamp_micros(us) AS datetime", "gFx")
+    got = tracks.clock_offset_search(a, p).first()
+    assert got.offset == pytest.approx(1.3, abs=1e-9)
+
+
+def test_kmeans_recovers_planted_groups(spark):
+    from larkspur.operators.models import kmeans_best_of
+
+    rng = np.random.default_rng(17)
+    centres = np.array([[0, 0, 0], [5, 5, 0], [0, 5, 5], [5, 0, 5]], dtype=float)
+    rows = [(i, int(g), [float(v) for v in centres[g] + rng.normal(0, 0.3, 3)]) for i, g in enumerate(rng.integers(0, 4, 200))]
+    df = spark.createDataFrame(rows, "id int, planted int, f array<double>")
+    got = kmeans_best_of(df, "f", k=4, restarts=3, seed=1).toPandas()
+    pairs = got.groupby("planted")["cluster"].agg(lambda s: s.nunique())
+    assert (pairs == 1).all() and got.groupby("cluster")["planted"].nunique().eq(1).all()
+
+
+def test_pca_recovers_a_planted_direction(spark):
+    from larkspur.operators.models import pca_2d
+
+    rng = np.random.default_rng(23)
+    along = rng.normal(0, 3, 300)
+    direction = np.array([2.0, 1.0, -2.0]) / 3.0
+    pts = np.outer(along, direction) + rng.normal(0, 0.1, (300, 3))
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(pts)], "id int, f array<double>")
+    got = pca_2d(df, "f", 3).toPandas().sort_values("id")
+    assert abs(np.corrcoef(got["pc1"], along)[0, 1]) > 0.999
+    assert got["pc1"].var() > 100 * got["pc2"].var()
+
+
+def test_kalman_smoothing_moves_towards_a_planted_signal(spark):
+    from larkspur.operators.smoothing import kalman_by_series
+
+    rng = np.random.default_rng(29)
+    n = 400
+    truth = np.cumsum(rng.normal(0, 0.1, n))
+    obs = truth + rng.normal(0, 1.0, n)
+    df = spark.createDataFrame([("s", i, float(v)) for i, v in enumerate(obs)], "k string, t int, y double")
+    got = kalman_by_series(df, "k", "t", ["y"], [[1.0]], [0.1], [1.0]).toPandas().sort_values("t")
+    raw_err = np.sqrt(np.mean((obs - truth) ** 2))
+    smooth_err = np.sqrt(np.mean((got["y_s"].to_numpy() - truth) ** 2))
+    assert smooth_err < 0.5 * raw_err
