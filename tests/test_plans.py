@@ -433,3 +433,33 @@ def test_kalman_smoothing_moves_towards_a_planted_signal(spark):
     raw_err = np.sqrt(np.mean((obs - truth) ** 2))
     smooth_err = np.sqrt(np.mean((got["y_s"].to_numpy() - truth) ** 2))
     assert smooth_err < 0.5 * raw_err
+
+
+# ---------------------------------------------------------------- independence of partitioning and order
+
+
+def _jobs():
+    from larkspur.plans import colours, weather
+
+    return {
+        "top_page_per_hour": ("pagecounts", pages.top_page_per_hour),
+        "page_rank_distribution": ("pagecounts", pages.page_rank_distribution),
+        "subreddit_averages": ("comments", comments.subreddit_averages),
+        "best_relative_comment": ("comments", comments.best_relative_comment),
+        "colour_holdout_split": ("colours", colours.colour_holdout_split),
+        "station_codes": ("observations", weather.station_codes),
+        "first_track_points": ("track_points", tracks.first_track_points),
+        "peak_cpu_sample": ("machine_sensors", sensors.peak_cpu_sample),
+    }
+
+
+@pytest.mark.parametrize("name", sorted(_jobs()))
+def test_result_does_not_depend_on_partitioning_or_order(spark, data_dir, name):
+    from larkspur.sources.tables import read_table
+    from tests.helpers import rows_of
+
+    table, job = _jobs()[name]
+    df = read_table(spark, f"{data_dir}/odd", table)
+    shuffled = df.repartition(7).orderBy(F.rand(5)).repartition(3)
+    a, b = job(df).toPandas(), job(shuffled).toPandas()
+    assert rows_of(a, list(a.columns)) == rows_of(b, list(b.columns))
