@@ -166,7 +166,12 @@ def colour_knn_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit_forest(train: DataFrame, feats: list[str], trees: int, depth: int, seed: int):
-    """Fits a random forest once and returns a function that labels any rows with it."""
+    """Fits a random forest once and returns a function that labels any rows with it.
+
+    With no training rows there is nothing to fit, and every prediction is null.
+    """
+    if train.isEmpty():
+        return lambda rows: rows.withColumn("prediction", F.lit(None).cast("string"))
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler

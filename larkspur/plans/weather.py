@@ -378,6 +378,11 @@ def _kernel_model(train: DataFrame, c_param: float, n_components: int, seed: int
 
     from larkspur.operators.models import apply_min_max, min_max_bounds
 
+    n_train = train.count()
+    if n_train == 0:
+        # Nothing to fit: every prediction is null.
+        return lambda df: df.withColumn("predicted_city", F.lit(None).cast("string"))
+
     bounds = min_max_bounds(train, "features", N_FEATURES)
     scaled = apply_min_max(train, bounds, "features", "scaled")
     stats = scaled.select(F.explode("scaled").alias("v")).agg(F.var_pop("v").alias("_var"), F.count("v").alias("_n"))
@@ -391,7 +396,6 @@ def _kernel_model(train: DataFrame, c_param: float, n_components: int, seed: int
         z = random_fourier_features(s, "scaled", N_FEATURES, "_gamma", n_components, seed, "_z")
         return z.withColumn("_zv", array_to_vector("_z"))
 
-    n_train = train.count()
     lr = LogisticRegression(
         featuresCol="_zv",
         labelCol="_y",

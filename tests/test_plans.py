@@ -463,3 +463,35 @@ def test_result_does_not_depend_on_partitioning_or_order(spark, data_dir, name):
     shuffled = df.repartition(7).orderBy(F.rand(5)).repartition(3)
     a, b = job(df).toPandas(), job(shuffled).toPandas()
     assert rows_of(a, list(a.columns)) == rows_of(b, list(b.columns))
+
+
+# ---------------------------------------------------------------- empty input
+
+
+def _query_functions():
+    import inspect
+
+    from larkspur.plans import access_logs, colours, searches, weather
+
+    found = []
+    for mod in (access_logs, colours, comments, pages, searches, sensors, tracks, weather):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if name.endswith("_query") and fn.__module__ == mod.__name__:
+                found.append((name, fn))
+    return found
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory):
+    from larkspur.sources.tables import SCHEMAS, table_path
+
+    folder = str(tmp_path_factory.mktemp("empty-tables"))
+    for name, schema in SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("name", [n for n, _ in _query_functions()])
+def test_every_job_runs_on_empty_tables(spark, empty_tables, name):
+    fn = dict(_query_functions())[name]
+    fn(spark, empty_tables).count()
