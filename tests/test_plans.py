@@ -491,7 +491,26 @@ def empty_tables(spark, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def one_row_tables(spark, data_dir, tmp_path_factory):
+    from larkspur.sources.tables import SCHEMAS, table_path
+
+    import pyarrow.parquet as pq
+
+    folder = str(tmp_path_factory.mktemp("one-row-tables"))
+    for name in SCHEMAS:
+        first = pq.read_table(table_path(f"{data_dir}/sf0.001", name)).slice(0, 1)
+        pq.write_table(first, table_path(folder, name))
+    return folder
+
+
 @pytest.mark.parametrize("name", [n for n, _ in _query_functions()])
 def test_every_job_runs_on_empty_tables(spark, empty_tables, name):
     fn = dict(_query_functions())[name]
     fn(spark, empty_tables).count()
+
+
+@pytest.mark.parametrize("name", [n for n, _ in _query_functions()])
+def test_every_job_runs_on_one_row_tables(spark, one_row_tables, name):
+    fn = dict(_query_functions())[name]
+    fn(spark, one_row_tables).count()
