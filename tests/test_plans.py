@@ -492,7 +492,7 @@ def empty_tables(spark, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def one_row_tables(spark, data_dir, tmp_path_factory):
+def one_row_tables(data_dir, tmp_path_factory):
     from larkspur.sources.tables import SCHEMAS, table_path
 
     import pyarrow.parquet as pq
