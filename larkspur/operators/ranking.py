@@ -84,3 +84,34 @@ def ordered_positions(
     out = numbered.join(F.broadcast(renamed) if small else renamed, on=cond)
     out = out.withColumn(name, (F.col("_offset") + F.col("_local") - F.col("_first_local")).cast("long"))
     return out.drop("_mid", "_part", "_local", "_first_local", "_offset", *[f"_o{c}" for c in group_cols])
+
+
+# Longest series (rows per key, counted first) paired with its following rows
+# by one window task; longer series are numbered by a range-partitioned sort.
+NEIGHBOUR_WINDOW_LIMIT = 5_000_000
+
+
+def with_next(
+    df: DataFrame, key: str, order: str, cols: Sequence[str], prefix: str = "_next_", limit: int = NEIGHBOUR_WINDOW_LIMIT
+) -> DataFrame:
+    """Adds the following row's ``cols`` (by ``order`` within ``key``) as ``<prefix><col>``; null on the last row.
+
+    ``order`` must not repeat within a key. When no key holds more than
+    ``limit`` rows a lead window per key does it; otherwise rows are numbered
+    with :func:`ordered_positions` and each is joined to its successor on
+    (key, position + 1), an equi-join spread over many tasks, so a key
+    holding most of the rows never lands in one task.
+    """
+    cols = list(cols)
+    longest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if longest <= limit:
+        w = Window.partitionBy(key).orderBy(order)
+        return df.select("*", *[F.lead(c).over(w).alias(prefix + c) for c in cols])
+    numbered = ordered_positions(df, [F.col(order)], key=key, name="_pos")
+    successor = numbered.select(
+        F.col(key).alias("_nk"), (F.col("_pos") - 1).alias("_np"), *[F.col(c).alias(prefix + c) for c in cols]
+    )
+    joined = numbered.join(
+        successor, numbered[key].eqNullSafe(successor["_nk"]) & (numbered["_pos"] == successor["_np"]), "left"
+    )
+    return joined.drop("_pos", "_nk", "_np")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -595,5 +595,7 @@ def lowess_anchor(
 
 
 def lead_within(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
-    """Adds the next row's ``value`` within ``key`` in ``order``."""
-    return df.withColumn(out, F.lead(value).over(Window.partitionBy(key).orderBy(order)))
+    """Adds the next row's ``value`` within ``key`` in ``order`` (see ``with_next``)."""
+    from larkspur.operators.ranking import with_next
+
+    return with_next(df, key, order, [value], prefix="_next_").withColumnRenamed(f"_next_{value}", out)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.functions.expressions import epoch_micros, haversine_m, round_time
-from larkspur.operators.ranking import one_best_row
+from larkspur.operators.ranking import one_best_row, with_next
 from larkspur.operators.smoothing import kalman_by_series
 from larkspur.sources.tables import read_table
 
@@ -41,10 +41,14 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def path_length(points: DataFrame, key: str = "track_id", order: str = "seq", lat: str = "lat", lon: str = "lon"):
-    """Points and summed great-circle length (m) between consecutive points of every track."""
-    w = Window.partitionBy(key).orderBy(order)
-    step = haversine_m(F.lag(lat).over(w), F.lag(lon).over(w), F.col(lat), F.col(lon))
-    legs = points.select(key, step.alias("_leg"))
+    """Points and summed great-circle length (m) between consecutive points of every track.
+
+    Each point is paired with the next one of its track (see ``with_next``,
+    which keeps a very long track off a single task).
+    """
+    paired = with_next(points.select(key, order, lat, lon), key, order, [lat, lon])
+    step = haversine_m(F.col(lat), F.col(lon), F.col(f"_next_{lat}"), F.col(f"_next_{lon}"))
+    legs = paired.select(key, step.alias("_leg"))
     return legs.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_points"), F.coalesce(F.sum("_leg"), F.lit(0.0)).alias("length_m")
     )

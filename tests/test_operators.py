@@ -441,3 +441,18 @@ def test_lowess_long_series_in_padded_chunks_match_whole(spark, frac):
     for key, g in got.groupby("k"):
         want = lowess_numpy(g["x"].to_numpy(), g["y"].to_numpy(), frac, 3)
         assert np.allclose(g["fit"].to_numpy(), want, rtol=1e-12, atol=1e-12), key
+
+
+@pytest.mark.parametrize("limit", [5_000_000, 0], ids=["window", "positions"])
+def test_with_next_pairs_each_row_with_its_successor(spark, limit):
+    from larkspur.operators.ranking import with_next
+
+    rng = np.random.default_rng(31)
+    rows = [(k, int(t), float(t) * 2) for k in ("a", "b", None) for t in rng.permutation(25)] + [("solo", 3, 6.0)]
+    df = spark.createDataFrame(rows, "k string, t int, v double").repartition(4)
+    got = with_next(df, "k", "t", ["v"], limit=limit).toPandas()
+    want = pd.DataFrame(rows, columns=["k", "t", "v"]).sort_values(["k", "t"])
+    want["_next_v"] = want.groupby("k", dropna=False)["v"].shift(-1)
+    merged = got.merge(want, on=["k", "t"], suffixes=("", "_w"))
+    assert len(got) == len(rows) and len(merged) == len(rows)
+    assert np.allclose(merged["_next_v"].to_numpy(dtype=float), merged["_next_v_w"].to_numpy(dtype=float), equal_nan=True)
