@@ -91,8 +91,19 @@ def ordered_positions(
 NEIGHBOUR_WINDOW_LIMIT = 5_000_000
 
 
+def longest_group(df: DataFrame, key: str) -> int:
+    """Rows in the largest group of ``key`` (0 for no rows), from a partial aggregation."""
+    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+
+
 def with_next(
-    df: DataFrame, key: str, order: str, cols: Sequence[str], prefix: str = "_next_", limit: int = NEIGHBOUR_WINDOW_LIMIT
+    df: DataFrame,
+    key: str,
+    order: str,
+    cols: Sequence[str],
+    prefix: str = "_next_",
+    limit: int = NEIGHBOUR_WINDOW_LIMIT,
+    longest: int | None = None,
 ) -> DataFrame:
     """Adds the following row's ``cols`` (by ``order`` within ``key``) as ``<prefix><col>``; null on the last row.
 
@@ -100,10 +111,12 @@ def with_next(
     ``limit`` rows a lead window per key does it; otherwise rows are numbered
     with :func:`ordered_positions` and each is joined to its successor on
     (key, position + 1), an equi-join spread over many tasks, so a key
-    holding most of the rows never lands in one task.
+    holding most of the rows never lands in one task. ``longest`` is a known
+    upper bound on the rows of any key; without it the rows are counted.
     """
     cols = list(cols)
-    longest = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if longest is None:
+        longest = longest_group(df, key)
     if longest <= limit:
         w = Window.partitionBy(key).orderBy(order)
         return df.select("*", *[F.lead(c).over(w).alias(prefix + c) for c in cols])

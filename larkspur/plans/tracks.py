@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.functions.expressions import epoch_micros, haversine_m, round_time
-from larkspur.operators.ranking import one_best_row, with_next
+from larkspur.operators.ranking import longest_group, one_best_row, with_next
 from larkspur.operators.smoothing import kalman_by_series
 from larkspur.sources.tables import read_table
 
@@ -40,13 +40,21 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- lengths and extents
 
 
-def path_length(points: DataFrame, key: str = "track_id", order: str = "seq", lat: str = "lat", lon: str = "lon"):
+def path_length(
+    points: DataFrame,
+    key: str = "track_id",
+    order: str = "seq",
+    lat: str = "lat",
+    lon: str = "lon",
+    longest: int | None = None,
+):
     """Points and summed great-circle length (m) between consecutive points of every track.
 
     Each point is paired with the next one of its track (see ``with_next``,
-    which keeps a very long track off a single task).
+    which keeps a very long track off a single task); ``longest`` is a known
+    bound on the points of any track, counted when not given.
     """
-    paired = with_next(points.select(key, order, lat, lon), key, order, [lat, lon])
+    paired = with_next(points.select(key, order, lat, lon), key, order, [lat, lon], longest=longest)
     step = haversine_m(F.col(lat), F.col(lon), F.col(f"_next_{lat}"), F.col(f"_next_{lon}"))
     legs = paired.select(key, step.alias("_leg"))
     return legs.groupBy(key).agg(
@@ -141,8 +149,11 @@ def smoothed_track_points_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_distance(points: DataFrame, phone: DataFrame) -> DataFrame:
     """Each track's length before and after smoothing."""
-    raw = path_length(points).select("track_id", F.col("length_m").alias("distance_m"))
-    smooth = path_length(smoothed_track_points(points, phone)).select(
+    # Smoothed tracks keep a subset of each track's points, so one count of
+    # the raw points bounds both.
+    longest = longest_group(points, "track_id")
+    raw = path_length(points, longest=longest).select("track_id", F.col("length_m").alias("distance_m"))
+    smooth = path_length(smoothed_track_points(points, phone), longest=longest).select(
         "track_id", F.col("length_m").alias("smoothed_distance_m")
     )
     return raw.join(smooth, on="track_id", how="left").select(
