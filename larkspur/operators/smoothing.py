@@ -171,6 +171,7 @@ def lowess_by_series(
     iterations: int = 3,
     out: str = "smoothed",
     chunk_rows: int = DEFAULT_LOWESS_CHUNK_ROWS,
+    longest: int | None = None,
 ) -> DataFrame:
     """LOWESS of ``y`` against numeric ``x`` within every ``key``; one output row per input row.
 
@@ -181,6 +182,8 @@ def lowess_by_series(
     as the whole series. Each robustness pass needs only the series' median
     absolute residual, an exact aggregate, so a pass is one shuffle of the
     padded chunks. Rows of long series need non-null ``x`` and ``y``.
+    ``longest`` is a known bound on any series' rows; without it they are
+    counted.
     """
     cols = df.columns
     schema = df.select(*cols, F.lit(0.0).alias(out)).schema
@@ -192,7 +195,9 @@ def lowess_by_series(
         return pdf
 
     lengths = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    if (lengths.agg(F.max("_n")).first()[0] or 0) <= chunk_rows:
+    if longest is None:
+        longest = lengths.agg(F.max("_n")).first()[0] or 0
+    if longest <= chunk_rows:
         return df.groupBy(key).applyInPandas(fit, schema)
     long_series = lengths.where(F.col("_n") > chunk_rows).checkpoint(eager=True)
     short = df.join(long_series, on=key, how="left_anti").groupBy(key).applyInPandas(fit, schema)
@@ -391,6 +396,7 @@ def kalman_by_series(
     initial_cov="identity",
     suffix: str = "_s",
     chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    longest: int | None = None,
 ) -> DataFrame:
     """Kalman-smoothed state of ``state_cols`` within every ``key``, in ``order``.
 
@@ -405,7 +411,8 @@ def kalman_by_series(
     of its unknown boundary states in parallel, a scan over the small
     per-chunk summaries of each series fixes every boundary state, and each
     chunk is then smoothed in parallel from its exact boundary states. No task
-    holds more than one chunk, however long the series.
+    holds more than one chunk, however long the series. ``longest`` is a
+    known bound on any series' rows; without it they are counted.
     """
     A = np.asarray(transition, dtype=float)
     Q = np.diag(np.asarray(transition_std, dtype=float) ** 2)
@@ -430,7 +437,9 @@ def kalman_by_series(
         return pdf
 
     lengths = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    if (lengths.agg(F.max("_n")).first()[0] or 0) <= chunk_rows:
+    if longest is None:
+        longest = lengths.agg(F.max("_n")).first()[0] or 0
+    if longest <= chunk_rows:
         return df.groupBy(key).applyInPandas(smooth, schema)
     long_series = lengths.where(F.col("_n") > chunk_rows).checkpoint(eager=True)
     short = df.join(long_series, on=key, how="left_anti").groupBy(key).applyInPandas(smooth, schema)
