@@ -530,7 +530,7 @@ def lowess_anchor(
     anchors: int = 1000,
     out: str = "smoothed",
 ) -> DataFrame:
-    """Approximate LOWESS for series too long for one worker, using Spark aggregates only.
+    """Approximate LOWESS using Spark aggregates only, far cheaper than exact LOWESS on long series.
 
     Each series gets ``anchors`` evenly spaced anchor positions between its
     smallest and largest x. The local line at an anchor is fitted with

@@ -456,3 +456,20 @@ def test_with_next_pairs_each_row_with_its_successor(spark, limit):
     merged = got.merge(want, on=["k", "t"], suffixes=("", "_w"))
     assert len(got) == len(rows) and len(merged) == len(rows)
     assert np.allclose(merged["_next_v"].to_numpy(dtype=float), merged["_next_v_w"].to_numpy(dtype=float), equal_nan=True)
+
+
+def test_anchor_lowess_stays_close_to_exact_lowess(spark):
+    from larkspur.operators.smoothing import lowess_anchor
+
+    # Made-up evenly sampled signal with noise and a few outliers.
+    rng = np.random.default_rng(37)
+    x = np.arange(2000, dtype=float)
+    truth = np.sin(x / 150.0)
+    y = truth + rng.normal(0, 0.1, len(x))
+    y[[100, 900, 1500]] += 5
+    df = spark.createDataFrame([("s", float(a), float(b)) for a, b in zip(x, y)], "k string, x double, y double")
+    got = lowess_anchor(df, "k", "x", "y", 0.05, 3, anchors=400).toPandas().sort_values("x")
+    exact = lowess_numpy(x, y, 0.05, 3)
+    assert len(got) == len(x)
+    assert np.max(np.abs(got["smoothed"].to_numpy() - exact)) < 0.05
+    assert np.sqrt(np.mean((got["smoothed"].to_numpy() - truth) ** 2)) < 0.05
