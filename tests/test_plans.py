@@ -514,3 +514,25 @@ def test_every_job_runs_on_empty_tables(spark, empty_tables, name):
 def test_every_job_runs_on_one_row_tables(spark, one_row_tables, name):
     fn = dict(_query_functions())[name]
     fn(spark, one_row_tables).count()
+
+
+def _haversine_sum(g: pd.DataFrame) -> float:
+    g = g.sort_values("seq")
+    lat, lon = np.radians(g["lat"].to_numpy()), np.radians(g["lon"].to_numpy())
+    if len(lat) < 2:
+        return 0.0
+    a = np.sin(np.diff(lat) / 2) ** 2 + np.cos(lat[:-1]) * np.cos(lat[1:]) * np.sin(np.diff(lon) / 2) ** 2
+    return float(np.sum(2 * 6371000 * np.arcsin(np.sqrt(np.minimum(a, 1.0)))))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_track_distance_matches_pandas_lengths(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    points = pd.read_parquet(f"{path}/track_points.parquet")
+    smoothed = tracks.smoothed_track_points_query(spark, path).toPandas()
+    got = tracks.track_distance_query(spark, path).toPandas().set_index("track_id")
+    assert set(got.index) == set(points["track_id"])
+    for track, g in points.groupby("track_id"):
+        assert got.loc[track, "distance_m"] == pytest.approx(_haversine_sum(g), rel=1e-9, abs=1e-6)
+        s = smoothed[smoothed["track_id"] == track]
+        assert got.loc[track, "smoothed_distance_m"] == pytest.approx(_haversine_sum(s), rel=1e-9, abs=1e-6)
