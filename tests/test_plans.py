@@ -536,3 +536,25 @@ def test_track_distance_matches_pandas_lengths(spark, data_dir, folder):
         assert got.loc[track, "distance_m"] == pytest.approx(_haversine_sum(g), rel=1e-9, abs=1e-6)
         s = smoothed[smoothed["track_id"] == track]
         assert got.loc[track, "smoothed_distance_m"] == pytest.approx(_haversine_sum(s), rel=1e-9, abs=1e-6)
+
+
+def test_decision_grid_matches_numpy_naive_bayes(spark, data_dir):
+    from larkspur.plans import colours
+
+    path = f"{data_dir}/sf0.01"
+    train = pd.read_parquet(f"{path}/colours.parquet")
+    x = train[["R", "G", "B"]].to_numpy(dtype=float) / 255.0
+    labels = sorted(train["Label"].unique())
+    smoothing = 1e-9 * x.var(axis=0).max()
+    stats = []
+    for lab in labels:
+        xs = x[train["Label"].to_numpy() == lab]
+        stats.append((np.log(len(xs) / len(x)), xs.mean(axis=0), xs.var(axis=0) + smoothing))
+    grid = colours.colour_decision_grid_query(spark, path).toPandas()
+    q = grid[["red", "green", "blue"]].to_numpy(dtype=float)
+    scores = np.stack(
+        [prior - 0.5 * np.sum(np.log(2 * np.pi * var) + (q - mu) ** 2 / var, axis=1) for prior, mu, var in stats], axis=1
+    )
+    want = np.asarray(labels, dtype=object)[np.argmax(scores, axis=1)]
+    assert len(grid) == 300 * 300
+    assert (grid["prediction"].to_numpy() == want).all()
