@@ -558,3 +558,44 @@ def test_decision_grid_matches_numpy_naive_bayes(spark, data_dir):
     want = np.asarray(labels, dtype=object)[np.argmax(scores, axis=1)]
     assert len(grid) == 300 * 300
     assert (grid["prediction"].to_numpy() == want).all()
+
+
+def _numpy_bayes_accuracy(train_x, train_y, valid_x, valid_y):
+    labels = sorted(set(train_y))
+    smoothing = 1e-9 * train_x.var(axis=0).max()
+    scores = []
+    for lab in labels:
+        xs = train_x[train_y == lab]
+        prior, mu, var = np.log(len(xs) / len(train_x)), xs.mean(axis=0), xs.var(axis=0) + smoothing
+        scores.append(prior - 0.5 * np.sum(np.log(2 * np.pi * var) + (valid_x - mu) ** 2 / var, axis=1))
+    predicted = np.asarray(labels, dtype=object)[np.argmax(np.stack(scores, axis=1), axis=1)]
+    return float(np.mean(predicted == valid_y))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_naive_bayes_accuracy_matches_numpy(spark, data_dir, folder):
+    from larkspur.plans import colours
+
+    path = f"{data_dir}/{folder}"
+    rows = colours.with_features(colours.colour_holdout_split(colours.read_colours(spark, path))).toPandas()
+    train, valid = rows[rows["split"] == "train"], rows[rows["split"] == "valid"]
+    got = {r.model: r.accuracy for r in colours.colour_naive_bayes_query(spark, path).collect()}
+    for model, feats in (("bayes_rgb", ["r01", "g01", "b01"]), ("bayes_lab", ["lab_l", "lab_a", "lab_b"])):
+        want = _numpy_bayes_accuracy(
+            train[feats].to_numpy(float), train["Label"].to_numpy(), valid[feats].to_numpy(float), valid["Label"].to_numpy()
+        )
+        assert got[model] == pytest.approx(want, abs=1e-12), model
+
+
+def test_weather_clusters_count_each_labelled_station_year_once(spark, data_dir):
+    from larkspur.plans import weather
+
+    path = f"{data_dir}/sf0.01"
+    points = weather.weather_cluster_points_query(spark, path).toPandas()
+    clusters = weather.weather_clusters_query(spark, path).toPandas()
+    labelled = weather.weather_features_query(spark, path).where("city IS NOT NULL").toPandas()
+    assert len(points) == len(labelled) and not points.duplicated(["station", "year"]).any()
+    want = points.groupby(["city", "cluster"]).size().rename("n").reset_index()
+    merged = clusters.merge(want, on=["city", "cluster"], how="outer", suffixes=("", "_w"))
+    assert (merged["n"] == merged["n_w"]).all()
+    assert clusters.groupby("city")["n"].sum().to_dict() == labelled.groupby("city").size().to_dict()
