@@ -599,3 +599,37 @@ def test_weather_clusters_count_each_labelled_station_year_once(spark, data_dir)
     merged = clusters.merge(want, on=["city", "cluster"], how="outer", suffixes=("", "_w"))
     assert (merged["n"] == merged["n_w"]).all()
     assert clusters.groupby("city")["n"].sum().to_dict() == labelled.groupby("city").size().to_dict()
+
+
+def test_colour_knn_matches_brute_force_on_the_grid(spark, data_dir):
+    from larkspur.plans import colours
+
+    path = f"{data_dir}/sf0.01"
+    train = pd.read_parquet(f"{path}/colours.parquet")
+    tx = train[["R", "G", "B"]].to_numpy(dtype=float) / 255.0
+    ty = train["Label"].to_numpy()
+    grid = colours.lab_grid(spark).toPandas()
+    got = colours.colour_knn_query(spark, path).toPandas()
+    merged = grid.merge(got, on=["lab_a", "lab_b"])
+    assert len(merged) == 300 * 300
+    q = merged[["red", "green", "blue"]].to_numpy(dtype=float)
+    labels = sorted(set(ty))
+    codes = np.array([labels.index(v) for v in ty])
+    k = 21
+    for start in range(0, len(q), 5000):
+        block = q[start:start + 5000]
+        d = np.sqrt(((block[:, None, :] - tx[None, :, :]) ** 2).sum(axis=2))
+        order = np.lexsort((np.broadcast_to(codes, d.shape), d), axis=1)
+        near = order[:, :k]
+        nd = np.take_along_axis(d, near, axis=1)
+        kth_tie = np.take_along_axis(d, order[:, k - 1:k + 1], axis=1)
+        votes = np.zeros((len(block), len(labels)))
+        exact = nd[:, :1] == 0
+        with np.errstate(divide="ignore"):
+            w = np.where(exact, (nd == 0).astype(float), 1.0 / nd)
+        np.add.at(votes, (np.repeat(np.arange(len(block)), k), codes[near].ravel()), w.ravel())
+        want = np.asarray(labels, dtype=object)[np.argmax(votes, axis=1)]
+        have = merged["prediction"].to_numpy()[start:start + 5000]
+        differ = have != want
+        # Only a tie at the 21st distance may be broken either way.
+        assert np.all(kth_tie[differ, 0] == kth_tie[differ, 1])
