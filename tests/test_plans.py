@@ -633,3 +633,54 @@ def test_colour_knn_matches_brute_force_on_the_grid(spark, data_dir):
         differ = have != want
         # Only a tie at the 21st distance may be broken either way.
         assert np.all(kth_tie[differ, 0] == kth_tie[differ, 1])
+
+
+# ---------------------------------------------------------------- smoothing jobs, per series
+
+
+def test_kalman_smooth_job_uses_the_stated_model(spark, data_dir):
+    from larkspur.operators.smoothing import kalman_smooth_numpy
+
+    path = f"{data_dir}/odd"
+    state = ["temperature", "cpu_percent", "sys_load_1", "fan_rpm"]
+    A = np.array([[0.99, 0.5, 0.2, -0.001], [0.1, 0.4, 2.1, 0.0], [0.0, 0.0, 0.95, 0.0], [0.0, 0.0, 0.0, 1.0]])
+    Q, R = np.diag(np.square([0.5, 1.0, 0.5, 10.0])), np.diag(np.square([3.0, 10.0, 1.0, 100.0]))
+    rows = pd.read_parquet(f"{path}/machine_sensors.parquet").drop_duplicates().dropna(subset=state)
+    got = sensors.kalman_smooth_query(spark, path).toPandas()
+    assert len(got) == len(rows)
+    for host, g in rows.groupby("host"):
+        g = g.sort_values("timestamp")
+        obs = g[state].to_numpy(dtype=float)
+        want = kalman_smooth_numpy(obs, A, Q, R, obs[0], np.eye(4))
+        mine = got[got["host"] == host].sort_values("timestamp")[[f"{c}_s" for c in state]].to_numpy()
+        assert np.allclose(mine, want, rtol=1e-9, atol=1e-9), host
+
+
+def test_smoothed_track_job_uses_the_stated_model(spark, data_dir):
+    from larkspur.operators.smoothing import kalman_smooth_numpy
+
+    path = f"{data_dir}/odd"
+    A = np.array([[1, 0, 5e-7, 34e-7], [0, 1, -49e-7, 9e-7], [0, 0, 1, 0], [0, 0, 0, 1]], dtype=float)
+    Q, R = np.diag(np.square([1e-5, 1e-5, 2, 2])), np.diag(np.square([5e-5, 5e-5, 2, 2]))
+    joined = tracks.track_compass_join_query(spark, path).toPandas().dropna(subset=["Bx", "By"])
+    got = tracks.smoothed_track_points_query(spark, path).toPandas()
+    assert len(got) == len(joined)
+    for track, g in joined.groupby("track_id"):
+        g = g.sort_values("seq")
+        obs = g[["lat", "lon", "Bx", "By"]].to_numpy(dtype=float)
+        want = kalman_smooth_numpy(obs, A, Q, R, obs[0], np.eye(4))[:, :2]
+        mine = got[got["track_id"] == track].sort_values("seq")[["lat", "lon"]].to_numpy()
+        assert np.allclose(mine, want, rtol=1e-12, atol=1e-12), track
+
+
+def test_lowess_job_fits_each_host_whole(spark, data_dir):
+    from larkspur.operators.smoothing import lowess_numpy
+
+    path = f"{data_dir}/odd"
+    rows = pd.read_parquet(f"{path}/machine_sensors.parquet").drop_duplicates().dropna(subset=["temperature"])
+    got = sensors.lowess_smooth_query(spark, path).toPandas()
+    assert len(got) == len(rows)
+    for host, g in got.groupby("host"):
+        x = pd.to_datetime(g["timestamp"], utc=True).dt.as_unit("us").astype("int64").to_numpy(dtype=float)
+        want = lowess_numpy(x, g["temperature"].to_numpy(dtype=float), 0.02, 3)
+        assert np.allclose(g["smoothed"].to_numpy(), want, rtol=1e-9, atol=1e-9), host
