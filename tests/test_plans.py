@@ -684,3 +684,27 @@ def test_lowess_job_fits_each_host_whole(spark, data_dir):
         x = pd.to_datetime(g["timestamp"], utc=True).dt.as_unit("us").astype("int64").to_numpy(dtype=float)
         want = lowess_numpy(x, g["temperature"].to_numpy(dtype=float), 0.02, 3)
         assert np.allclose(g["smoothed"].to_numpy(), want, rtol=1e-9, atol=1e-9), host
+
+
+def test_learned_smoothing_job_uses_the_learned_transition(spark, data_dir):
+    from larkspur.operators.smoothing import kalman_smooth_numpy
+
+    path = f"{data_dir}/odd"
+    feats = ["temperature", "cpu_percent", "fan_rpm", "sys_load_1", "cpu_freq"]
+    coef = sensors.cpu_next_step_model_query(spark, path).toPandas().sort_values("position")["coefficient"].to_numpy()
+    A = np.eye(5)
+    A[0, :] = coef
+    Q, R = np.diag(np.square([0.4, 80.0, 100.0, 10.0, 100.0])), np.diag(np.square([1.1, 2.0, 2.0, 1.0, 10.0]))
+    rows = pd.read_parquet(f"{path}/machine_sensors.parquet").drop_duplicates().dropna(subset=feats)
+    got = sensors.learned_sensor_smoothing_query(spark, path).toPandas()
+    expected_rows = 0
+    for host, g in rows.groupby("host"):
+        g = g.sort_values("timestamp").iloc[:-1]  # each host's last sample is left out
+        expected_rows += len(g)
+        if g.empty:
+            continue
+        obs = g[feats].to_numpy(dtype=float)
+        want = kalman_smooth_numpy(obs, A, Q, R, obs[0], R)[:, 0]
+        mine = got[got["host"] == host].sort_values("timestamp")["smoothed_temperature"].to_numpy()
+        assert np.allclose(mine, want, rtol=1e-9, atol=1e-9), host
+    assert len(got) == expected_rows
