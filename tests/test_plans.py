@@ -708,3 +708,44 @@ def test_learned_smoothing_job_uses_the_learned_transition(spark, data_dir):
         mine = got[got["host"] == host].sort_values("timestamp")["smoothed_temperature"].to_numpy()
         assert np.allclose(mine, want, rtol=1e-9, atol=1e-9), host
     assert len(got) == expected_rows
+
+
+# ---------------------------------------------------------------- weekday against weekend
+
+
+def _pooled_t(a: np.ndarray, b: np.ndarray) -> float:
+    sp = ((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2)
+    return float((a.mean() - b.mean()) / np.sqrt(sp * (1 / len(a) + 1 / len(b))))
+
+
+def _levene_median(a: np.ndarray, b: np.ndarray) -> float:
+    za, zb = np.abs(a - np.median(a)), np.abs(b - np.median(b))
+    z = np.concatenate([za, zb])
+    n, k = len(z), 2
+    between = len(za) * (za.mean() - z.mean()) ** 2 + len(zb) * (zb.mean() - z.mean()) ** 2
+    within = ((za - za.mean()) ** 2).sum() + ((zb - zb.mean()) ** 2).sum()
+    return float((between / (k - 1)) / (within / (n - k)))
+
+
+def test_weekend_report_statistics_match_pandas(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    c = pd.read_parquet(f"{path}/comments.parquet", columns=["subreddit", "id", "created_utc"])
+    c = c[c["subreddit"] == "northwoods"].copy()
+    c["secs"] = pd.to_numeric(c["created_utc"], errors="coerce")
+    c = c.dropna(subset=["secs"])
+    c["date"] = pd.to_datetime(c["secs"].astype("int64"), unit="s", utc=True).dt.date
+    c = c[pd.to_datetime(c["date"]).dt.year.isin([2012, 2013])]
+    daily = c.groupby("date")["id"].nunique().rename("n").reset_index()
+    daily["weekday"] = pd.to_datetime(daily["date"]).dt.weekday < 5
+    wk, we = daily.loc[daily["weekday"], "n"].to_numpy(float), daily.loc[~daily["weekday"], "n"].to_numpy(float)
+    iso = pd.to_datetime(daily["date"]).dt.isocalendar()
+    weekly = daily.assign(y=iso["year"].to_numpy(), w=iso["week"].to_numpy()).groupby(["y", "w", "weekday"])["n"].mean().reset_index()
+    wwk, wwe = weekly.loc[weekly["weekday"], "n"].to_numpy(float), weekly.loc[~weekly["weekday"], "n"].to_numpy(float)
+    got = {r.test: r.statistic for r in comments.weekend_comment_tests_query(spark, path).collect()}
+    assert got["initial_ttest"] == pytest.approx(_pooled_t(wk, we), rel=1e-9)
+    assert got["weekly_ttest"] == pytest.approx(_pooled_t(wwk, wwe), rel=1e-9)
+    assert got["initial_levene"] == pytest.approx(_levene_median(wk, we), rel=1e-9)
+    assert got["transformed_levene"] == pytest.approx(_levene_median(np.sqrt(wk), np.sqrt(we)), rel=1e-9)
+    assert got["weekly_levene"] == pytest.approx(_levene_median(wwk, wwe), rel=1e-9)
+    u = sum((x > y) + 0.5 * (x == y) for x in wk for y in we)
+    assert got["utest"] == pytest.approx(u, rel=1e-12)
