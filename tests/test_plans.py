@@ -749,3 +749,30 @@ def test_weekend_report_statistics_match_pandas(spark, data_dir):
     assert got["weekly_levene"] == pytest.approx(_levene_median(wwk, wwe), rel=1e-9)
     u = sum((x > y) + 0.5 * (x == y) for x in wk for y in we)
     assert got["utest"] == pytest.approx(u, rel=1e-12)
+
+
+def test_forest_predictions_are_seen_labels_and_beat_the_majority(spark, data_dir):
+    from larkspur.plans import colours
+
+    path = f"{data_dir}/sf0.01"
+    split = colours.colour_holdout_split_query(spark, path).toPandas()
+    seen = set(split.loc[split["split"] == "train", "Label"])
+    got = colours.colour_forest_query(spark, path).toPandas()
+    assert set(got["model"]) == {"forest_rgb", "forest_hsv"}
+    assert set(got["prediction"]) <= seen
+    majority = split.loc[split["split"] == "valid", "Label"].value_counts(normalize=True).max()
+    for model, g in got.groupby("model"):
+        assert len(g) == int((split["split"] == "valid").sum())
+        assert (g["prediction"] == g["Label"]).mean() > majority + 0.1, model
+
+
+def test_city_classifier_labels_every_unlabelled_station_year(spark, data_dir):
+    from larkspur.plans import weather
+
+    path = f"{data_dir}/sf0.01"
+    feats = weather.weather_features_query(spark, path).toPandas()
+    got = weather.weather_city_classifier_query(spark, path).toPandas()
+    unlabelled = feats[feats["city"].isna()]
+    assert len(got) == len(unlabelled) and not got.duplicated(["station", "year"]).any()
+    assert set(zip(got["station"], got["year"])) == set(zip(unlabelled["station"], unlabelled["year"]))
+    assert set(got["predicted_city"]) <= set(feats["city"].dropna())
