@@ -776,3 +776,23 @@ def test_city_classifier_labels_every_unlabelled_station_year(spark, data_dir):
     assert len(got) == len(unlabelled) and not got.duplicated(["station", "year"]).any()
     assert set(zip(got["station"], got["year"])) == set(zip(unlabelled["station"], unlabelled["year"]))
     assert set(got["predicted_city"]) <= set(feats["city"].dropna())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cpu_residual_histogram_matches_pandas(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    coef = sensors.cpu_next_step_model_query(spark, path).toPandas().sort_values("position")["coefficient"].to_numpy()
+    rows = sensors.next_temperature_query(spark, path).toPandas().dropna(subset=[*sensors.FEATURES, "next_temperature"])
+    resid = rows["next_temperature"].to_numpy() - rows[sensors.FEATURES].to_numpy(dtype=float) @ coef
+    lo, hi = resid.min(), resid.max()
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    bins = np.minimum(np.floor((resid - lo) / ((hi - lo) / 100)), 99).astype(int)
+    want = np.bincount(bins, minlength=100)
+    got = sensors.cpu_residual_histogram_query(spark, path).toPandas().sort_values("bin")
+    assert list(got["bin"]) == list(range(100))
+    assert got["count"].sum() == len(resid)
+    # Residuals sitting on a bin edge may fall either side by rounding; allow only those.
+    edges = lo + np.arange(101) * ((hi - lo) / 100)
+    on_edge = np.min(np.abs(resid[:, None] - edges[None, :]), axis=1) < 1e-9 * max(1.0, abs(hi - lo))
+    assert np.abs(got["count"].to_numpy() - want).sum() <= 2 * on_edge.sum()
