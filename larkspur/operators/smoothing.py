@@ -603,8 +603,10 @@ def lowess_anchor(
     return fitted.select(key, x, y, F.col("_fitted").alias(out))
 
 
-def lead_within(df: DataFrame, key: str, order: str, value: str, out: str) -> DataFrame:
+def lead_within(df: DataFrame, key: str, order: str, value: str, out: str, longest: int | None = None) -> DataFrame:
     """Adds the next row's ``value`` within ``key`` in ``order`` (see ``with_next``)."""
     from larkspur.operators.ranking import with_next
 
-    return with_next(df, key, order, [value], prefix="_next_").withColumnRenamed(f"_next_{value}", out)
+    return with_next(df, key, order, [value], prefix="_next_", longest=longest).withColumnRenamed(
+        f"_next_{value}", out
+    )
