@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -63,14 +64,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the session's checkpoint folder for intermediate tables."""
-    base = ensure_checkpoint_dir(spark)
-    if "://" not in base:
-        os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
-    import uuid
+    """A fresh folder name under the session's checkpoint folder for intermediate tables.
 
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    The folder is created by the Spark writer that fills it, so it lies on
+    whatever file system the checkpoint folder names, shared by all executors.
+    """
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def apply_settings(spark: SparkSession) -> None:
