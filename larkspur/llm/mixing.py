@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.tables import read_documents
+from larkspur.llm.tables import read_documents, saved
 
 LEVELS = ("domain", "lang", "source")
 #: Sources by domain; all others are web crawls.
@@ -90,7 +90,7 @@ def mix(
     leaf = F.struct(*[F.coalesce(c.cast("string"), F.lit(UNKNOWN)).alias(n) for n, c in levels.items()])
     text = F.trim(F.translate("text", "\t\n\x0b\f\r", "     "))
     tokens = F.when(F.length(text) > 0, F.size(F.split(text, " +"))).otherwise(0)
-    slim = documents.select(leaf.alias("leaf"), tokens.cast("long").alias("tokens"), "doc_id")
+    slim = saved(documents.select(leaf.alias("leaf"), tokens.cast("long").alias("tokens"), "doc_id"), "token-counts")
     totals = {tuple(r["leaf"]): r["tokens"] for r in slim.groupBy("leaf").agg(F.sum("tokens").alias("tokens")).collect()}
     if not totals:
         return documents.withColumn("epoch", F.lit(0))
