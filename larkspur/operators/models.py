@@ -148,10 +148,17 @@ def pca_2d(df: DataFrame, features: str, dim: int) -> DataFrame:
 
 # ---------------------------------------------------------------- k-means
 
+# Iterations always end by themselves, as the total distance falls with every
+# change of the clusters; MLlib asks for a number all the same.
+UNTIL_SETTLED = 1_000_000
 
-def kmeans_best_of(df: DataFrame, features: str, k: int = 9, restarts: int = 10, seed: int = 42, max_iter: int = 40):
+
+def kmeans_best_of(df: DataFrame, features: str, k: int = 9, restarts: int = 10, seed: int = 42):
     """k-means with several seeded restarts, keeping the lowest total squared distance.
 
+    Every restart runs until its centres no longer move, so each row is
+    nearest to the mean of its own cluster.
+
     Returns ``df`` with an int ``cluster`` column.
     """
     from pyspark.ml.clustering import KMeans
@@ -168,7 +175,7 @@ def kmeans_best_of(df: DataFrame, features: str, k: int = 9, restarts: int = 10,
     if k == 1:
         return df.withColumn("cluster", F.lit(0))
     def fit(r: int):
-        model = KMeans(k=k, seed=seed + r, featuresCol="_v", predictionCol="cluster", maxIter=max_iter, tol=1e-7).fit(
+        model = KMeans(k=k, seed=seed + r, featuresCol="_v", predictionCol="cluster", maxIter=UNTIL_SETTLED, tol=1e-12).fit(
             vec
         )
         return model.summary.trainingCost, r, model

@@ -20,7 +20,8 @@ def search_ab_report(searches: DataFrame) -> DataFrame:
     """Chi-square on use and Mann-Whitney on search counts, for all users and for instructors.
 
     Each user row is tagged with every segment it belongs to, so both
-    segments are tested in one pass of each test.
+    segments are tested in one pass of each test. There are always four rows;
+    a segment without users has nulls.
     """
     tagged = assign_design(searches).withColumn(
         "segment",
@@ -40,7 +41,9 @@ def search_ab_report(searches: DataFrame) -> DataFrame:
         "old",
         by="segment",
     ).select(F.concat("segment", F.lit("_searches")).alias("test"), "statistic", "p_value")
-    return chi.unionByName(mwu)
+    tests = [f"{segment}_{measure}" for segment in ("all_users", "instructors") for measure in ("used", "searches")]
+    every = searches.sparkSession.createDataFrame([(t,) for t in tests], "test string")
+    return every.join(chi.unionByName(mwu), "test", "left")
 
 
 def search_ab_report_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,12 +6,10 @@ checkpoint folder, so a stopped job restarts where it left off.
 * The weather clean-up is stateless: each row is filtered and projected on
   its own and appended through the file sink, whose commit log makes the
   output exactly-once across restarts.
-* The hourly top page keeps a result table partitioned by hour. Each
-  micro-batch finds its own leaders per hour, merges them with the stored
-  leaders of the hours it touches, and overwrites just those hour
-  partitions. The merge is idempotent (re-running a batch after a failure
-  gives the same table), which together with the checkpointed offsets gives
-  exactly-once results.
+* The hourly top page stores each micro-batch's leaders per hour in a part of
+  their own, and readers take the leaders among those. A batch that runs again
+  after a failure replaces its own part and touches no other, which together
+  with the checkpointed offsets neither loses nor repeats input.
 """
 
 from __future__ import annotations
@@ -50,33 +48,16 @@ def pagecount_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
 
 
 def read_top_page_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored per-hour leaders (empty when nothing has been written yet)."""
-    try:
-        return spark.read.schema("title string, views bigint, hour string").parquet(table_dir).select(
-            "hour", "title", "views"
-        )
-    except Exception:
-        return spark.createDataFrame([], TOP_PAGE_SCHEMA)
-
-
-def _merge_top_pages(table_dir: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        leaders = top_page_per_hour(batch)
-        hours = leaders.select("hour").distinct()
-        stored = read_top_page_table(spark, table_dir).join(hours, on="hour")
-        merged = top_ties(leaders.unionByName(stored).distinct(), ["hour"], "views")
-        # Materialise before overwriting the partitions the merge read from.
-        merged = merged.checkpoint(eager=True)
-        (
-            merged.select("title", "views", "hour")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour")
-            .parquet(table_dir)
-        )
-
-    return merge
+    """The leaders of every hour over all batches so far."""
+    stored = spark.read.schema(f"{TOP_PAGE_SCHEMA}, batch bigint").parquet(table_dir)
+    return top_ties(stored.select("hour", "title", "views").distinct(), ["hour"], "views")
+
+
+def _store_leaders(table_dir: str):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        top_page_per_hour(batch).write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+
+    return store
 
 
 def start_top_page_stream(
@@ -88,12 +69,11 @@ def start_top_page_stream(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the hourly top-page job; its result table lives in ``table_dir``."""
-    from larkspur.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
+    # An empty part gives the table a form before the first batch.
+    spark.createDataFrame([], TOP_PAGE_SCHEMA).write.mode("overwrite").parquet(f"{table_dir}/batch=-1")
     writer = (
         pagecount_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(_merge_top_pages(table_dir))
+        .writeStream.foreachBatch(_store_leaders(table_dir))
         .option("checkpointLocation", checkpoint_dir)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
