@@ -9,7 +9,7 @@ down, and a prefix that many words share is worked out once.
 
 from __future__ import annotations
 
-import hashlib
+import gc
 import json
 import os
 from collections.abc import Iterable, Iterator
@@ -28,7 +28,8 @@ VOCABULARY = "byte_bpe_50k.json"
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: From here on, Unicode versions differ in what is a letter; the tokenizer library then splits the text.
 VERSIONED = regex.compile("[԰-\U0010ffff]")
-MOST_KNOWN_WORDS = 300_000
+MOST_KNOWN_WORDS = 500_000
+BATCH_ROWS = 1024
 
 
 def byte_letters() -> list[str]:
@@ -47,8 +48,8 @@ class Vocabulary:
         spell = lambda token: bytes(byte_of[letter] for letter in token)
         self.special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
         ids = {token: i for token, i in model["model"]["vocab"].items() if token not in self.special}
-        self.bytes_of = {i: spell(token) for token, i in ids.items()}
-        self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
+        spelled = {i: spell(token) for token, i in ids.items()} | {i: token.encode() for token, i in self.special.items()}
+        self.bytes_of = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["model"]["merges"]]
         self.rank = {(ids[a], ids[b]): r for r, (a, b) in enumerate(merges)}
         # A token's first and last part, and the rank of the merge that made it.
@@ -56,21 +57,26 @@ class Vocabulary:
         for r, (a, b) in enumerate(merges):
             self.parts.setdefault(ids[a + b], (ids[a], ids[b], r))
         self.id_of = {spell(t): i for t, i in ids.items() if len(spell(t)) == 1 or i in self.parts}
-        self.lengths = sorted({len(t) for t in self.id_of}, reverse=True)
+        self.longest = max(map(len, self.id_of))
+        self.packed = [i.to_bytes(4, "little") for i in range(len(self.bytes_of))]
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
-        self.separate: dict[tuple[int, int], bool] = {}
+        self.edges: dict[int, list[tuple[int, float]]] = {}
+        self.separate: dict[int, bool] = {}
         # A few tokens may be out of reach: their own bytes merge in another way.
         self.id_of = {t: i for t, i in self.id_of.items() if i not in self.parts or self._stay_whole(i)}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens at one end of ``token`` as it grows, each with the rank of the merge that ends it."""
-        edge, rank = [], float("inf")
-        while token in self.parts:
-            edge.append((token, rank))
-            rank = self.parts[token][2]
-            token = self.parts[token][side]
-        return [*edge, (token, rank)][::-1]
+        key = 2 * token + side
+        if key not in self.edges:
+            edge, rank = [], float("inf")
+            while token in self.parts:
+                edge.append((token, rank))
+                rank = self.parts[token][2]
+                token = self.parts[token][side]
+            self.edges[key] = [*edge, (token, rank)][::-1]
+        return self.edges[key]
 
     def stay_separate(self, left: int, right: int, before: float = float("inf")) -> bool:
         """Whether the merge rules keep two neighbouring tokens apart (until the merge of rank ``before``)."""
@@ -96,13 +102,21 @@ class Vocabulary:
 
     def encode_words(self, words: Iterable[str]) -> None:
         """Encode distinct words by one walk over their trie."""
+        # The trie has no cycles, and going through its many nodes in search of some takes most of the time.
+        gc.disable()
+        try:
+            self._walk(words)
+        finally:
+            gc.enable()
+
+    def _walk(self, words: Iterable[str]) -> None:
         trie: dict = {}
         for word in words:
             node = trie
             for b in word.encode():
                 node = node.setdefault(b, {})
             node[-1] = word
-        # Per depth of the present path: the last token of the prefix and where it starts.
+        # The bytes of the present path, and by its depth the last token of the prefix and where it starts.
         path, last = bytearray(), [(-1, 0)]
         stack = [(trie, 0, -1)]
         while stack:
@@ -110,28 +124,31 @@ class Vocabulary:
             if b >= 0:
                 del path[depth - 1 :], last[depth:]
                 path.append(b)
-                last.append(self._last_token(path, last, depth))
+                last.append(self._last_token(bytes(path), last, depth))
             for b, child in node.items():
                 if b >= 0:
                     stack.append((child, depth + 1, b))
                 else:
-                    ids, at = [], depth
+                    ids, at = b"", depth
                     while at:
                         token, at = last[at]
-                        ids.append(token)
-                    self.known[child] = np.array(ids[::-1], "<u4").tobytes()
-
-    def _last_token(self, path: bytearray, last: list[tuple[int, int]], depth: int) -> tuple[int, int]:
-        for n in self.lengths:
-            if n <= depth and (token := self.id_of.get(bytes(path[depth - n :]))) is not None:
-                before = last[depth - n][0]
+                        ids = self.packed[token] + ids
+                    self.known[child] = ids
+
+    def _last_token(self, path: bytes, last: list[tuple[int, int]], depth: int) -> tuple[int, int]:
+        id_of, separate = self.id_of, self.separate
+        for start in range(max(0, depth - self.longest), depth):
+            token = id_of.get(path[start:])
+            if token is not None:
+                before = last[start][0]
                 if before < 0:
                     return token, 0
-                pair = (before, token)
-                if pair not in self.separate:
-                    self.separate[pair] = self.stay_separate(before, token)
-                if self.separate[pair]:
-                    return token, depth - n
+                pair = before << 32 | token
+                apart = separate.get(pair)
+                if apart is None:
+                    apart = separate[pair] = self.stay_separate(before, token)
+                if apart:
+                    return token, start
         raise ValueError("the vocabulary lacks a single-byte token")
 
     def split(self, text: str) -> list[str]:
@@ -151,7 +168,7 @@ class Vocabulary:
             self.known.clear()
             fresh = {word for text in pieces for part in text if isinstance(part, list) for word in part}
         self.encode_words(fresh)
-        one = lambda p: b"".join(map(self.known.__getitem__, p)) if isinstance(p, list) else self.special[p].to_bytes(4, "little")
+        one = lambda p: b"".join(map(self.known.__getitem__, p)) if isinstance(p, list) else self.packed[self.special[p]]
         return [b"".join(map(one, text)) for text in pieces]
 
     def decode(self, ids: bytes) -> str:
@@ -180,8 +197,8 @@ def encode_documents(documents: DataFrame, vocabulary: str, doc_id: str = "doc_i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = Vocabulary(vocabulary)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.slice(at, 256)
+            for at in range(0, len(batch), BATCH_ROWS):
+                rows = batch.slice(at, BATCH_ROWS)
                 ids = vocab.encode([t or "" for t in rows.column("text").to_pylist()])
                 columns = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
                 decoded = pa.array(map(vocab.decode, ids), pa.string())
