@@ -39,6 +39,15 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+def _is_latin(text: str) -> bool:
+    """Whether a text keeps to Latin-1: told much faster than by a pattern."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class Vocabulary:
     """Tokens, merge ranks and the encoder of one byte-level BPE vocabulary file's content."""
 
@@ -57,7 +66,7 @@ class Vocabulary:
         for r, (a, b) in enumerate(merges):
             self.parts.setdefault(ids[a + b], (ids[a], ids[b], r))
         self.id_of = {spell(t): i for t, i in ids.items() if len(spell(t)) == 1 or i in self.parts}
-        self.longest = max(map(len, self.id_of))
+        self.beginnings = {token[:n] for token in self.id_of for n in range(1, len(token) + 1)}
         self.packed = [i.to_bytes(4, "little") for i in range(len(self.bytes_of))]
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self.known: dict[str, bytes] = {}
@@ -116,8 +125,8 @@ class Vocabulary:
             for b in word.encode():
                 node = node.setdefault(b, {})
             node[-1] = word
-        # The bytes of the present path, and by its depth the last token of the prefix and where it starts.
-        path, last = bytearray(), [(-1, 0)]
+        # The bytes of the present path, and by its depth what _last_token found.
+        path, last = bytearray(), [(-1, 0, 0)]
         stack = [(trie, 0, -1)]
         while stack:
             node, depth, b = stack.pop()
@@ -131,28 +140,32 @@ class Vocabulary:
                 else:
                     ids, at = b"", depth
                     while at:
-                        token, at = last[at]
+                        token, at, _ = last[at]
                         ids = self.packed[token] + ids
                     self.known[child] = ids
 
-    def _last_token(self, path: bytes, last: list[tuple[int, int]], depth: int) -> tuple[int, int]:
+    def _last_token(self, path: bytes, last: list[tuple[int, int, int]], depth: int) -> tuple[int, int, int]:
+        """The last token of the path, where it starts, and the first start from which a token can still grow."""
         id_of, separate = self.id_of, self.separate
-        for start in range(max(0, depth - self.longest), depth):
+        first = last[depth - 1][2]
+        while path[first:] not in self.beginnings:
+            first += 1
+        for start in range(first, depth):
             token = id_of.get(path[start:])
             if token is not None:
                 before = last[start][0]
                 if before < 0:
-                    return token, 0
+                    return token, 0, first
                 pair = before << 32 | token
                 apart = separate.get(pair)
                 if apart is None:
                     apart = separate[pair] = self.stay_separate(before, token)
                 if apart:
-                    return token, start
+                    return token, start, first
         raise ValueError("the vocabulary lacks a single-byte token")
 
     def split(self, text: str) -> list[str]:
-        if VERSIONED.search(text):
+        if not _is_latin(text) and VERSIONED.search(text):
             splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
             return [text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)]
         return WORD.findall(text)
