@@ -102,21 +102,24 @@ def approx_quartiles(
     """Quartiles per key and measure from a mergeable quantile sketch.
 
     The rank error is at most n / accuracy, and the sketch is combined map-side,
-    so memory per group stays bounded however large the group grows.
+    so memory per group stays bounded however large the group grows. A small
+    group gets the value of the nearest rank.
     """
     long = unpivot_measures(df.select(*keys, *measures), keys, measures)
     v = F.col("value")
-    q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+    q = F.percentile_approx(v, [0.5, 0.75], accuracy)
+    # The sketch rounds ranks up; the lower quartile is the upper one of the negated values.
+    low = -F.percentile_approx(-v, 0.75, accuracy)
     return (
         long.groupBy(*keys, "measure")
-        .agg(F.count(v).alias("n"), q.alias("_q"))
+        .agg(F.count(v).alias("n"), low.alias("q25"), q.alias("_q"))
         .select(
             *keys,
             "measure",
             "n",
-            F.col("_q")[0].alias("q25"),
-            F.col("_q")[1].alias("q50"),
-            F.col("_q")[2].alias("q75"),
+            "q25",
+            F.col("_q")[0].alias("q50"),
+            F.col("_q")[1].alias("q75"),
         )
     )
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.expressions import ACCESS_LOG_PATTERN
@@ -15,13 +17,17 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
-    """Host and byte count of every line in the exact common log format; other lines drop."""
+def parse_access_log(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
+    """Host and byte count of every line in the exact common log format; other lines drop.
+
+    ``keep`` names further columns to carry along.
+    """
     c = F.col(line)
     matched = lines.where(c.rlike(ACCESS_LOG_PATTERN))
     parsed = matched.select(
         F.regexp_extract(c, ACCESS_LOG_PATTERN, 1).alias("hostname"),
         F.regexp_extract(c, ACCESS_LOG_PATTERN, 2).try_cast("long").alias("bytes"),
+        *keep,
     )
     return parsed.where(F.col("bytes").isNotNull())
 
@@ -56,6 +62,44 @@ def host_totals_query(spark: SparkSession, folder: str) -> DataFrame:
     return host_totals(parse_access_log(read_table(spark, folder, "access_log")))
 
 
+def host_visits(lines: DataFrame, line: str = "line", pause_s: int = 1800) -> DataFrame:
+    """Each host's visits: requests in order of time, until it pauses for more than half an hour.
+
+    Lines that are not in the common log format, or whose time is not valid,
+    drop. Requests within one half-hour slot always belong together, so they
+    are summed first, and a busy host leaves at most 48 rows a day to order.
+    """
+    stamp = F.regexp_extract(line, r"\[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [-+][0-9]{4})\] ", 1)
+    at = F.unix_seconds(F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    requests = parse_access_log(lines.withColumn("_at", at), line, ["_at"]).where(F.col("_at").isNotNull())
+    slots = requests.groupBy("hostname", F.floor(F.col("_at") / pause_s).alias("slot")).agg(
+        F.min("_at").alias("first"), F.max("_at").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")
+    )
+    in_time = Window.partitionBy("hostname").orderBy("slot")
+    begins = F.coalesce(F.col("first") - F.lag("last").over(in_time) > pause_s, F.lit(True))
+    visits = slots.withColumn("begins", begins.cast("int")).withColumn("visit", F.sum("begins").over(in_time))
+    return visits.groupBy("hostname", "visit").agg(
+        F.timestamp_seconds(F.min("first")).alias("started"),
+        F.timestamp_seconds(F.max("last")).alias("ended"),
+        F.sum("requests").alias("requests"),
+        F.sum("bytes").alias("bytes"),
+    ).drop("visit")
+
+
+HOST_VISITS_SQL = f"""
+WITH p AS ({ACCESS_LOG_PARSE_SQL.replace("AS bytes", "AS bytes, line")}),
+t AS (SELECT hostname, bytes, try_strptime(regexp_extract(line, '\\[([^\\]]+)\\] "', 1), '%d/%b/%Y:%H:%M:%S %z') AS moment FROM p),
+g AS (SELECT *, moment - lag(moment) OVER (PARTITION BY hostname ORDER BY moment) > INTERVAL 30 MINUTE AS begins FROM t WHERE moment IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY hostname ORDER BY moment) AS visit FROM g)
+SELECT hostname, min(moment) AS started, max(moment) AS ended, count(*)::BIGINT AS requests, sum(bytes)::BIGINT AS bytes
+FROM v GROUP BY hostname, visit
+"""
+
+
+def host_visits_query(spark: SparkSession, folder: str) -> DataFrame:
+    return host_visits(read_table(spark, folder, "access_log"))
+
+
 def log_volume_correlation(totals: DataFrame) -> DataFrame:
     """Pearson r and r squared between hosts' request counts and byte totals."""
     n, r = pearson(F.col("requests").cast("double"), F.col("bytes").cast("double"))

@@ -235,11 +235,11 @@ def colour_models(colours: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame
         grid.select(
             F.col("lab_a").alias("grid_a"),
             F.col("lab_b").alias("grid_b"),
-            F.round(F.col("red") * 255).cast("int").alias("R"),
-            F.round(F.col("green") * 255).cast("int").alias("G"),
-            F.round(F.col("blue") * 255).cast("int").alias("B"),
+            (F.col("red") * 255).alias("R"),
+            (F.col("green") * 255).alias("G"),
+            (F.col("blue") * 255).alias("B"),
         )
-    ).withColumn("r01", F.col("R") / 255.0).withColumn("g01", F.col("G") / 255.0).withColumn("b01", F.col("B") / 255.0)
+    )
 
     def bayes(rows, feats):
         return gaussian_nb_classify(rows, gaussian_nb_fit(train, feats, "Label"), feats)

@@ -7,7 +7,7 @@ on a stream of files. The ``*_query`` functions take a folder of tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.expressions import (
@@ -35,6 +35,31 @@ def read_comments_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(COMMENTS_SCHEMA).json(path)
 
 
+# ---------------------------------------------------------------- newest crawl
+
+LATEST_COLUMNS = ["id", "retrieved_on", "score", "subreddit", "author", "created_utc", "parent_id", "body"]
+
+
+def comment_latest(comments: DataFrame) -> DataFrame:
+    """The newest crawl of every comment, whole: the latest retrieved_on, then the highest score.
+
+    A missing value counts as lowest. Further ties go by the remaining
+    columns, so the result does not depend on the order of rows.
+    """
+    row = F.struct(*LATEST_COLUMNS[1:])
+    return comments.groupBy("id").agg(F.max(row).alias("_row")).select("id", "_row.*")
+
+
+COMMENT_LATEST_SQL = f"""
+SELECT {", ".join(LATEST_COLUMNS)} FROM comments
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY {", ".join(f"{c} DESC NULLS LAST" for c in LATEST_COLUMNS[1:])}) = 1
+"""
+
+
+def comment_latest_query(spark: SparkSession, folder: str) -> DataFrame:
+    return comment_latest(read_comments(spark, folder))
+
+
 # ---------------------------------------------------------------- averages
 
 
@@ -148,6 +173,41 @@ def word_count(lines: DataFrame, text: str = "value") -> DataFrame:
     return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def community_keywords(comments: DataFrame, top: int = 10) -> DataFrame:
+    """The words that set each community apart: frequent there, used in few other communities.
+
+    The score is the word's count times the logarithm of the share of
+    communities (those with any word) that use it, inverted. A word that all
+    of them use scores 0 and is left out. Equal scores rank by word.
+    """
+    written = comments.where(F.col("subreddit").isNotNull()).select("subreddit", F.lower("body").alias("body"))
+    words = written.select("subreddit", F.explode(F.split("body", TOKEN_SEPARATORS)).alias("word")).where("word != ''")
+    counts = words.groupBy("subreddit", "word").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.withColumn("communities", F.count(F.lit(1)).over(Window.partitionBy("word")))
+    # A body holds a word if any character of it separates nothing.
+    total = written.where(F.col("body").rlike(r"[^\s\p{Punct}]")).agg(F.count_distinct("subreddit").alias("total"))
+    scored = counts.crossJoin(F.broadcast(total)).where("communities < total")
+    scored = scored.withColumn("score", F.col("count") * F.log(F.col("total") / F.col("communities")))
+    order = Window.partitionBy("subreddit").orderBy(F.col("score").desc(), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("subreddit", "rank", "word", "count", "communities", "score")
+
+
+COMMUNITY_KEYWORDS_SQL = r"""
+WITH w AS (SELECT subreddit, unnest(regexp_split_to_array(lower(body), '[ \t\n\r\x0B\f!-/:-@\[-`{-~]+')) AS word
+           FROM comments WHERE subreddit IS NOT NULL),
+c AS (SELECT subreddit, word, count(*)::BIGINT AS count FROM w WHERE word <> '' GROUP BY ALL),
+d AS (SELECT word, count(*)::BIGINT AS communities FROM c GROUP BY word),
+s AS (SELECT *, count * ln((SELECT count(DISTINCT subreddit) FROM c)::DOUBLE / communities) AS score FROM c JOIN d USING (word)),
+n AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, word)::INT AS rank FROM s WHERE score > 0)
+SELECT subreddit, rank, word, count, communities, score FROM n WHERE rank <= 10
+"""
+
+
+def community_keywords_query(spark: SparkSession, folder: str) -> DataFrame:
+    return community_keywords(read_comments(spark, folder))
+
+
 def write_word_count(counts: DataFrame, path: str) -> None:
     counts.orderBy(F.col("count").desc(), "word").write.mode("overwrite").csv(path, compression="none")
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +13,8 @@ from larkspur.operators import inference
 from larkspur.operators.ranking import ordered_positions, top_ties
 from larkspur.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 FIRST_HOUR_FILE = "pagecounts-20160801-120000"
 SECOND_HOUR_FILE = "pagecounts-20160801-130000"
 
@@ -89,6 +93,49 @@ def top_page_per_hour_query(spark: SparkSession, folder: str) -> DataFrame:
     return top_page_per_hour(read_pagecount_table(spark, folder))
 
 
+def trending_pages(pagecounts: DataFrame, top: int = 10) -> DataFrame:
+    """The English pages whose views rose most since the same hour of the day before, ranked within each hour.
+
+    A page absent a day earlier rose from 0. Hours for which there is no
+    earlier hour at all are left out; equal rises rank by title.
+    """
+    hour = file_hour("hour_file")
+    views = english_pages(pagecounts).where(F.col("views").isNotNull())
+    views = views.groupBy(hour.alias("hour"), "title").agg(F.sum("views").alias("views"))
+    # The calendar day moves on, so no time zone is involved.
+    day = F.date_add(F.to_date(F.substring("hour", 1, 8), "yyyyMMdd"), 1)
+    a_day_later = F.concat(F.date_format(day, "yyyyMMdd"), F.substring("hour", 9, 3))
+    before = views.select(a_day_later.alias("hour"), "title", F.col("views").alias("views_before"))
+    reported = pagecounts.select(hour.alias("hour")).distinct().select(a_day_later.alias("hour"))
+    risen = (
+        views.join(reported, "hour", "leftsemi")
+        .join(before, ["hour", "title"], "left")
+        .select("hour", "title", "views", F.coalesce("views_before", F.lit(0)).alias("views_before"))
+        .withColumn("rise", F.col("views") - F.col("views_before"))
+        .where("rise > 0")
+    )
+    order = Window.partitionBy("hour").orderBy(F.col("rise").desc(), "title")
+    ranked = risen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return ranked.select("hour", "rank", "title", "views", "views_before", "rise")
+
+
+TRENDING_PAGES_SQL = """
+WITH f AS (SELECT strptime(regexp_extract(hour_file, '([0-9]{8}-[0-9]{2})', 1), '%Y%m%d-%H') AS moment, * FROM pagecounts),
+v AS (SELECT moment, title, sum(views)::BIGINT AS views FROM f
+      WHERE language = 'en' AND title <> 'Main_Page' AND NOT starts_with(title, 'Special:') AND views IS NOT NULL
+      GROUP BY ALL),
+r AS (SELECT v.moment, v.title, v.views, coalesce(b.views, 0) AS views_before, v.views - coalesce(b.views, 0) AS rise
+      FROM v LEFT JOIN v b ON b.title = v.title AND b.moment = v.moment - INTERVAL 1 DAY
+      WHERE v.moment - INTERVAL 1 DAY IN (SELECT moment FROM f)),
+n AS (SELECT *, row_number() OVER (PARTITION BY moment ORDER BY rise DESC, title)::INT AS rank FROM r WHERE rise > 0)
+SELECT strftime(moment, '%Y%m%d-%H') AS hour, rank, title, views, views_before, rise FROM n WHERE rank <= 10
+"""
+
+
+def trending_pages_query(spark: SparkSession, folder: str) -> DataFrame:
+    return trending_pages(read_pagecount_table(spark, folder))
+
+
 def page_rank_distribution(pagecounts: DataFrame) -> DataFrame:
     """Every row's 0-based rank by views within its hour file (ties by language, then title).
 
@@ -172,7 +219,10 @@ def language_views_comparison(pagecounts: DataFrame) -> DataFrame:
 
 
 def language_views_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
-    return language_views_comparison(read_pagecount_table(spark, folder))
+    """Reports the p-value of the one-way ANOVA to the log, then compares the pairs."""
+    pagecounts = read_pagecount_table(spark, folder)
+    LOG.info("one-way ANOVA of views across languages: p = %s", language_views_anova(pagecounts).first()["p_value"])
+    return language_views_comparison(pagecounts)
 
 
 def write_pagecount_files(pagecounts: DataFrame, folder: str) -> None:

@@ -222,6 +222,15 @@ def gpx_track_export_query(spark: SparkSession, folder: str) -> DataFrame:
     return gpx_documents(_points(spark, folder))
 
 
+def smoothed_track_export(points: DataFrame, phone: DataFrame) -> DataFrame:
+    """Every smoothed track as a GPX document for maps: 7 decimals, no times."""
+    return gpx_documents(smoothed_track_points(points, phone), digits=7, with_time=False)
+
+
+def smoothed_track_export_query(spark: SparkSession, folder: str) -> DataFrame:
+    return smoothed_track_export(_points(spark, folder), read_table(spark, folder, "phone_readings"))
+
+
 def write_gpx_documents(documents: DataFrame, path: str, key: str = "track_id") -> None:
     """One file per track: a ``key=<id>`` folder holding that track's document."""
     documents.select(key, "document").repartition(key).write.mode("overwrite").partitionBy(key).text(path)

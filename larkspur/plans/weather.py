@@ -77,9 +77,27 @@ def store_monthly(monthly: DataFrame, path: str) -> None:
     monthly.write.mode("overwrite").parquet(path)
 
 
+def _months(monthly: DataFrame) -> list[str]:
+    """The months present: as many as the calendar has, however many stations report."""
+    return [r[0] for r in monthly.select("month").distinct().orderBy("month").collect()]
+
+
+def monthly_precipitation_pivot(monthly: DataFrame) -> DataFrame:
+    """One row per station with a total and a count for each month present, such as 2012-01_total and 2012-01_n.
+
+    A month without observations at a station is null.
+    """
+    wide = monthly.where(F.col("month").isNotNull()).groupBy("station").pivot("month", [m for m in _months(monthly) if m])
+    return wide.agg(F.first("total").alias("total"), F.first("n").alias("n"))
+
+
+def monthly_precipitation_pivot_query(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_precipitation_pivot(monthly_precipitation(read_table(spark, folder, "observations")))
+
+
 def write_monthly_pivot(monthly: DataFrame, path: str) -> None:
-    """Station-by-month totals as CSV with a header; the month list is the (small) set of months present."""
-    months = [r[0] for r in monthly.select("month").distinct().orderBy("month").collect()]
+    """Station-by-month totals as CSV with a header."""
+    months = _months(monthly)
     wide = monthly.groupBy("station").pivot("month", months).agg(F.first("total")).orderBy("station")
     wide.write.mode("overwrite").csv(path, header=True)
 
