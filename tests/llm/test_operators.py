@@ -51,9 +51,18 @@ def test_near_duplicates(documents, nothing, texts):
     assert ngram_join.near_duplicates(nothing).count() == 0
 
 
-def test_tree_search_finds_all_pairs_that_counts_allow():
+def test_latin_words_are_split_as_all_others():
+    rng = np.random.default_rng(3)
+    for signs in ([chr(c) for c in range(256)], list(" \n\x85\x1c'sab1¼_")):
+        for _ in range(300):
+            text = "".join(rng.choice(signs, 200))
+            assert bpe.LATIN_WORD.findall(text) == bpe.WORD.findall(text)
+
+
+@pytest.mark.parametrize("groups", [64, 256])
+def test_tree_search_finds_all_pairs_that_counts_allow(groups):
     rng = np.random.default_rng(2)
-    counts = np.concatenate([rng.poisson(4, (1, 64)) + rng.poisson(0.1, (60, 64)) for _ in range(3)])
+    counts = np.concatenate([rng.poisson(256 / groups, (1, groups)) + rng.poisson(6.4 / groups, (60, groups)) for _ in range(3)])
     size, group = counts.sum(1), rng.integers(0, 50, len(counts))
     a, b = ngram_join.search(size, group, counts)
     allowed = {
