@@ -9,9 +9,9 @@ down, and a prefix that many words share is worked out once.
 
 from __future__ import annotations
 
-import gc
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,6 +26,11 @@ from larkspur.llm.tables import read_documents
 VOCABULARY = "byte_bpe_50k.json"
 #: How byte-level vocabularies split text into words: contractions, letters, digits, other signs, white space.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_LETTERS, _DIGITS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+#: The same for Latin-1 text, whose few letters, digits and white space can be listed: a faster pattern.
+LATIN_WORD = re.compile(
+    f"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_DIGITS}]+| ?[^{_SPACES}{_LETTERS}{_DIGITS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+)
 #: From here on, Unicode versions differ in what is a letter; the tokenizer library then splits the text.
 VERSIONED = regex.compile("[԰-\U0010ffff]")
 MOST_KNOWN_WORDS = 500_000
@@ -75,6 +80,13 @@ class Vocabulary:
         # A few tokens may be out of reach: their own bytes merge in another way.
         self.id_of = {t: i for t, i in self.id_of.items() if i not in self.parts or self._stay_whole(i)}
 
+    @classmethod
+    def of(cls, state: dict) -> Vocabulary:
+        """The vocabulary whose attributes are given; words that it comes to know are known to all made from them."""
+        vocabulary = cls.__new__(cls)
+        vars(vocabulary).update(state)
+        return vocabulary
+
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The tokens at one end of ``token`` as it grows, each with the rank of the merge that ends it."""
         key = 2 * token + side
@@ -110,62 +122,56 @@ class Vocabulary:
         return self.stay_separate(left, right, rank)
 
     def encode_words(self, words: Iterable[str]) -> None:
-        """Encode distinct words by one walk over their trie."""
-        # The trie has no cycles, and going through its many nodes in search of some takes most of the time.
-        gc.disable()
-        try:
-            self._walk(words)
-        finally:
-            gc.enable()
-
-    def _walk(self, words: Iterable[str]) -> None:
-        trie: dict = {}
-        for word in words:
-            node = trie
-            for b in word.encode():
-                node = node.setdefault(b, {})
-            node[-1] = word
-        # The bytes of the present path, and by its depth what _last_token found.
-        path, last = bytearray(), [(-1, 0, 0)]
-        stack = [(trie, 0, -1)]
-        while stack:
-            node, depth, b = stack.pop()
-            if b >= 0:
-                del path[depth - 1 :], last[depth:]
-                path.append(b)
-                last.append(self._last_token(bytes(path), last, depth))
-            for b, child in node.items():
-                if b >= 0:
-                    stack.append((child, depth + 1, b))
+        """Encode distinct words by one depth-first walk over their trie.
+
+        Sorted words are their trie in depth-first order: each branches off
+        from the one before it where their common prefix ends. The states of
+        that prefix are kept, and only the nodes below it are worked out.
+        """
+        id_of, beginnings, separate, packed = self.id_of, self.beginnings, self.separate, self.packed
+        # Down the present path: the last token, where it starts, and the first start from which a token can still grow.
+        tokens, starts, firsts = [-1], [0], [0]
+        before = b""
+        for word in sorted(words):
+            path = word.encode()
+            shared = 0
+            for a, b in zip(path, before):
+                if a != b:
+                    break
+                shared += 1
+            before = path
+            del tokens[shared + 1 :], starts[shared + 1 :], firsts[shared + 1 :]
+            first = firsts[shared]
+            for end in range(shared + 1, len(path) + 1):
+                while path[first:end] not in beginnings:
+                    first += 1
+                for start in range(first, end):
+                    token = id_of.get(path[start:end])
+                    if token is not None:
+                        left = tokens[start]
+                        if left < 0:
+                            break
+                        pair = left << 32 | token
+                        apart = separate.get(pair)
+                        if apart is None:
+                            apart = separate[pair] = self.stay_separate(left, token)
+                        if apart:
+                            break
                 else:
-                    ids, at = b"", depth
-                    while at:
-                        token, at, _ = last[at]
-                        ids = self.packed[token] + ids
-                    self.known[child] = ids
-
-    def _last_token(self, path: bytes, last: list[tuple[int, int, int]], depth: int) -> tuple[int, int, int]:
-        """The last token of the path, where it starts, and the first start from which a token can still grow."""
-        id_of, separate = self.id_of, self.separate
-        first = last[depth - 1][2]
-        while path[first:] not in self.beginnings:
-            first += 1
-        for start in range(first, depth):
-            token = id_of.get(path[start:])
-            if token is not None:
-                before = last[start][0]
-                if before < 0:
-                    return token, 0, first
-                pair = before << 32 | token
-                apart = separate.get(pair)
-                if apart is None:
-                    apart = separate[pair] = self.stay_separate(before, token)
-                if apart:
-                    return token, start, first
-        raise ValueError("the vocabulary lacks a single-byte token")
+                    raise ValueError("the vocabulary lacks a single-byte token")
+                tokens.append(token)
+                starts.append(start)
+                firsts.append(first)
+            ids, at = [], len(path)
+            while at:
+                ids.append(packed[tokens[at]])
+                at = starts[at]
+            self.known[word] = b"".join(reversed(ids))
 
     def split(self, text: str) -> list[str]:
-        if not _is_latin(text) and VERSIONED.search(text):
+        if _is_latin(text):
+            return LATIN_WORD.findall(text)
+        if VERSIONED.search(text):
             splitter = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
             return [text[a:b] for _, (a, b) in splitter.pre_tokenize_str(text)]
         return WORD.findall(text)
@@ -198,8 +204,8 @@ def read_vocabulary(folder: str | None = None) -> str:
 def encode_documents(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every document's token ids, and the text that they decode to.
 
-    ``vocabulary`` is the content of a vocabulary file; it travels with the
-    job. A null text counts as empty and has no tokens. The strings of special
+    ``vocabulary`` is the content of a vocabulary file. It is prepared once and
+    broadcast: its size does not depend on the documents. A null text counts as empty and has no tokens. The strings of special
     tokens are encoded as those tokens. Rows are encoded one by one, repeated
     ones too, and other columns are ignored.
 
@@ -207,8 +213,11 @@ def encode_documents(documents: DataFrame, vocabulary: str, doc_id: str = "doc_i
     decoded.
     """
 
+    # Tasks of one worker process share the broadcast value, and with it the words encoded so far.
+    shared = documents.sparkSession.sparkContext.broadcast(vars(Vocabulary(vocabulary)))
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocab = Vocabulary(vocabulary)
+        vocab = Vocabulary.of(shared.value)
         for batch in batches:
             for at in range(0, len(batch), BATCH_ROWS):
                 rows = batch.slice(at, BATCH_ROWS)
