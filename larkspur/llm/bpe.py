@@ -182,11 +182,10 @@ class Vocabulary:
         for text in texts:
             parts = self.split_special.split(text) if self.split_special and "<|" in text else [text]
             pieces.append([part if part in self.special else self.split(part) for part in parts])
-        fresh = {word for text in pieces for part in text if isinstance(part, list) for word in part} - self.known.keys()
-        if len(self.known) + len(fresh) > MOST_KNOWN_WORDS:
+        distinct = set().union(*(part for text in pieces for part in text if isinstance(part, list)))
+        if len(self.known) + len(distinct - self.known.keys()) > MOST_KNOWN_WORDS:
             self.known.clear()
-            fresh = {word for text in pieces for part in text if isinstance(part, list) for word in part}
-        self.encode_words(fresh)
+        self.encode_words(distinct - self.known.keys())
         one = lambda p: b"".join(map(self.known.__getitem__, p)) if isinstance(p, list) else self.packed[self.special[p]]
         return [b"".join(map(one, text)) for text in pieces]
 
