@@ -20,7 +20,17 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(frame.sparkSession, name)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    found = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    found.scratch_folder = path
+    return found
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the folders that ``saved`` wrote for these frames, once all that reads them has been saved itself."""
+    for frame in frames:
+        spark = frame.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(frame.scratch_folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def remainder(column: str, divisor: int):

@@ -77,20 +77,31 @@ def test_tree_search_finds_all_pairs_that_counts_allow(groups):
     assert {(max(p), min(p)) for p in zip(a.tolist(), b.tolist(), strict=True)} == allowed and len(a) == len(allowed)
 
 
-def test_repeated_passages(documents, nothing, texts):
+def repeated_passages(texts, least=50):
+    """Lines to delete of each text, from all shortest runs of lines with 50 words or more."""
     lines = [[(k, x, len(WORD.findall(x))) for k, x in enumerate((t or "").split("\n")) if WORD.search(x)] for t in texts]
-    at = [(i, s) for i, own in enumerate(lines) for s in range(len(own))]
+    runs = {}
+    for i, own in enumerate(lines):
+        for s in range(len(own)):
+            for e in range(s, len(own)):
+                n = sum(w for _, _, w in own[s : e + 1])
+                if n >= least:
+                    runs.setdefault(tuple(x for _, x, _ in own[s : e + 1]), set()).add((i, s))
+                    break
+            for f in range(s, -1, -1):
+                if sum(w for _, _, w in own[f : s + 1]) >= least:
+                    runs.setdefault(tuple(x for _, x, _ in own[f : s + 1]), set()).add((i, f))
+                    break
     cut = {i: set() for i in range(len(texts))}
-    for i, s in at:
-        for j, q in at:
-            if (j, q) >= (i, s):
-                break
-            n = words = 0
-            while s + n < len(lines[i]) and q + n < len(lines[j]) and lines[i][s + n][1] == lines[j][q + n][1]:
-                words += lines[i][s + n][2]
-                n += 1
-            if words >= 50:
-                cut[i].update(k for k, _, _ in lines[i][s : s + n])
+    for run, places in runs.items():
+        (j, q), *later = sorted(places)
+        for i, s in later:
+            cut[i].update(lines[i][k][0] for k in range(s, s + len(run)) if i != j or k >= q + len(run))
+    return cut
+
+
+def test_repeated_passages(documents, nothing, texts):
+    cut = repeated_passages(texts)
     found = by_id(line_dedup.without_repeated_lines(documents))
     for i, text in enumerate(texts):
         wanted = None if text is None else "\n".join(x for k, x in enumerate(text.split("\n")) if k not in cut[i])
@@ -99,6 +110,16 @@ def test_repeated_passages(documents, nothing, texts):
     assert line_dedup.without_repeated_lines(nothing).count() == 0
 
 
+def test_a_text_that_repeats_itself_keeps_one_passage(spark):
+    # Made-up texts of equal lines, and one with clashing column names.
+    texts = ["one two three\n" * 30, "a b c d e f g\nh i j k l m n\n" * 12, "x y\n" * 10]
+    frame = spark.createDataFrame([(i, t, i, i) for i, t in enumerate(texts)], "doc_id long, text string, doc long, repeated long")
+    cut = repeated_passages(texts)
+    for row in line_dedup.without_repeated_lines(frame).collect():
+        assert row.n_removed == len(cut[row.doc_id]) and row.doc == row.repeated == row.doc_id
+        assert row.doc_id == 2 or 50 <= len(WORD.findall(row.text)) <= 60
+
+
 def test_quality_measures(documents, nothing, texts):
     found = by_id(quality_rules.quality_verdicts(documents))
     for i, text in enumerate(texts):
