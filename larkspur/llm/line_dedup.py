@@ -5,7 +5,8 @@ are ranked by distributed prefix doubling: ranks of the first 2**k lines,
 paired with those 2**k lines further on, give ranks of the first 2**(k + 1).
 Suffixes with a common prefix of n lines form an interval of the array; two
 overlapping ranks name it. Of each interval whose prefix is long enough, the
-first suffix in the corpus keeps its lines and the others lose theirs.
+first suffix in the corpus keeps its lines and the others lose theirs, but for
+lines that they share with the first one in a text that repeats itself.
 
 Only suffixes that still share their prefix take part in the next doubling.
 """
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm.tables import read_documents, saved
+from larkspur.llm.tables import discard, read_documents, saved
 from larkspur.llm.texts import chunks, keys, lines, utf8, words
 from larkspur.operators.ranking import ordered_positions
 
@@ -89,18 +90,22 @@ def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> Data
         named = passages.filter((F.col("n") >= width) & (F.col("n") < 2 * width)).withColumn("end", F.col("at") + F.col("n"))
         named = named.join(ranks, ["doc", "at"]).join(tail, ["doc", "end"])
         first = named.groupBy("n", "rank", "tail").agg(F.min(F.struct("doc_id", "doc", "at")).alias("first"))
+        kept = F.when(F.col("first.doc") == F.col("doc"), F.col("first.at") + F.col("n")).otherwise(0)
         later = named.join(first, ["n", "rank", "tail"]).filter(F.struct("doc_id", "doc", "at") != F.col("first"))
-        copies.append(later.select("doc", "at", "n"))
+        later = later.select("doc", F.greatest("at", kept).alias("from"), (F.col("at") + F.col("n") - 1).alias("to")).distinct()
+        copies.append(saved(later.filter(F.col("from") <= F.col("to")), "copies"))
         width *= 2
         if width <= longest:
             half = ranks.select("doc", (F.col("at") - width // 2).alias("at"), F.col("rank").alias("next"))
-            ranks = saved(_ranked(ranks.join(half, ["doc", "at"]), ["rank", "next"]), "ranks")
+            longer = saved(_ranked(ranks.join(half, ["doc", "at"]), ["rank", "next"]), "ranks")
+            discard(ranks)
+            ranks = longer
     if not copies:
         return place.select("doc", F.array("line").alias("repeated")).limit(0)
     found = copies[0]
     for more in copies[1:]:
         found = found.union(more)
-    covered = found.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("n") - 1)).alias("at")).distinct()
+    covered = found.select("doc", F.explode(F.sequence("from", "to")).alias("at")).distinct()
     return covered.join(place, ["doc", "at"]).groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("repeated"))
 
 
@@ -109,7 +114,7 @@ def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
 
     A passage is a run of lines with 50 words or more in all that occurs twice
     or more, in one document or several. Its first copy stays, by doc_id and
-    place; later copies are deleted. Lines without a word are skipped when
+    place; later copies are deleted, but for lines that the first copy has too. Lines without a word are skipped when
     passages are compared and are never deleted. Null texts stay null. Rows
     that repeat both identifier and text count as one document.
 
@@ -118,15 +123,16 @@ def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     """
     key = F.xxhash64("doc_id", "text")
     repeated = repeated_lines(documents.select(key.alias("doc"), "doc_id", "text"), least_words)
-    repeated = repeated.select(F.col("doc").alias("_doc"), F.col("repeated").alias("_repeated"))
+    # The caller's columns stay in one struct, so that none can clash with those added here.
+    rows = documents.select(F.struct(*documents.columns).alias("row"), key.alias("doc"))
+    joined = rows.join(repeated, "doc", "left").withColumn("text", F.col("row.text"))
     kept = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.when(~F.array_contains("_repeated", i.cast("long")), line)),
+        F.transform(F.split("text", "\n"), lambda line, i: F.when(~F.array_contains("repeated", i.cast("long")), line)),
         lambda line: line.isNotNull(),
     )
-    text = F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    joined = documents.withColumn("_key", key).join(repeated, F.col("_key") == F.col("_doc"), "left")
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in documents.columns if c != "n_removed"]
-    return joined.select(*columns, F.coalesce(F.size("_repeated"), F.lit(0)).alias("n_removed"))
+    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    columns = [text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "n_removed"]
+    return joined.select(*columns, F.coalesce(F.size("repeated"), F.lit(0)).alias("n_removed"))
 
 
 def line_dedup_query(spark: SparkSession, sf_dir: str) -> DataFrame:
