@@ -19,13 +19,8 @@ TOKEN_SEPARATORS = r"[\s\p{Punct}]+"
 # A rating such as 13/10 or 13.5/10: digits, an optional decimal part, '/10'.
 RATING_PATTERN = r"(\d+(\.\d+)?)/10"
 
-# A whole access-log line with a byte count: nothing may come before or after, a final line break included.
-ACCESS_LOG_PATTERN = (
-    r"\A(\S+) - - "  # host; neither identity nor user
-    r"\[\S+ [-+][0-9]+\] "  # time and zone
-    r'"[A-Z]+ \S+ HTTP/[0-9][.][0-9]" '  # request
-    r"[0-9]+ ([0-9]+)\z"  # status and bytes
-)
+# What a web server writes about a request, in this order and with single spaces between.
+LOG_FIELDS = ("host", "identity", "user", "time", "zone", "method", "path", "protocol", "status", "bytes")
 
 
 def col(c) -> Column:
@@ -53,11 +48,6 @@ def round_time(ts, width_seconds: float) -> Column:
     return F.timestamp_micros(units * F.lit(width_us))
 
 
-def shift_micros(ts, micros) -> Column:
-    """A timestamp moved by a whole number of microseconds."""
-    return F.timestamp_micros(epoch_micros(ts) + col(micros))
-
-
 def seconds_between(start, end) -> Column:
     return (epoch_micros(end) - epoch_micros(start)).cast("double") / 1e6
 
@@ -109,3 +99,28 @@ def is_weekday(date) -> Column:
 def nan_to_null(c) -> Column:
     c = col(c)
     return F.when(~F.isnan(c), c)
+
+
+def log_request(line) -> Column:
+    """The fields of an access-log line that are worth keeping (host, time, zone and bytes), or null.
+
+    Every field of the line must be there and have its own form: no identity
+    and no user (both ``-``), the time and its offset in brackets, the request
+    in quotes, and whole numbers for status and bytes.
+    """
+
+    def read(parts: Column) -> Column:
+        field = {name: F.get(parts, F.lit(i)) for i, name in enumerate(LOG_FIELDS)}
+        has = lambda name, form: field[name].rlike(f"^{form}$")
+        well_formed = F.size(parts) == len(LOG_FIELDS)
+        for name in ("host", "time", "path"):
+            well_formed &= (field[name] != "") & ~field[name].rlike(r"\s")
+        well_formed &= (field["identity"] == "-") & (field["user"] == "-")
+        well_formed &= field["time"].startswith("[") & (F.length(field["time"]) > 1) & has("zone", r"[-+]\d+\]")
+        well_formed &= has("method", '"[A-Z]+') & has("protocol", r'HTTP/\d\.\d"')
+        well_formed &= has("status", r"\d+") & has("bytes", r"\d+") & ~field["bytes"].endswith("\n")
+        kept = {"host": field["host"], "time": F.ltrim(field["time"], F.lit("[")), "zone": F.rtrim(field["zone"], F.lit("]")), "bytes": field["bytes"]}
+        return F.when(well_formed, F.struct(*[value.alias(name) for name, value in kept.items()]))
+
+    # The line is split once, however often its parts are looked at.
+    return F.get(F.transform(F.array(F.split(col(line), " ")), read), F.lit(0))

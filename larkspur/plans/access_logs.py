@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larkspur.functions.expressions import ACCESS_LOG_PATTERN
+from larkspur.functions.expressions import log_request
 from larkspur.operators.inference import pearson
 from larkspur.sources.tables import read_table
 
@@ -17,19 +17,16 @@ def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def parse_access_log(lines: DataFrame, line: str = "line", keep: Sequence[str] = ()) -> DataFrame:
-    """Host and byte count of every line in the exact common log format; other lines drop.
+def _requests(lines: DataFrame, line: str) -> DataFrame:
+    """The request of every well-formed line: hostname, bytes, time and zone."""
+    found = lines.select(log_request(line).alias("request")).where(F.col("request").isNotNull())
+    sent = F.col("request.bytes").try_cast("long")
+    return found.select(F.col("request.host").alias("hostname"), sent.alias("bytes"), "request.time", "request.zone").where(sent.isNotNull())
 
-    ``keep`` names further columns to carry along.
-    """
-    c = F.col(line)
-    matched = lines.where(c.rlike(ACCESS_LOG_PATTERN))
-    parsed = matched.select(
-        F.regexp_extract(c, ACCESS_LOG_PATTERN, 1).alias("hostname"),
-        F.regexp_extract(c, ACCESS_LOG_PATTERN, 2).try_cast("long").alias("bytes"),
-        *keep,
-    )
-    return parsed.where(F.col("bytes").isNotNull())
+
+def parse_access_log(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Host and byte count of every line in the exact common log format; other lines drop."""
+    return _requests(lines, line).select("hostname", "bytes")
 
 
 ACCESS_LOG_PARSE_SQL = """
@@ -69,9 +66,10 @@ def host_visits(lines: DataFrame, line: str = "line", pause_s: int = 1800) -> Da
     drop. Requests within one half-hour slot always belong together, so they
     are summed first, and a busy host leaves at most 48 rows a day to order.
     """
-    stamp = F.regexp_extract(line, r"\[([0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [-+][0-9]{4})\] ", 1)
-    at = F.unix_seconds(F.try_to_timestamp(stamp, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-    requests = parse_access_log(lines.withColumn("_at", at), line, ["_at"]).where(F.col("_at").isNotNull())
+    moment = F.unix_seconds(F.try_to_timestamp(F.concat("time", "zone"), F.lit("dd/MMM/yyyy:HH:mm:ssZ")))
+    # Month names are written like Jan, and offsets have four digits.
+    usual = F.col("time").rlike("/[A-Z][a-z]{2}/") & (F.length("zone") == 5)
+    requests = _requests(lines, line).where(usual).withColumn("_at", moment).where(F.col("_at").isNotNull())
     slots = requests.groupBy("hostname", F.floor(F.col("_at") / pause_s).alias("slot")).agg(
         F.min("_at").alias("first"), F.max("_at").alias("last"), F.count(F.lit(1)).alias("requests"), F.sum("bytes").alias("bytes")
     )

@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: instants are interpreted in UTC, adaptive
 # execution re-plans joins and partition counts at run time, and Arrow carries
@@ -72,6 +72,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the checkpoint folder and return it as read from there.
+
+    It is computed once however often it is used, and a lost executor costs no
+    more than the step at hand.
+    """
+    path = scratch_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def apply_settings(spark: SparkSession) -> None:
     """Apply the time zone and adaptive-execution settings to an existing session."""
     for key, value in SESSION_SETTINGS.items():
