@@ -109,49 +109,117 @@ def lowess_numpy(x: np.ndarray, y: np.ndarray, frac: float, iterations: int = 3)
 # ---------------------------------------------------------------- Kalman
 
 
-def kalman_smooth_numpy(
-    obs: np.ndarray,
-    transition: np.ndarray,
-    transition_cov: np.ndarray,
-    observation_cov: np.ndarray,
-    initial_mean: np.ndarray,
-    initial_cov: np.ndarray,
-) -> np.ndarray:
-    """Smoothed state means (forward filter, then Rauch-Tung-Striebel backward pass).
-
-    The observation matrix is the identity. The first observation updates the
-    initial state directly, with no prediction step. Linear systems are solved
-    rather than inverted.
+# Covariances count as settled once a step changes them by less than this share.
+SETTLED = 1e-14
+# Powers of a step below this size no longer reach a result.
+FORGOTTEN = 1e-20
+
+
+def _recurrence(step: np.ndarray, before: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """x_t = step x_(t-1) + terms_t for all t at once, from ``before``.
+
+    Each pass adds what lies twice as far back, until the step's power has
+    faded, so a long series takes a few passes over whole arrays.
     """
-    n, d = obs.shape
-    if n == 0:
-        return np.empty((0, d))
-    A, Q, R = transition, transition_cov, observation_cov
-    eye = np.eye(d)
-    x_f = np.empty((n, d))
-    P_f = np.empty((n, d, d))
-    x_p = np.empty((n, d))
-    P_p = np.empty((n, d, d))
-    x, P = initial_mean.astype(float), initial_cov.astype(float)
-    for t in range(n):
-        if t > 0:
-            x = A @ x
-            P = A @ P @ A.T + Q
-        x_p[t], P_p[t] = x, P
-        S = P + R
-        K = np.linalg.solve(S, P).T  # P S^-1, with P and S symmetric
-        x = x + K @ (obs[t] - x)
-        IK = eye - K
-        P = IK @ P @ IK.T + K @ R @ K.T
-        x_f[t], P_f[t] = x, P
-    x_s = np.empty((n, d))
-    x_s[-1] = x_f[-1]
-    P_s = P_f[-1]
-    for t in range(n - 2, -1, -1):
-        J = np.linalg.solve(P_p[t + 1], A @ P_f[t]).T
-        x_s[t] = x_f[t] + J @ (x_s[t + 1] - x_p[t + 1])
-        P_s = P_f[t] + J @ (P_s - P_p[t + 1]) @ J.T
-    return x_s
+    found = terms.copy()
+    found[:1] += step @ before
+    power, reach = step, 1
+    while reach < len(found) and np.abs(power).max() > FORGOTTEN:
+        found[reach:] = found[reach:] + found[:-reach] @ power.T
+        power, reach = power @ power, 2 * reach
+    return found
+
+
+class KalmanModel:
+    """Forward filter and backward pass of one model, for any number of series.
+
+    The observation matrix is the identity, and a series' first observation is
+    its initial mean. Gains depend on the model and the place in the series,
+    never on the observations, and settle after some steps. They are computed
+    once, up to there; settled gains are applied to whole arrays.
+    """
+
+    def __init__(self, transition, transition_cov, observation_cov, initial_cov) -> None:
+        self.A, self.Q, self.R = (np.asarray(m, dtype=float) for m in (transition, transition_cov, observation_cov))
+        self.covariance = np.asarray(initial_cov, dtype=float)
+        self.forward: list[np.ndarray] = []
+        self.backward: list[np.ndarray] = []
+        self.settled = False
+
+    def _extend(self, steps: int) -> int:
+        """Compute gains up to ``steps`` or until they settle; how many there are."""
+        eye = np.eye(len(self.A))
+        while len(self.forward) < steps and not self.settled:
+            before = self.covariance
+            expected = self.A @ before @ self.A.T + self.Q if self.forward else before
+            gain = np.linalg.solve(expected + self.R, expected).T  # the matrices are symmetric
+            rest = eye - gain
+            filtered = rest @ expected @ rest.T + gain @ self.R @ gain.T
+            moved = self.A @ filtered
+            self.forward.append(gain)
+            self.backward.append(np.linalg.solve(moved @ self.A.T + self.Q, moved).T)
+            self.settled = len(self.forward) > 1 and np.abs(filtered - before).max() <= SETTLED * np.abs(filtered).max()
+            self.covariance = filtered
+        return len(self.forward)
+
+    def smooth(self, obs: np.ndarray, start: int = 0, before=None, behind=None) -> tuple[np.ndarray, np.ndarray]:
+        """Filtered and smoothed states of consecutive observations.
+
+        For a part of a series, ``start`` is its place there, ``before`` the
+        filtered state ahead of it (None at the start) and ``behind`` the
+        smoothed state after it (None at the end).
+        """
+        n, d = obs.shape
+        if n == 0:
+            return np.empty((0, d)), np.empty((0, d))
+        eye, known = np.eye(d), self._extend(start + n)
+        # Rows from here on have the last gains.
+        even = min(n, max(known - 1 - start, 0)) if self.settled else n
+        filtered = np.empty((n, d))
+        state = obs[0] if before is None else before
+        for t in range(even):
+            state = self.A @ state if t or before is not None else state
+            state = state + self.forward[start + t] @ (obs[t] - state)
+            filtered[t] = state
+        if even < n:
+            if even == 0 and before is None:
+                filtered[0], even = obs[0], 1
+                state = obs[0]
+            gain = self.forward[-1]
+            filtered[even:] = _recurrence((eye - gain) @ self.A, state, obs[even:] @ gain.T)
+
+        smoothed = filtered.copy()
+        last = n if behind is not None else n - 1
+        state = filtered[-1] if behind is None else np.asarray(behind, dtype=float)
+        if even < last:
+            gain = self.backward[-1]
+            terms = filtered[even:last] @ (eye - gain @ self.A).T
+            smoothed[even:last] = _recurrence(gain, state, terms[::-1])[::-1]
+            state = smoothed[even]
+        for t in range(min(even, last) - 1, -1, -1):
+            state = filtered[t] + self.backward[start + t] @ (state - self.A @ filtered[t])
+            smoothed[t] = state
+        return filtered, smoothed
+
+    def boundary_maps(self, obs: np.ndarray, start: int, last: bool) -> tuple[np.ndarray, ...]:
+        """How a part of a series passes on the states at its ends.
+
+        With ``x`` the filtered state ahead of it and ``y`` the smoothed state
+        after it, its last filtered state is M x + c and its first smoothed
+        state B y + D x + b. Both are linear, so each column comes from
+        smoothing zeros with a unit vector at one end. Returns M, c, B, D, b.
+        """
+        d = len(self.A)
+        none, zeros = np.zeros(d), np.zeros_like(obs, dtype=float)
+
+        def ends(rows: np.ndarray, before: np.ndarray, behind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            filtered, smoothed = self.smooth(rows, start, before if start else None, None if last else behind)
+            return filtered[-1], smoothed[0]
+
+        c, b = ends(obs, none, none)
+        ahead = [ends(zeros, unit, none) for unit in np.eye(d)]
+        after = [ends(zeros, none, unit)[1] for unit in np.eye(d)]
+        return np.stack([m for m, _ in ahead], 1), c, np.stack(after, 1), np.stack([x for _, x in ahead], 1), b
 
 
 # ---------------------------------------------------------------- Spark wrappers
@@ -277,109 +345,6 @@ def _lowess_chunked(
     return base.join(fits, on=[key, "_pos"]).select(*cols, F.col("_fit").alias(out))
 
 
-def _update(P: np.ndarray, R: np.ndarray, eye: np.ndarray):
-    """Kalman gain and filtered covariance from a predicted covariance (identity observation)."""
-    S = P + R
-    K = np.linalg.solve(S, P).T
-    IK = eye - K
-    return K, IK @ P @ IK.T + K @ R @ K.T
-
-
-def _smoother_gain(A: np.ndarray, Q: np.ndarray, P_f: np.ndarray) -> np.ndarray:
-    """Backward-pass gain of a step from its filtered covariance."""
-    return np.linalg.solve(A @ P_f @ A.T + Q, A @ P_f).T
-
-
-def _filtered_cov_before(start: int, A, Q, R, P0) -> np.ndarray:
-    """Filtered covariance of step ``start - 1``, the covariance entering step ``start``.
-
-    Covariances do not depend on the observations, so every chunk of a series
-    can compute its own. The recursion stops early once one step leaves the
-    covariance bit-for-bit unchanged, since every later step then does too.
-    """
-    eye = np.eye(len(P0))
-    _, P = _update(P0, R, eye)
-    for _ in range(start - 1):
-        _, nxt = _update(A @ P @ A.T + Q, R, eye)
-        if np.array_equal(nxt, P):
-            break
-        P = nxt
-    return P
-
-
-def kalman_chunk_maps(obs: np.ndarray, A, Q, R, P0, start: int, last: bool):
-    """Affine summary of one chunk of a series for the chunked smoother.
-
-    With fixed model settings the gains depend only on the step index, so the
-    chunk's last filtered state is ``M @ x_in + c`` (``x_in``: filtered state
-    entering the chunk) and its first smoothed state is
-    ``Bs @ x_next + Bi @ x_in + b`` (``x_next``: smoothed state of the next
-    chunk's first row). Returns (M, c, Bs, Bi, b).
-    """
-    m, d = obs.shape
-    eye = np.eye(d)
-    Mf = np.empty((m, d, d))
-    cf = np.empty((m, d))
-    Pf = np.empty((m, d, d))
-    P_prev = _filtered_cov_before(start, A, Q, R, P0) if start > 0 else None
-    M, c = eye, np.zeros(d)
-    for t in range(m):
-        if start + t == 0:
-            _, P = _update(P0, R, eye)
-            M, c = np.zeros((d, d)), obs[0].copy()
-        else:
-            K, P = _update(A @ P_prev @ A.T + Q, R, eye)
-            F_t = (eye - K) @ A
-            M, c = F_t @ M, F_t @ c + K @ obs[t]
-        Mf[t], cf[t], Pf[t] = M, c, P
-        P_prev = P
-    if last:
-        Bs, Bi, b = np.zeros((d, d)), Mf[-1], cf[-1]
-    else:
-        J = _smoother_gain(A, Q, Pf[-1])
-        G = eye - J @ A
-        Bs, Bi, b = J, G @ Mf[-1], G @ cf[-1]
-    for t in range(m - 2, -1, -1):
-        J = _smoother_gain(A, Q, Pf[t])
-        G = eye - J @ A
-        Bs, Bi, b = J @ Bs, J @ Bi + G @ Mf[t], J @ b + G @ cf[t]
-    return Mf[-1], cf[-1], Bs, Bi, b
-
-
-def kalman_chunk_smooth(obs: np.ndarray, A, Q, R, P0, start: int, x_in, x_next, last: bool) -> np.ndarray:
-    """Smoothed states of one chunk given the filtered state entering it and the smoothed state after it.
-
-    The same forward filter and backward pass as ``kalman_smooth_numpy``,
-    started from the chunk's entering state instead of the series' start.
-    """
-    m, d = obs.shape
-    eye = np.eye(d)
-    x_f = np.empty((m, d))
-    P_f = np.empty((m, d, d))
-    if start == 0:
-        x, P = obs[0].astype(float), P0.astype(float)
-    else:
-        P_in = _filtered_cov_before(start, A, Q, R, P0)
-        x, P = A @ np.asarray(x_in, dtype=float), A @ P_in @ A.T + Q
-    for t in range(m):
-        if t > 0:
-            x = A @ x
-            P = A @ P @ A.T + Q
-        K, P = _update(P, R, eye)
-        x = x + K @ (obs[t] - x)
-        x_f[t], P_f[t] = x, P
-    x_s = np.empty((m, d))
-    if last:
-        x_s[-1] = x_f[-1]
-    else:
-        J = _smoother_gain(A, Q, P_f[-1])
-        x_s[-1] = x_f[-1] + J @ (np.asarray(x_next, dtype=float) - A @ x_f[-1])
-    for t in range(m - 2, -1, -1):
-        J = _smoother_gain(A, Q, P_f[t])
-        x_s[t] = x_f[t] + J @ (x_s[t + 1] - A @ x_f[t])
-    return x_s
-
-
 # Rows per chunk when a series is longer than that: each chunk is one task of
 # the chunked smoother, holding a few arrays of this many small matrices.
 DEFAULT_CHUNK_ROWS = 250_000
@@ -418,6 +383,7 @@ def kalman_by_series(
     Q = np.diag(np.asarray(transition_std, dtype=float) ** 2)
     R = np.diag(np.asarray(observation_std, dtype=float) ** 2)
     P0 = np.eye(len(state_cols)) if initial_cov == "identity" else R.copy()
+    model = KalmanModel(A, Q, R, P0)
     d = len(state_cols)
     in_cols = list(df.columns)
     out_cols = [f"{c}{suffix}" for c in state_cols]
@@ -427,11 +393,7 @@ def kalman_by_series(
     def smooth(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
         obs = pdf[state_cols].to_numpy(dtype=np.float64)
-        if len(obs) == 0:
-            for c in out_cols:
-                pdf[c] = []
-            return pdf
-        states = kalman_smooth_numpy(obs, A, Q, R, obs[0], P0)
+        states = model.smooth(obs)[1]
         for j, c in enumerate(out_cols):
             pdf[c] = states[:, j]
         return pdf
@@ -464,7 +426,7 @@ def kalman_by_series(
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos", kind="mergesort")
         obs = pdf[state_cols].to_numpy(dtype=np.float64)
-        M, c, Bs, Bi, b = kalman_chunk_maps(obs, A, Q, R, P0, int(pdf["_pos"].iloc[0]), bool(pdf["_last"].iloc[0]))
+        M, c, Bs, Bi, b = model.boundary_maps(obs, int(pdf["_pos"].iloc[0]), bool(pdf["_last"].iloc[0]))
         return pd.DataFrame(
             {
                 key: [pdf[key].iloc[0]],
@@ -504,10 +466,8 @@ def kalman_by_series(
     def finish(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos", kind="mergesort").reset_index(drop=True)
         obs = pdf[state_cols].to_numpy(dtype=np.float64)
-        states = kalman_chunk_smooth(
-            obs, A, Q, R, P0, int(pdf["_pos"].iloc[0]), pdf["_x_in"].iloc[0], pdf["_x_next"].iloc[0],
-            bool(pdf["_last"].iloc[0]),
-        )
+        row, start = pdf.iloc[0], int(pdf["_pos"].iloc[0])
+        states = model.smooth(obs, start, row["_x_in"] if start else None, None if row["_last"] else row["_x_next"])[1]
         out = pdf[in_cols].copy()
         for j, c in enumerate(out_cols):
             out[c] = states[:, j]

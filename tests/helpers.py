@@ -64,3 +64,48 @@ def assert_same_rows(spark_df, duck_pdf: pd.DataFrame, digits=6):
     assert len(a) == len(b), (len(a), len(b))
     mism = [(x, y) for x, y in zip(a, b) if x != y]
     assert not mism, mism[:5]
+
+
+def kalman_smooth_numpy(
+    obs: np.ndarray,
+    transition: np.ndarray,
+    transition_cov: np.ndarray,
+    observation_cov: np.ndarray,
+    initial_mean: np.ndarray,
+    initial_cov: np.ndarray,
+) -> np.ndarray:
+    """Smoothed state means (forward filter, then Rauch-Tung-Striebel backward pass).
+
+    The observation matrix is the identity. The first observation updates the
+    initial state directly, with no prediction step. Linear systems are solved
+    rather than inverted.
+    """
+    n, d = obs.shape
+    if n == 0:
+        return np.empty((0, d))
+    A, Q, R = transition, transition_cov, observation_cov
+    eye = np.eye(d)
+    x_f = np.empty((n, d))
+    P_f = np.empty((n, d, d))
+    x_p = np.empty((n, d))
+    P_p = np.empty((n, d, d))
+    x, P = initial_mean.astype(float), initial_cov.astype(float)
+    for t in range(n):
+        if t > 0:
+            x = A @ x
+            P = A @ P @ A.T + Q
+        x_p[t], P_p[t] = x, P
+        S = P + R
+        K = np.linalg.solve(S, P).T  # P S^-1, with P and S symmetric
+        x = x + K @ (obs[t] - x)
+        IK = eye - K
+        P = IK @ P @ IK.T + K @ R @ K.T
+        x_f[t], P_f[t] = x, P
+    x_s = np.empty((n, d))
+    x_s[-1] = x_f[-1]
+    P_s = P_f[-1]
+    for t in range(n - 2, -1, -1):
+        J = np.linalg.solve(P_p[t + 1], A @ P_f[t]).T
+        x_s[t] = x_f[t] + J @ (x_s[t + 1] - x_p[t + 1])
+        P_s = P_f[t] + J @ (P_s - P_p[t + 1]) @ J.T
+    return x_s

@@ -15,13 +15,12 @@ from larkspur.operators.geo import nearest_site
 from larkspur.operators.knn import knn_classify
 from larkspur.operators.ranking import ordered_positions, top_ties
 from larkspur.operators.smoothing import (
+    KalmanModel,
     kalman_by_series,
-    kalman_chunk_maps,
-    kalman_chunk_smooth,
-    kalman_smooth_numpy,
     lowess_by_series,
     lowess_numpy,
 )
+from tests.helpers import kalman_smooth_numpy
 
 
 # ---------------------------------------------------------------- distributions
@@ -292,7 +291,8 @@ def test_kalman_matches_joint_gaussian_solve():
 def _chunk_states_by_hand(obs, A, Q, R, P0, size):
     """Stitches a series from chunks of ``size`` the way the chunked job does, without Spark."""
     starts = list(range(0, len(obs), size))
-    maps = [kalman_chunk_maps(obs[s:s + size], A, Q, R, P0, s, s == starts[-1]) for s in starts]
+    model = KalmanModel(A, Q, R, P0)
+    maps = [model.boundary_maps(obs[s:s + size], s, s == starts[-1]) for s in starts]
     x_in, x = [], np.zeros(A.shape[0])
     for M, c, *_ in maps:
         x_in.append(x)
@@ -303,12 +303,34 @@ def _chunk_states_by_hand(obs, A, Q, R, P0, size):
         _, _, Bs, Bi, b = maps[i]
         nxt = Bs @ nxt + Bi @ x_in[i] + b
     parts = [
-        kalman_chunk_smooth(obs[s:s + size], A, Q, R, P0, s, x_in[i], x_next[i], s == starts[-1])
+        model.smooth(obs[s:s + size], s, x_in[i] if s else None, None if s == starts[-1] else x_next[i])[1]
         for i, s in enumerate(starts)
     ]
     return np.vstack(parts)
 
 
+@pytest.mark.parametrize("n", [1, 2, 3, 30, 700])
+def test_settled_gains_equal_step_by_step_smoothing(n):
+    rng = np.random.default_rng(n)
+    models = [
+        ([[0.99, 0.5, 0.2, -0.001], [0.1, 0.4, 2.1, 0.0], [0.0, 0.0, 0.95, 0.0], [0.0, 0.0, 0.0, 1.0]], [0.5, 1, 0.5, 10], [3, 10, 1, 100]),
+        ([[1.0, 0.3], [0.0, 1.0]], [0.01, 0.0], [1.0, 1.0]),  # never quite settles
+    ]
+    for A, q, r in models:
+        A, Q, R = np.array(A), np.diag(np.square(q)).astype(float), np.diag(np.square(r)).astype(float)
+        model = KalmanModel(A, Q, R, np.eye(len(A)))
+        for _ in range(2):
+            obs = np.cumsum(rng.normal(0, 1, (n, len(A))), axis=0) * r
+            whole = kalman_smooth_numpy(obs, A, Q, R, obs[0], np.eye(len(A)))
+            assert np.allclose(model.smooth(obs)[1], whole, rtol=1e-9, atol=1e-9)
+
+
+def test_gains_are_computed_once_for_a_long_series():
+    model = KalmanModel(np.eye(2) * 0.9, np.eye(2), np.eye(2), np.eye(2))
+    assert model.smooth(np.ones((200_000, 2)))[1].shape == (200_000, 2)
+    assert model.settled and len(model.forward) < 100
+
+
 @pytest.mark.parametrize("size", [1, 3, 7, 40])
 def test_kalman_chunks_stitch_to_the_whole_series(size):
     rng = np.random.default_rng(8)

@@ -639,7 +639,7 @@ def test_colour_knn_matches_brute_force_on_the_grid(spark, data_dir):
 
 
 def test_kalman_smooth_job_uses_the_stated_model(spark, data_dir):
-    from larkspur.operators.smoothing import kalman_smooth_numpy
+    from tests.helpers import kalman_smooth_numpy
 
     path = f"{data_dir}/odd"
     state = ["temperature", "cpu_percent", "sys_load_1", "fan_rpm"]
@@ -657,7 +657,7 @@ def test_kalman_smooth_job_uses_the_stated_model(spark, data_dir):
 
 
 def test_smoothed_track_job_uses_the_stated_model(spark, data_dir):
-    from larkspur.operators.smoothing import kalman_smooth_numpy
+    from tests.helpers import kalman_smooth_numpy
 
     path = f"{data_dir}/odd"
     A = np.array([[1, 0, 5e-7, 34e-7], [0, 1, -49e-7, 9e-7], [0, 0, 1, 0], [0, 0, 0, 1]], dtype=float)
@@ -687,7 +687,7 @@ def test_lowess_job_fits_each_host_whole(spark, data_dir):
 
 
 def test_learned_smoothing_job_uses_the_learned_transition(spark, data_dir):
-    from larkspur.operators.smoothing import kalman_smooth_numpy
+    from tests.helpers import kalman_smooth_numpy
 
     path = f"{data_dir}/odd"
     feats = ["temperature", "cpu_percent", "fan_rpm", "sys_load_1", "cpu_freq"]
