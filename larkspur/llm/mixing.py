@@ -23,6 +23,7 @@ DOMAINS = {"reference": ("src1", "src2", "src3"), "forums": ("src4", "src5", "sr
 #: Target weights of domains and languages. Values without one get their natural share.
 WEIGHTS = {"domain": {"web": 0.6, "reference": 0.2, "forums": 0.2}, "lang": {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}}
 UNKNOWN = "unknown"
+ROUNDING = 1e-9
 ORDER_PARTS = 1024
 
 
@@ -97,8 +98,9 @@ def mix(
     budgets = leaf_budgets(totals, weights, names, sum(totals.values()) if budget is None else budget, epochs)
     rows = []
     for path, part in budgets.items():
-        whole = min(int(part // totals[path]), epochs) if totals[path] else 1
-        rows.append((*path, whole, int(part - whole * totals[path])))
+        # A budget that rounding left just short of a whole epoch still buys it.
+        whole = min(int(part / totals[path] + ROUNDING), epochs) if totals[path] else 1
+        rows.append((*path, whole, max(int(part - whole * totals[path] + ROUNDING), 0)))
     schema = ", ".join(f"{n} string" for n in names) + ", whole int, rest long"
     plan = spark.createDataFrame(rows, schema).select(F.struct(*names).alias("leaf"), "whole", "rest")
 

@@ -9,7 +9,9 @@ log-likelihood ratio favours the random model clearly.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,11 +78,14 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def random_spans(text: str, ratio: np.ndarray, known: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Tokens that the Markov models take for random, apart from those that overlap known spans."""
-    found = []
+    """Tokens that the Markov models take for random, apart from those that overlap known spans (in order)."""
+    found, passed, covered = [], 0, 0
     for run in LONG_RUN.finditer(text):
         start, end = run.span()
-        if any(s < end and start < e for s, _, e in known):
+        while passed < len(known) and known[passed][0] < end:
+            covered = max(covered, known[passed][2])
+            passed += 1
+        if covered > start:
             continue
         code = _codes(run[0])
         if ratio[code[:-1], code[1:]].sum() >= LEAST_RATIO:
@@ -92,7 +97,7 @@ def training_tokens(documents: DataFrame, text: str = "text", most_documents: in
     """Labelled tokens from about ``most_documents`` documents.
 
     Values that the patterns find are secrets; words of eight letters or more
-    are ordinary identifiers.
+    are ordinary identifiers, as they stand and in capitals.
     """
     word = re.compile(r"[A-Za-z_]{8,}")
 
@@ -101,6 +106,7 @@ def training_tokens(documents: DataFrame, text: str = "text", most_documents: in
             for content in batch.column("text").to_pylist():
                 secrets = [re.split("[:= \"']", content[s:e])[-1] for s, _, e in base_spans(content)]
                 plain = word.findall(content)
+                plain += [found.upper() for found in plain]
                 labels = [True] * len(secrets) + [False] * len(plain)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(secrets + plain, pa.string()), pa.array(labels, pa.bool_())], ["token", "secret"]
@@ -112,6 +118,17 @@ def training_tokens(documents: DataFrame, text: str = "text", most_documents: in
     return sample.mapInArrow(tokens, "token string, secret boolean")
 
 
+def random_tokens(spark: SparkSession, each: int = 500, seed: int = 1) -> DataFrame:
+    """Labelled random strings of the alphabets that keys are written in, ``each`` of every one.
+
+    The secrets of a corpus may all be of one kind; these stand for the others.
+    """
+    rng, capitals, small, digits = random.Random(seed), string.ascii_uppercase, string.ascii_lowercase, string.digits
+    alphabets = (capitals + digits, small + digits, capitals + small + digits, capitals + small + digits + "+/", capitals + small + digits + "-_")
+    rows = [("".join(rng.choices(signs, k=rng.randint(16, 48))), True) for signs in alphabets for _ in range(each)]
+    return spark.createDataFrame(rows, "token string, secret boolean")
+
+
 def find_secrets(documents: DataFrame, ratio: np.ndarray, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The secrets of every document.
 
@@ -147,6 +164,6 @@ def find_secrets(documents: DataFrame, ratio: np.ndarray, doc_id: str = "doc_id"
 
 
 def secrets_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets of all documents, with character models learned from the documents themselves."""
+    """The secrets of all documents, with character models learned from the documents and from random strings."""
     documents = read_documents(spark, sf_dir)
-    return find_secrets(documents, learn_ratio(training_tokens(documents)))
+    return find_secrets(documents, learn_ratio(training_tokens(documents).union(random_tokens(spark))))

@@ -164,6 +164,29 @@ def test_secrets(spark, documents):
     assert secret_scan.find_secrets(documents, ratio).count() == documents.count()
 
 
+def test_random_tokens_of_every_alphabet_are_found(spark):
+    # Made-up keys, and made-up prose to learn ordinary words from.
+    rng = np.random.default_rng(8)
+    prose = [" ".join("".join(rng.choice(["tion", "er", "an", "ing", "st", "or", "al"], 5)) for _ in range(60)) for _ in range(40)]
+    learned = secret_scan.training_tokens(spark.createDataFrame([(t,) for t in prose], "text string"))
+    ratio = secret_scan.learn_ratio(learned.union(secret_scan.random_tokens(spark)))
+    capitals, mixed = list("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"), list("ABCDEFGHIJKLMnopqrstuvwxyz0123456789")
+    for signs in (capitals, mixed):
+        keys = ["".join(rng.choice(signs, 24)) for _ in range(200)]
+        found = secret_scan.random_spans(" ".join(keys), ratio, [])
+        assert len(found) > 180 and found[0][2] - found[0][0] == 24
+    ordinary = " ".join(prose) + " " + " ".join(prose).upper()
+    assert len(secret_scan.random_spans(ordinary, ratio, [])) < 0.01 * len(ordinary.split())
+
+
+def test_known_spans_are_passed_over_in_one_walk():
+    ratio = np.ones((secret_scan.SYMBOLS, secret_scan.SYMBOLS))
+    text = "\n".join(["0123456789abcdef" * 2, "token=" + "Zz9" * 8, "Q" * 30] * 20_000)
+    base = secret_scan.base_spans(text)
+    found = secret_scan.random_spans(text, ratio, base)
+    assert len(base) == 40_000 and len(found) == 20_000 and {text[s:e] for s, _, e in found} == {"Q" * 30}
+
+
 def test_encoding_equals_the_library(documents, texts):
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
     found = by_id(bpe.encode_documents(documents, bpe.read_vocabulary()))
@@ -215,6 +238,13 @@ def test_mixture_keeps_to_budgets(documents, nothing, texts):
     assert mixing.mix(nothing, levels, weights).count() == 0
 
 
+def test_natural_shares_take_every_document_once(spark):
+    rows = [(i, "word " * (1 + i * i % 37), f"s{i % 331}", f"l{i % 7}") for i in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed = mixing.mix(documents, {"lang": F.col("lang"), "source": F.col("source")}, {})
+    assert sorted(r.doc_id for r in mixed.collect()) == list(range(2000))
+
+
 def test_audit_finds_each_fault(spark):
     # Made-up records; the replica has one altered, one missing and one added.
     rows = [(f"a{i % 2}", i * 9000, i, f"record {i}") for i in range(300)]
