@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.functions.expressions import haversine_m
-
-# Above this many sites the nearest-site join stops broadcasting the sites and
-# matches through spatial cells instead.
-BROADCAST_SITE_LIMIT = 250_000
+from larkspur.functions.expressions import EARTH_RADIUS_M, haversine_m
+from larkspur.session import written
 
-# Cell edge lengths (chord length on the unit sphere) tried in turn by the
-# cell join; the last is larger than the sphere, so every point is resolved.
-CELL_LEVELS = (0.004, 0.016, 0.064, 0.256, 1.024, 4.096)
+# Longest chord on the unit sphere; cells of this size hold every site near every point.
+SPHERE = 2.0
 
 
 def _unit_vector(lat, lon):
@@ -30,7 +28,6 @@ def nearest_site(
     lon: str = "longitude",
     site_lat: str = "latitude",
     site_lon: str = "longitude",
-    broadcast_limit: int = BROADCAST_SITE_LIMIT,
 ) -> DataFrame:
     """For each distinct (lat, lon) of ``points``, the nearest site by great-circle distance.
 
@@ -38,13 +35,12 @@ def nearest_site(
     (lat, lon, site_id, distance_m, carry...). Points and sites with a null
     coordinate are left out.
 
-    When the site table is at most ``broadcast_limit`` rows (counted first),
-    it is broadcast and every point is compared with every site inside its
-    own task. Larger site tables are matched through cells of 3-D unit
-    vectors: a point is compared with sites in its own and the 26 adjacent
-    cells, and its best match is accepted when it is no farther (as a chord)
-    than one cell edge, which guarantees no closer site was outside the
-    block. Points not yet resolved retry with cells four times larger.
+    Sites are matched through cells of 3-D unit vectors, about one site to a
+    cell at first: a point is compared with the sites in its own and the 26
+    adjacent cells, and its best match is accepted when it is no farther (as a
+    chord) than one cell edge, which guarantees that no closer site was
+    outside the block. Points not yet resolved are saved and retry with cells
+    four times larger. Of sites at one place only the first is compared.
     """
     coords = points.select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon")).where(
         F.col("_plat").isNotNull() & F.col("_plon").isNotNull()
@@ -55,6 +51,8 @@ def nearest_site(
         F.col(site_lon).alias("_slon"),
         *[F.col(c).alias(f"_c_{c}") for c in carry],
     ).where(F.col("_slat").isNotNull() & F.col("_slon").isNotNull())
+    rest = F.struct("_sid", *[f"_c_{c}" for c in carry])
+    s = s.groupBy("_slat", "_slon").agg(F.min_by(rest, "_sid").alias("_s")).select("_slat", "_slon", "_s.*")
 
     def best_of(candidates: DataFrame) -> DataFrame:
         dist = haversine_m("_plat", "_plon", "_slat", "_slon")
@@ -74,18 +72,14 @@ def nearest_site(
             *[F.col(f"_b._c_{c}").alias(c) for c in carry],
         )
 
-    n_sites = s.count()
-    if n_sites <= broadcast_limit:
-        return finish(best_of(coords.crossJoin(F.broadcast(s))))
-
     sx, sy, sz = _unit_vector("_slat", "_slon")
     px, py, pz = _unit_vector("_plat", "_plon")
-    s3 = s.select("*", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz"))
-    pending = coords.select("*", px.alias("_px"), py.alias("_py"), pz.alias("_pz"))
+    s3 = written(s.select("*", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz")), "sites")
+    pending = written(coords.select("*", px.alias("_px"), py.alias("_py"), pz.alias("_pz")), "points")
     resolved = []
     offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
-    for i, edge in enumerate(CELL_LEVELS):
-        last = i == len(CELL_LEVELS) - 1
+    edge = math.sqrt(4 * math.pi / max(s3.count(), 1))
+    while True:
         site_cells = s3.select(
             "*",
             F.floor(F.col("_sx") / edge).alias("_cx"),
@@ -105,13 +99,16 @@ def nearest_site(
             )
         )
         cand = probe.join(site_cells, on=["_cx", "_cy", "_cz"])
-        best = best_of(cand)
-        if last:
+        best = written(best_of(cand), "nearest")
+        if edge > SPHERE:
             resolved.append(best)
             break
-        ok = best.where(F.col("_b._d") <= 2 * 6_371_000.0 * F.asin(F.lit(edge / 2.0)))
+        ok = best.where(F.col("_b._d") <= 2 * EARTH_RADIUS_M * math.asin(edge / 2.0))
         resolved.append(ok)
-        pending = pending.join(ok.select("_plat", "_plon"), on=["_plat", "_plon"], how="left_anti")
+        pending = written(pending.join(ok.select("_plat", "_plon"), on=["_plat", "_plon"], how="left_anti"), "points")
+        if pending.isEmpty():
+            break
+        edge *= 4
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)

@@ -10,11 +10,12 @@ is the only thing that reaches the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,44 +107,48 @@ def min_max_scale(df: DataFrame, features: str, dim: int, fit_rows: DataFrame |
 # ---------------------------------------------------------------- PCA
 
 
+def cross_products(df: DataFrame, features: str, dim: int) -> np.ndarray:
+    """X'X over all rows, X being the features with a leading 1: row count, sums and products in one pass.
+
+    Each task adds up its own rows; only sums per cell of the matrix are
+    shuffled and returned.
+    """
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((dim + 1, dim + 1))
+        for batch in batches:
+            rows = np.ones((len(batch), dim + 1))
+            rows[:, 1:] = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+            total += rows.T @ rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["cell", "total"])
+
+    cells = df.select(features).mapInArrow(add_up, "cell long, total double").groupBy("cell").agg(F.sum("total").alias("total"))
+    found = cells.toArrow()
+    return np.bincount(found["cell"].to_numpy(), found["total"].to_numpy(), (dim + 1) ** 2).reshape(dim + 1, dim + 1)
+
+
 def pca_2d(df: DataFrame, features: str, dim: int) -> DataFrame:
     """Centred scores on the first two principal components (pc1, pc2).
 
-    The mean vector and the covariance matrix are aggregated on Spark (a
-    dim x dim result); the eigenvectors come from that small matrix. Each
-    component's largest-magnitude loading is made positive.
+    ``features`` is an array of ``dim`` numbers of similar scale, without
+    nulls. It is read once for the fit and once for the scores. The
+    eigenvectors come from the small covariance matrix, and each component's
+    largest-magnitude loading is made positive. A single row scores 0.
     """
-    means = df.agg(F.array(*[F.avg(F.col(features)[i]) for i in range(dim)]).alias("_mu"))
-    centred = df.crossJoin(F.broadcast(means)).withColumn(
-        "_c", F.zip_with(F.col(features), F.col("_mu"), lambda x, m: x - m)
-    )
-    from pyspark.ml.functions import array_to_vector
-
-    vec = centred.select(array_to_vector("_c").alias("v"))
-    n_rows = vec.count()
-    if n_rows < 2:
-        return centred.select(*[c for c in df.columns], F.lit(0.0).alias("pc1"), F.lit(0.0).alias("pc2")).drop(features)
-    from pyspark.ml.feature import PCA
-
-    model = PCA(k=min(2, dim), inputCol="v", outputCol="p").fit(vec)
-    comps = model.pc.toArray()
-    signs = []
-    for j in range(comps.shape[1]):
-        col_j = comps[:, j]
-        signs.append(1.0 if col_j[np.argmax(np.abs(col_j))] >= 0 else -1.0)
-    comps = comps * np.array(signs)[None, :]
-    pc = [
-        F.aggregate(
-            F.zip_with(F.col("_c"), F.array(*[F.lit(float(v)) for v in comps[:, j]]), lambda a, b: a * b),
-            F.lit(0.0),
-            lambda acc, x: acc + x,
-        )
-        for j in range(comps.shape[1])
-    ]
-    if len(pc) < 2:
-        pc.append(F.lit(0.0))
+    products = cross_products(df, features, dim)
+    n = products[0, 0]
+    means = products[0, 1:] / max(n, 1)
     keep = [c for c in df.columns if c != features]
-    return centred.select(*keep, pc[0].alias("pc1"), pc[1].alias("pc2"))
+    if n < 2:
+        return df.select(*keep, F.lit(0.0).alias("pc1"), F.lit(0.0).alias("pc2"))
+    _, vectors = np.linalg.eigh(products[1:, 1:] / n - np.outer(means, means))
+    scores = []
+    for loading in vectors.T[::-1][:2]:
+        loading = loading * np.sign(loading[np.argmax(np.abs(loading))])
+        parts = F.zip_with(features, F.array(*map(F.lit, loading.tolist())), lambda x, w: x * w)
+        scores.append(F.aggregate(parts, F.lit(-float(means @ loading)), lambda total, x: total + x))
+    scores += [F.lit(0.0)] * (2 - len(scores))
+    return df.select(*keep, scores[0].alias("pc1"), scores[1].alias("pc2"))
 
 
 # ---------------------------------------------------------------- k-means

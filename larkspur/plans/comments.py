@@ -21,6 +21,7 @@ from larkspur.functions.expressions import (
 )
 from larkspur.operators import inference
 from larkspur.operators.aggregates import equal_width_histogram, shares_with_empty_levels
+from larkspur.session import written
 from larkspur.sources.tables import COMMENTS_SCHEMA, read_table
 
 MAX_RATING = 25.0
@@ -269,13 +270,8 @@ def rating_trend(ratings: DataFrame) -> DataFrame:
     re-expressed per year from the earliest instant.
     """
     t = F.unix_micros("created").cast("double") / 1e6
-    fit = inference.linear_trend(ratings.select(t.alias("t"), "rating"), "t", "rating")
-    extent = ratings.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("created").alias("first_created"),
-        F.max("created").alias("last_created"),
-    )
-    both = extent.crossJoin(fit)
+    extent = {"rows": F.count(F.lit(1)), "first_created": F.min("created"), "last_created": F.max("created")}
+    both = inference.linear_trend(ratings.select(t.alias("t"), "rating", "created"), "t", "rating", also=extent)
     t0 = F.unix_micros("first_created").cast("double") / 1e6
     return both.select(
         F.col("rows").alias("n"),
@@ -369,6 +365,8 @@ def rating_band_mix_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_residual_histogram(ratings: DataFrame, bins: int = 50) -> DataFrame:
+    """Residuals of the trend in equal bins; the rated comments are kept, so that the dump is read once."""
+    ratings = written(ratings, "ratings")
     return equal_width_histogram(rating_residuals(ratings), "residual", bins)
 
 

@@ -489,7 +489,7 @@ def _scaled_labelled(features: DataFrame) -> DataFrame:
 
 
 def weather_pca(features: DataFrame) -> DataFrame:
-    return pca_2d(_scaled_labelled(features), "scaled", N_FEATURES).select("station", "year", "pc1", "pc2")
+    return pca_2d(_scaled_labelled(features).checkpoint(), "scaled", N_FEATURES).select("station", "year", "pc1", "pc2")
 
 
 def weather_pca_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -168,7 +168,8 @@ def test_ordered_positions_match_a_window(spark):
 # ---------------------------------------------------------------- nearest site
 
 
-def test_nearest_site_cells_agree_with_broadcast(spark):
+@pytest.mark.parametrize("n_sites", [1, 7, 60])
+def test_nearest_site_equals_distances_to_all_sites(spark, n_sites):
     rng = np.random.default_rng(7)
     sites = pd.DataFrame(
         {
@@ -181,17 +182,22 @@ def test_nearest_site_cells_agree_with_broadcast(spark):
     # Invented points, including a pole, the date line and a point on a site.
     pts = pd.DataFrame(
         {
-            "latitude": list(rng.uniform(-89, 89, 40)) + [90.0, 0.0, sites.latitude[5]],
-            "longitude": list(rng.uniform(-180, 180, 40)) + [0.0, 180.0, sites.longitude[5]],
+            "latitude": list(rng.uniform(-89, 89, 40)) + [90.0, 0.0, sites.latitude[0]],
+            "longitude": list(rng.uniform(-180, 180, 40)) + [0.0, 180.0, sites.longitude[0]],
         }
     )
-    s, p = spark.createDataFrame(sites), spark.createDataFrame(pts)
-    fast = nearest_site(p, s, "station", ["avg_tmax"]).toPandas()
-    cells = nearest_site(p, s, "station", ["avg_tmax"], broadcast_limit=0).toPandas()
-    a = fast.sort_values(["latitude", "longitude"]).reset_index(drop=True)
-    b = cells.sort_values(["latitude", "longitude"]).reset_index(drop=True)
-    assert list(a.station) == list(b.station)
-    assert np.allclose(a.distance_m, b.distance_m)
+    sites = sites.head(n_sites)
+    # A second site at the same place comes later by name, and so is never chosen.
+    s = spark.createDataFrame(pd.concat([sites, sites.assign(station="T" + sites.station)]))
+    found = nearest_site(spark.createDataFrame(pts), s, "station", ["avg_tmax"]).toPandas()
+    assert len(found) == len(pts)
+    lat, lon = np.radians(sites.latitude.to_numpy()), np.radians(sites.longitude.to_numpy())
+    for row in found.itertuples():
+        p, q = math.radians(row.latitude), math.radians(row.longitude)
+        a = np.sin((lat - p) / 2) ** 2 + np.cos(lat) * math.cos(p) * np.sin((lon - q) / 2) ** 2
+        distance = 2 * 6_371_000 * np.arcsin(np.sqrt(a))
+        assert row.station == sites.station[distance.argmin()] and row.avg_tmax == sites.avg_tmax[distance.argmin()]
+        assert row.distance_m == pytest.approx(distance.min(), abs=1e-3)
 
 
 # ---------------------------------------------------------------- kNN
@@ -495,3 +501,21 @@ def test_anchor_lowess_stays_close_to_exact_lowess(spark):
     assert len(got) == len(x)
     assert np.max(np.abs(got["smoothed"].to_numpy() - exact)) < 0.05
     assert np.sqrt(np.mean((got["smoothed"].to_numpy() - truth) ** 2)) < 0.05
+
+
+# ---------------------------------------------------------------- principal components
+
+
+def test_principal_components_equal_a_decomposition_of_all_rows(spark):
+    from larkspur.operators.models import pca_2d
+
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(80, 4)) @ rng.normal(size=(4, 4)) + 5
+    df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "id long, f array<double>").repartition(3)
+    found = pca_2d(df, "f", 4).toPandas().sort_values("id")
+    centred = rows - rows.mean(0)
+    for name, loading in zip(("pc1", "pc2"), np.linalg.svd(centred)[2], strict=False):
+        wanted = centred @ (loading * np.sign(loading[np.abs(loading).argmax()]))
+        assert np.allclose(found[name], wanted, atol=1e-9)
+    assert [tuple(r) for r in pca_2d(df.limit(1), "f", 4).select("pc1", "pc2").collect()] == [(0.0, 0.0)]
+    assert pca_2d(df.limit(0), "f", 4).count() == 0
