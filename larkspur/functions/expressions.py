@@ -111,14 +111,14 @@ def log_request(line) -> Column:
 
     def read(parts: Column) -> Column:
         field = {name: F.get(parts, F.lit(i)) for i, name in enumerate(LOG_FIELDS)}
-        has = lambda name, form: field[name].rlike(f"^{form}$")
+        has = lambda name, form: field[name].rlike(rf"^{form}\z")
         well_formed = F.size(parts) == len(LOG_FIELDS)
         for name in ("host", "time", "path"):
             well_formed &= (field[name] != "") & ~field[name].rlike(r"\s")
         well_formed &= (field["identity"] == "-") & (field["user"] == "-")
         well_formed &= field["time"].startswith("[") & (F.length(field["time"]) > 1) & has("zone", r"[-+]\d+\]")
         well_formed &= has("method", '"[A-Z]+') & has("protocol", r'HTTP/\d\.\d"')
-        well_formed &= has("status", r"\d+") & has("bytes", r"\d+") & ~field["bytes"].endswith("\n")
+        well_formed &= has("status", r"\d+") & has("bytes", r"\d+")
         kept = {"host": field["host"], "time": F.ltrim(field["time"], F.lit("[")), "zone": F.rtrim(field["zone"], F.lit("]")), "bytes": field["bytes"]}
         return F.when(well_formed, F.struct(*[value.alias(name) for name, value in kept.items()]))
 
