@@ -23,10 +23,10 @@ def _keep(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language can be told; a missing language is filled in."""
     found = language_id.predict_language(docs, language_id.learn_languages(docs))
-    found = found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(F.col("doc_id").alias("_id"), "lang_pred")
-    found = found.groupBy("_id").agg(F.min("lang_pred").alias("_lang"))
-    lang = F.coalesce("lang", "_lang").alias("lang")
-    return docs.join(found, F.col("doc_id") == F.col("_id")).select(*[lang if c == "lang" else F.col(c) for c in docs.columns])
+    found = found.filter(F.col("lang_pred") != language_id.UNDETERMINED).groupBy("doc_id").agg(F.min("lang_pred").alias("lang_pred"))
+    rows = docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id") == F.col("doc_id"))
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return rows.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
