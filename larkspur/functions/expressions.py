@@ -102,7 +102,7 @@ def nan_to_null(c) -> Column:
 
 
 def log_request(line) -> Column:
-    """The fields of an access-log line that are worth keeping (host, time, zone and bytes), or null.
+    """The fields of an access-log line that are worth keeping (host, time, zone, page and bytes), or null.
 
     Every field of the line must be there and have its own form: no identity
     and no user (both ``-``), the time and its offset in brackets, the request
@@ -119,7 +119,8 @@ def log_request(line) -> Column:
         well_formed &= field["time"].startswith("[") & (F.length(field["time"]) > 1) & has("zone", r"[-+]\d+\]")
         well_formed &= has("method", '"[A-Z]+') & has("protocol", r'HTTP/\d\.\d"')
         well_formed &= has("status", r"\d+") & has("bytes", r"\d+")
-        kept = {"host": field["host"], "time": F.ltrim(field["time"], F.lit("[")), "zone": F.rtrim(field["zone"], F.lit("]")), "bytes": field["bytes"]}
+        kept = {"host": field["host"], "time": F.ltrim(field["time"], F.lit("[")), "zone": F.rtrim(field["zone"], F.lit("]"))}
+        kept |= {"page": field["path"], "bytes": field["bytes"]}
         return F.when(well_formed, F.struct(*[value.alias(name) for name, value in kept.items()]))
 
     # The line is split once, however often its parts are looked at.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.colour import lab_to_rgb_clipped, name_to_rgb, rgb_to_hsv, rgb_to_lab
 from larkspur.operators.knn import knn_classify
 from larkspur.operators.models import gaussian_nb_classify, gaussian_nb_fit, holdout_split
+from larkspur.session import written
 from larkspur.sources.tables import read_table
 
 SPLIT_SEED = 42
@@ -213,7 +214,7 @@ def _fit_forests(train: DataFrame, feature_sets: list[list[str]], trees: int, de
 def colour_forest(
     colours: DataFrame, trees: int = FOREST_TREES, depth: int = FOREST_DEPTH, seed: int = FOREST_SEED
 ) -> DataFrame:
-    data = _split_features(colours).persist()
+    data = written(_split_features(colours), "colour-features")
     train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
     fit_rgb, fit_hsv = _fit_forests(train, [RGB_SCALED, HSV], trees, depth, seed)
     rgb = fit_rgb(valid).select(F.lit("forest_rgb").alias("model"), "R", "G", "B", "Label", "prediction")
@@ -228,7 +229,7 @@ def colour_forest_query(spark: SparkSession, folder: str) -> DataFrame:
 def colour_models(colours: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame, DataFrame]:
     """Six classifiers on one shared split: held-out accuracy of each, and each one's grid predictions."""
     spark = colours.sparkSession
-    data = _split_features(colours, seed).persist()
+    data = written(_split_features(colours, seed), "colour-features")
     train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
     grid = lab_grid(spark)
     grid_feats = with_features(
@@ -269,6 +270,13 @@ def colour_models(colours: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame
     return acc, grids
 
 
+def write_colour_models(colours: DataFrame, accuracy_path: str, grid_path: str) -> None:
+    """Fit the six classifiers once; write their accuracies as CSV and their predictions for the grid as Parquet."""
+    accuracies, grids = colour_models(colours)
+    accuracies.orderBy("model").write.csv(accuracy_path, header=True)
+    grids.write.parquet(grid_path)
+
+
 def colour_model_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
     accuracies, _ = colour_models(read_colours(spark, folder))
     return accuracies

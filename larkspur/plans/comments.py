@@ -73,8 +73,8 @@ def subreddit_averages(comments: DataFrame) -> DataFrame:
 
 def write_subreddit_averages(averages: DataFrame, by_name_path: str, by_score_path: str) -> None:
     """Write the averages twice as header-less CSV: by community name and by mean score, highest first."""
-    averages.orderBy("subreddit").write.mode("overwrite").csv(by_name_path)
-    averages.orderBy(F.col("average_score").desc(), "subreddit").write.mode("overwrite").csv(by_score_path)
+    averages.orderBy("subreddit").write.csv(by_name_path)
+    averages.orderBy(F.col("average_score").desc(), "subreddit").write.csv(by_score_path)
 
 
 SUBREDDIT_AVERAGES_SQL = """
@@ -125,7 +125,7 @@ def best_relative_comment_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_best_relative(best: DataFrame, path: str) -> None:
-    best.write.mode("overwrite").json(path)
+    best.write.json(path)
 
 
 # ---------------------------------------------------------------- score lists
@@ -210,7 +210,7 @@ def community_keywords_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_word_count(counts: DataFrame, path: str) -> None:
-    counts.orderBy(F.col("count").desc(), "word").write.mode("overwrite").csv(path, compression="none")
+    counts.orderBy(F.col("count").desc(), "word").write.csv(path, compression="none")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larkspur.plans.comments import read_comments
@@ -141,3 +141,92 @@ FROM s JOIN n x ON x.subreddit = community_a JOIN n y ON y.subreddit = community
 
 def community_overlap_query(spark: SparkSession, folder: str) -> DataFrame:
     return community_overlap(read_comments(spark, folder))
+
+
+# ---------------------------------------------------------------- authors who stay
+
+
+def author_retention(comments: DataFrame) -> DataFrame:
+    """For the authors who began in each month, how many still write one, two and more months later.
+
+    Months are calendar months in UTC. An author counts in every month with a
+    comment, also after a pause. Comments without a whole number as their time
+    are left out.
+    """
+    created = F.timestamp_seconds(F.col("created_utc").try_cast("long"))
+    month = F.year("created") * 12 + F.month("created") - 1
+    active = by_known_authors(comments).select("author", created.alias("created")).where(F.col("created").isNotNull())
+    # An author's set holds a number for each month, however much they write.
+    authors = active.select("author", month.alias("month")).groupBy("author").agg(F.min("month").alias("began"), F.collect_set("month").alias("months"))
+    counted = authors.select("began", F.explode("months").alias("month")).groupBy("began", "month").agg(F.count(F.lit(1)).alias("active_authors"))
+    size = F.max(F.when(F.col("month") == F.col("began"), F.col("active_authors"))).over(Window.partitionBy("began"))
+    return counted.select(
+        F.make_date(F.floor(F.col("began") / 12).cast("int"), F.col("began") % 12 + 1, F.lit(1)).alias("cohort"),
+        (F.col("month") - F.col("began")).cast("int").alias("month_number"),
+        size.alias("authors"),
+        "active_authors",
+        (F.col("active_authors") / size).alias("share"),
+    )
+
+
+AUTHOR_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT author, date_trunc('month', make_timestamp(TRY_CAST(created_utc AS BIGINT) * 1000000))::DATE AS month
+           FROM comments WHERE author <> '[deleted]' AND TRY_CAST(created_utc AS BIGINT) IS NOT NULL),
+c AS (SELECT author, month, min(month) OVER (PARTITION BY author) AS cohort FROM a),
+n AS (SELECT cohort, count(DISTINCT author)::BIGINT AS authors FROM c GROUP BY cohort)
+SELECT cohort, date_diff('month', cohort, month)::INT AS month_number, authors, count(*)::BIGINT AS active_authors, count(*) / authors AS share
+FROM c JOIN n USING (cohort) GROUP BY cohort, month, authors
+"""
+
+
+def author_retention_query(spark: SparkSession, folder: str) -> DataFrame:
+    return author_retention(read_comments(spark, folder))
+
+
+# ---------------------------------------------------------------- discussions
+
+
+def discussion_trees(comments: DataFrame) -> DataFrame:
+    """Where each comment's chain of replies starts, how deep it lies and how many replies follow below it.
+
+    The root is the first parent that is no comment of the table. Comments in
+    a loop of parents, or below one, have null root, depth and replies. A
+    comment whose parent is missing starts a discussion with a null root.
+
+    Each step doubles the distance that every comment looks up its chain, so a
+    chain of a million replies takes twenty steps. ``replies`` then holds all
+    comments below that are nearer than the distance. The search ends when a
+    step reaches no further root: what is left runs in loops.
+    """
+    named = comments.where(F.col("name").isNotNull()).groupBy("name").agg(F.min("parent_id").alias("parent"))
+    named = written(named, "parents")
+    known = named.select(F.col("name").alias("parent"), F.lit(True).alias("known"))
+    above = F.when(F.col("known"), F.col("parent"))
+    start = named.join(known, "parent", "left").select(
+        "name", above.alias("above"), F.when(F.col("known").isNull(), F.col("parent")).alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(0).cast("long").alias("replies")
+    )
+    state, left = written(start, "discussions"), None
+    while (climbing := state.where("above IS NOT NULL").count()) not in (0, left):
+        left = climbing
+        reached = state.select(F.col("name").alias("above"), F.struct("above", "root", "depth").alias("next"))
+        moved = state.where("above IS NOT NULL").join(reached, "above").select("name", "next.above", "next.root", (F.col("depth") + F.col("next.depth")).alias("depth"), "replies")
+        below = state.where("above IS NOT NULL").groupBy(F.col("above").alias("name")).agg(F.sum(F.col("replies") + 1).alias("more"))
+        joined = state.where("above IS NULL").unionByName(moved).join(below, "name", "left")
+        state = written(joined.select("name", "above", "root", "depth", (F.col("replies") + F.coalesce("more", F.lit(0))).alias("replies")), "discussions")
+    ended = lambda name: F.when(F.col("above").isNull(), F.col(name)).alias(name)
+    return state.select("name", ended("root"), ended("depth"), ended("replies"))
+
+
+DISCUSSION_TREES_SQL = """
+WITH RECURSIVE p AS (SELECT name, min(parent_id) AS parent FROM comments WHERE name IS NOT NULL GROUP BY name),
+d AS (SELECT name, parent, parent AS root, 1::BIGINT AS depth FROM p WHERE NOT EXISTS (SELECT 1 FROM p q WHERE q.name = p.parent)
+      UNION ALL SELECT p.name, p.parent, root, depth + 1 FROM p JOIN d ON p.parent = d.name),
+a AS (SELECT name, parent FROM d UNION ALL SELECT a.name, p.parent FROM a JOIN p ON p.name = a.parent),
+r AS (SELECT parent AS name, count(*)::BIGINT AS replies FROM a GROUP BY parent)
+SELECT p.name, root, depth, CASE WHEN depth IS NOT NULL THEN coalesce(replies, 0) END AS replies
+FROM p LEFT JOIN d USING (name) LEFT JOIN r USING (name)
+"""
+
+
+def discussion_trees_query(spark: SparkSession, folder: str) -> DataFrame:
+    return discussion_trees(read_comments(spark, folder))

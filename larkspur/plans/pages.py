@@ -86,7 +86,7 @@ SELECT p.hour, p.title, p.views FROM p JOIN m USING (hour, views)
 
 
 def write_top_pages(top: DataFrame, path: str) -> None:
-    top.orderBy("hour", "title").write.mode("overwrite").csv(path)
+    top.orderBy("hour", "title").write.csv(path)
 
 
 def top_page_per_hour_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +221,7 @@ def language_views_comparison(pagecounts: DataFrame) -> DataFrame:
 def language_views_comparison_query(spark: SparkSession, folder: str) -> DataFrame:
     """Reports the p-value of the one-way ANOVA to the log, then compares the pairs."""
     pagecounts = read_pagecount_table(spark, folder)
-    LOG.info("one-way ANOVA of views across languages: p = %s", language_views_anova(pagecounts).first()["p_value"])
+    LOG.warning("one-way ANOVA of views across languages: p = %s", language_views_anova(pagecounts).first()["p_value"])
     return language_views_comparison(pagecounts)
 
 
@@ -234,6 +234,4 @@ def write_pagecount_files(pagecounts: DataFrame, folder: str) -> None:
         F.coalesce(F.col("views").cast("string"), F.lit("")),
         F.coalesce(F.col("bytes").cast("string"), F.lit("")),
     )
-    pagecounts.select("hour_file", line.alias("value")).repartition("hour_file").write.mode(
-        "overwrite"
-    ).partitionBy("hour_file").text(folder)
+    pagecounts.select("hour_file", line.alias("value")).repartition("hour_file").write.partitionBy("hour_file").text(folder)

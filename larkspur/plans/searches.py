@@ -68,7 +68,7 @@ FROM searches GROUP BY 1
 
 def write_search_buckets(buckets: DataFrame, path: str) -> None:
     """CSV sorted by bucket in at most two files (the result has at most ten rows)."""
-    buckets.orderBy("bucket").coalesce(2).write.mode("overwrite").csv(path)
+    buckets.orderBy("bucket").coalesce(2).write.csv(path)
 
 
 def search_buckets_query(spark: SparkSession, folder: str) -> DataFrame:

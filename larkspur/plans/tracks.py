@@ -233,7 +233,13 @@ def smoothed_track_export_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_gpx_documents(documents: DataFrame, path: str, key: str = "track_id") -> None:
     """One file per track: a ``key=<id>`` folder holding that track's document."""
-    documents.select(key, "document").repartition(key).write.mode("overwrite").partitionBy(key).text(path)
+    documents.select(key, "document").repartition(key).write.partitionBy(key).text(path)
+
+
+def report_track_distances(points: DataFrame, phone: DataFrame, gpx_path: str) -> DataFrame:
+    """Write every smoothed track as a GPX file and return the lengths before and after smoothing, for a report."""
+    write_gpx_documents(smoothed_track_export(points, phone), gpx_path)
+    return format_distances(track_distance(points, phone))
 
 
 _GPX_POINT = T.StructType(
@@ -529,6 +535,4 @@ def write_walk_outputs(fused: DataFrame, gpx_path: str, csv_path: str) -> None:
         order="o",
     )
     write_gpx_documents(docs, gpx_path)
-    fused.select("track_id", "datetime", "Bx", "By").orderBy("track_id", "datetime").write.mode("overwrite").csv(
-        csv_path, header=True
-    )
+    fused.select("track_id", "datetime", "Bx", "By").orderBy("track_id", "datetime").write.csv(csv_path, header=True)

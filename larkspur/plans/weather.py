@@ -46,7 +46,7 @@ WHERE qflag IS NULL AND starts_with(station, 'CA') AND observation = 'TMAX'
 
 
 def write_clean(clean: DataFrame, path: str) -> None:
-    clean.write.mode("overwrite").json(path, compression="gzip")
+    clean.write.json(path, compression="gzip")
 
 
 def weather_etl_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +74,7 @@ FROM observations WHERE observation = 'PRCP' AND qflag IS NULL GROUP BY 1, 2
 
 def store_monthly(monthly: DataFrame, path: str) -> None:
     """Keep totals and counts together as one Parquet table for later summaries."""
-    monthly.write.mode("overwrite").parquet(path)
+    monthly.write.parquet(path)
 
 
 def _months(monthly: DataFrame) -> list[str]:
@@ -99,7 +99,7 @@ def write_monthly_pivot(monthly: DataFrame, path: str) -> None:
     """Station-by-month totals as CSV with a header."""
     months = _months(monthly)
     wide = monthly.groupBy("station").pivot("month", months).agg(F.first("total")).orderBy("station")
-    wide.write.mode("overwrite").csv(path, header=True)
+    wide.write.csv(path, header=True)
 
 
 def monthly_precipitation_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -282,7 +282,7 @@ WHERE d.rk = 1
 
 
 def write_city_temperature(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").csv(path, header=True)
+    rows.write.csv(path, header=True)
 
 
 def city_temperature_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,7 +475,7 @@ def weather_city_classifier(
 
 
 def write_predictions(predictions: DataFrame, path: str) -> None:
-    predictions.orderBy("station", "year").select("predicted_city").write.mode("overwrite").text(path)
+    predictions.orderBy("station", "year").select("predicted_city").write.text(path)
 
 
 def weather_city_classifier_query(spark: SparkSession, folder: str) -> DataFrame:

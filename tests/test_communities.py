@@ -50,3 +50,36 @@ def test_overlap_pairs_each_community_once(spark, block):
 def test_no_comments(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert communities.reply_influence(none).count() == communities.community_overlap(none).count() == 0
+
+
+def test_discussions_follow_chains_of_any_length(spark):
+    """A long chain with side replies, a loop with a tail, a comment on itself, and odd parents."""
+    rng = np.random.default_rng(8)
+    parent = {f"c{i}": f"c{i - 1}" if i else "post" for i in range(70)}
+    parent |= {f"r{i}": f"c{rng.integers(0, 70)}" for i in range(40)}
+    parent |= {"l0": "l2", "l1": "l0", "l2": "l1", "tail": "l1", "self": "self", "lost": None, "below": "lost"}
+    rows = [(name, up, "a", "x") for name, up in parent.items()]
+    rows += rows[:20] + [("c5", "zzz", "a", "x"), (None, "c3", "a", "x")]
+    found = {r.name: (r.root, r.depth, r.replies) for r in communities.discussion_trees(spark.createDataFrame(rows, SCHEMA)).collect()}
+
+    def chain(name):
+        seen = [name]
+        while parent[seen[-1]] in parent:
+            seen.append(parent[seen[-1]])
+            if len(seen) > len(parent):
+                return None
+        return seen
+
+    chains = {name: chain(name) for name in parent}
+    for name, above in chains.items():
+        replies = sum(name in other[1:] for other in chains.values() if other)
+        assert found.pop(name) == ((parent[above[-1]], len(above), replies) if above else (None, None, None))
+    assert not found
+
+
+def test_retention_counts_an_author_after_a_pause(spark):
+    at = {"jan": "1325376000", "jan_end": "1328054399", "mar": "1330560000", "next_jan": "1356998400"}
+    rows = [("a", at["jan"]), ("a", at["next_jan"]), ("b", at["jan_end"]), ("b", at["mar"]), ("c", at["mar"]), ("c", "soon"), ("d", None), ("[deleted]", at["jan"])]
+    comments = spark.createDataFrame(rows + rows, "author string, created_utc string")
+    found = sorted((str(r.cohort), r.month_number, r.authors, r.active_authors, r.share) for r in communities.author_retention(comments).collect())
+    assert found == [("2012-01-01", 0, 2, 2, 1.0), ("2012-01-01", 2, 2, 1, 0.5), ("2012-01-01", 12, 2, 1, 0.5), ("2012-03-01", 0, 1, 1, 1.0)]
