@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larkspur.session import written
+
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
@@ -86,6 +88,27 @@ def ordered_positions(
     return out.drop("_mid", "_part", "_local", "_first_local", "_offset", *[f"_o{c}" for c in group_cols])
 
 
+def running_totals(counts: DataFrame, by: Sequence[str], value: str, weight: str, name: str = "before") -> DataFrame:
+    """Adds the sum of ``weight`` over all smaller values of the same ``by`` columns (0 for the smallest).
+
+    Each (``by``, ``value``) comes once. Rows are cut into blocks along (by,
+    value), of which one task sorts each, and saved. A block starts from the
+    totals of the blocks before it, so a group of any size spreads over many
+    tasks. Null keys form a group of their own.
+    """
+    by = list(by)
+    blocks = written(counts.repartitionByRange(*by, value).withColumn("_block", F.spark_partition_id()), "blocks")
+    earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.groupBy(*by, "_block").agg(F.sum(weight).alias("_total"))
+    starts = starts.select(
+        F.struct(*by, "_block").alias("_of"), F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start")
+    )
+    smaller = Window.partitionBy(*by, "_block").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    within = blocks.withColumn("_within", F.coalesce(F.sum(weight).over(smaller), F.lit(0)))
+    same = [F.col(c).eqNullSafe(F.col("_of")[c]) for c in [*by, "_block"]]
+    return within.join(starts, same).select(*counts.columns, (F.col("_start") + F.col("_within")).alias(name))
+
+
 # Longest series (rows per key, counted first) paired with its following rows
 # by one window task; longer series are numbered by a range-partitioned sort.
 NEIGHBOUR_WINDOW_LIMIT = 5_000_000

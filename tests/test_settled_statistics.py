@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from larkspur.functions import distributions
-from larkspur.operators import inference, models
+from larkspur.operators import inference, models, ranking
 from larkspur.plans.access_logs import parse_access_log
 from larkspur.plans.searches import search_ab_report
 from larkspur.streaming import jobs
@@ -62,3 +63,24 @@ def test_a_replayed_batch_changes_nothing(spark, tmp_path):
         store(rows, number)
     found = jobs.read_top_page_table(spark, str(tmp_path / "table")).select(F.col("title"), "views")
     assert sorted(map(tuple, found.collect())) == [("A", 5), ("B", 5), ("D", 1)]
+
+
+def test_running_totals_and_medians_over_many_blocks(spark):
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"g": rng.choice(["hot", "hot", "hot", "b", None], 30_001), "v": rng.normal(size=30_001).round(3)})
+    frame = spark.createDataFrame(rows.astype(object).where(rows.notna(), None), "g string, v double")
+    rows["g"] = rows["g"].fillna("none")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # small blocks stay apart
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        counts = frame.groupBy("g", "v").agg(F.count("*").alias("n"))
+        totals = ranking.running_totals(counts, ["g"], "v", "n").toPandas().fillna({"g": "none"})
+        medians = {row.g or "none": row.median for row in inference.exact_medians(frame, "v", ["g"]).collect()}
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    own = {g: np.sort(part["v"].to_numpy()) for g, part in rows.groupby("g")}
+    assert len(totals) == len(rows.drop_duplicates())
+    assert all(np.searchsorted(own[row.g], row.v) == row.before for row in totals.itertuples())
+    assert medians == {g: pytest.approx(np.median(values), abs=1e-12) for g, values in own.items()}
