@@ -284,3 +284,72 @@ def random_fourier_features(df: DataFrame, features: str, dim: int, gamma_col: s
         return pd.Series(list(z))
 
     return df.withColumn(out, rff(F.col(features), F.col(gamma_col)))
+
+
+def hinge_fit(rows: DataFrame, features: str, label: str, classes: Sequence[str], c_param: float) -> np.ndarray:
+    """Support-vector weights (one row per class, the last column is the offset), each class against the rest.
+
+    Minimises |w|^2 / 2 + C * sum(max(0, 1 - y w.x)^2) by Newton's method. One
+    Spark job per step sums, over the rows inside each class's margin, the
+    products of their features; their size depends on the classes and features
+    alone. A step that would raise the loss is halved. A class is done once its
+    weights no longer move, which takes about ten steps whatever the row count.
+    """
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    first = rows.select(features).first()
+    if first is None:
+        return np.zeros((len(classes), 1))
+    width = len(first[0]) + 1
+    trial = np.zeros((len(classes), width))
+    best, lowest = trial.copy(), np.full(len(classes), np.inf)
+    open_classes = list(range(len(classes)))
+
+    while open_classes:
+        asked = [(k, classes[k], trial[k].copy()) for k in open_classes]
+
+        def margins(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            sums = {k: np.zeros((width + 1, width)) for k, _, _ in asked}
+            losses = dict.fromkeys(sums, 0.0)
+            for batch in batches:
+                if batch.empty:
+                    continue
+                x = np.column_stack([np.stack(batch[features].to_numpy()), np.ones(len(batch))])
+                for k, name, w in asked:
+                    y = np.where(batch[label].to_numpy() == name, 1.0, -1.0)
+                    slack = 1.0 - y * (x @ w)
+                    inside = slack > 0
+                    near = x[inside]
+                    sums[k][:width] += near.T @ near
+                    sums[k][width] += near.T @ y[inside]
+                    losses[k] += float(slack[inside] @ slack[inside])
+            yield pd.DataFrame({"k": list(sums), "sums": [np.append(s.ravel(), losses[k]) for k, s in sums.items()]})
+
+        parts = rows.select(features, label).mapInPandas(margins, "k int, sums array<double>")
+        found = parts.groupBy("k").agg(Summarizer.sum(array_to_vector("sums")).alias("sums")).collect()
+        for k, total in found:
+            total = total.toArray()
+            products, loss = total[:-1].reshape(width + 1, width), total[-1]
+            height = trial[k] @ trial[k] / 2 + c_param * loss
+            if height <= lowest[k]:
+                best[k], lowest[k] = trial[k], height
+                trial[k] = np.linalg.solve(np.eye(width) / (2 * c_param) + products[:width], products[width])
+            else:
+                trial[k] = (best[k] + trial[k]) / 2
+            if np.abs(trial[k] - best[k]).max() <= 1e-7 * max(np.abs(best[k]).max(), 1e-3):
+                open_classes.remove(k)
+    return best
+
+
+def hinge_classify(df: DataFrame, features: str, classes: Sequence[str], weights: np.ndarray, out: str) -> DataFrame:
+    """Adds the class whose weights score highest; of equal scores the first class."""
+    names = np.array(classes, dtype=object)
+
+    @F.pandas_udf("string")
+    def classify(xs: pd.Series) -> pd.Series:
+        if len(xs) == 0:
+            return pd.Series([], dtype=object)
+        return pd.Series(names[(np.stack(xs.to_numpy()) @ weights[:, :-1].T + weights[:, -1]).argmax(axis=1)])
+
+    return df.withColumn(out, classify(F.col(features)))

@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 from larkspur.functions.expressions import month_label_from_yyyymmdd
 from larkspur.operators.geo import nearest_site
 from larkspur.operators.models import (
+    apply_min_max,
+    hinge_classify,
+    hinge_fit,
     kmeans_best_of,
+    min_max_bounds,
     min_max_scale,
     pca_2d,
     random_fourier_features,
     stratified_split,
 )
 from larkspur.operators.ranking import ordered_positions
+from larkspur.session import written
 from larkspur.sources.tables import OBSERVATIONS_SCHEMA, read_table
 
 ELEMENTS = ["TMAX", "TMIN", "PRCP", "SNOW", "SNWD"]
@@ -383,21 +388,15 @@ def weather_min_max_scale_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _kernel_model(train: DataFrame, c_param: float, n_components: int, seed: int):
-    """Fit scaler, RBF feature map and a multinomial linear classifier on ``train``.
+    """Fit scaler, RBF feature map and support-vector classifier on ``train``.
 
     Returns a function that labels any DataFrame with a ``features`` column.
     The RBF kernel exp(-gamma |x - y|^2), gamma = 1 / (d * variance of the
     scaled training values), is approximated by random Fourier features; a
     linear classifier on those features approximates the kernel machine.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import IndexToString, StringIndexer
-    from pyspark.ml.functions import array_to_vector
-
-    from larkspur.operators.models import apply_min_max, min_max_bounds
-
-    n_train = train.count()
-    if n_train == 0:
+    cities = sorted(row.city for row in train.select("city").distinct().collect())
+    if not cities:
         # Nothing to fit: every prediction is null.
         return lambda df: df.withColumn("predicted_city", F.lit(None).cast("string"))
 
@@ -406,31 +405,15 @@ def _kernel_model(train: DataFrame, c_param: float, n_components: int, seed: int
     stats = scaled.select(F.explode("scaled").alias("v")).agg(F.var_pop("v").alias("_var"), F.count("v").alias("_n"))
     gamma = stats.select(
         F.when(F.col("_var") > 0, 1.0 / (N_FEATURES * F.col("_var"))).otherwise(F.lit(1.0)).alias("_gamma")
-    )
-    indexer = StringIndexer(inputCol="city", outputCol="_y", stringOrderType="alphabetAsc").fit(train)
+    ).checkpoint()
 
     def featurize(df: DataFrame) -> DataFrame:
         s = apply_min_max(df, bounds, "features", "scaled").crossJoin(F.broadcast(gamma))
-        z = random_fourier_features(s, "scaled", N_FEATURES, "_gamma", n_components, seed, "_z")
-        return z.withColumn("_zv", array_to_vector("_z"))
-
-    lr = LogisticRegression(
-        featuresCol="_zv",
-        labelCol="_y",
-        family="multinomial",
-        regParam=1.0 / (c_param * max(n_train, 1)),
-        elasticNetParam=0.0,
-        maxIter=200,
-        standardization=False,
-    )
-    model = lr.fit(indexer.transform(featurize(train)))
-    to_label = IndexToString(inputCol="_pred", outputCol="predicted_city", labels=indexer.labels)
-
-    def predict(df: DataFrame) -> DataFrame:
-        scored = model.setPredictionCol("_pred").transform(featurize(df))
-        return to_label.transform(scored)
+        return random_fourier_features(s, "scaled", N_FEATURES, "_gamma", n_components, seed, "_z")
 
-    return predict
+    mapped = written(featurize(train).select("_z", "city"), "kernel-features")
+    weights = hinge_fit(mapped, "_z", "city", cities, c_param)
+    return lambda df: hinge_classify(featurize(df), "_z", cities, weights, "predicted_city")
 
 
 def weather_city_validation(

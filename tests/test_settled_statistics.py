@@ -84,3 +84,21 @@ def test_running_totals_and_medians_over_many_blocks(spark):
     assert len(totals) == len(rows.drop_duplicates())
     assert all(np.searchsorted(own[row.g], row.v) == row.before for row in totals.itertuples())
     assert medians == {g: pytest.approx(np.median(values), abs=1e-12) for g, values in own.items()}
+
+
+def test_support_vectors_part_a_ring_from_its_middle(spark):
+    rng = np.random.default_rng(8)
+    angle, ring = rng.uniform(0, 2 * np.pi, 900), np.arange(900) % 3
+    points = (np.stack([np.cos(angle), np.sin(angle)], 1) * (0.1 + ring[:, None])).tolist()
+    rows = spark.createDataFrame([(p, "abc"[r], 1.0) for p, r in zip(points, ring.tolist())], "x array<double>, name string, gamma double")
+    mapped = models.random_fourier_features(rows, "x", 2, "gamma", 60, 1, "z").checkpoint()
+    weights = models.hinge_fit(mapped, "z", "name", ["a", "b", "c"], 5.0)
+    found = models.hinge_classify(mapped, "z", ["a", "b", "c"], weights, "found").toPandas()
+    assert (found["found"] == found["name"]).mean() > 0.97
+
+    # At the minimum the loss has no slope.
+    z = np.column_stack([np.stack(found["z"].to_numpy()), np.ones(900)])
+    for k, name in enumerate("abc"):
+        y = np.where(found["name"] == name, 1.0, -1.0)
+        slack = np.maximum(0, 1 - y * (z @ weights[k]))
+        assert np.abs(weights[k] - 10.0 * z.T @ (y * slack)).max() < 1e-3
