@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import DataFrame
@@ -113,3 +114,22 @@ def nearest_site(
     for r in resolved[1:]:
         out = out.unionByName(r)
     return finish(out)
+
+
+def sites_within(sites: DataFrame, site_id: str, metres: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Pairs (site, other, cell) of different sites at most ``metres`` apart, each pair in both orders.
+
+    ``cell`` is the cell of ``site`` in a grid of 3-D unit vectors, so sites of
+    one cell lie close together. Cells are as wide as the distance: a site is
+    compared with those in its own and the 26 adjacent cells. Sites without
+    coordinates have no pairs.
+    """
+    edge = 2 * math.sin(min(metres / (2 * EARTH_RADIUS_M), math.pi / 2)) * (1 + 1e-9)
+    cell = F.array(*[F.floor(axis / edge) for axis in _unit_vector(lat, lon)])
+    placed = sites.where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    placed = placed.select(F.col(site_id).alias("site"), F.col(lat).alias("lat"), F.col(lon).alias("lon"), cell.alias("cell"))
+    shifts = F.array(*[F.array(*map(F.lit, shift)) for shift in itertools.product((-1, 0, 1), repeat=3)])
+    around = placed.select(F.struct("site", "lat", "lon").alias("other"), "cell", F.explode(shifts).alias("shift"))
+    around = around.select("other", F.zip_with("cell", "shift", lambda c, step: c + step).alias("cell"))
+    close = haversine_m("lat", "lon", "other.lat", "other.lon") <= metres
+    return placed.join(around, "cell").where((F.col("site") != F.col("other.site")) & close).select("site", F.col("other.site").alias("other"), "cell")

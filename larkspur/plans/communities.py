@@ -143,6 +143,44 @@ def community_overlap_query(spark: SparkSession, folder: str) -> DataFrame:
     return community_overlap(read_comments(spark, folder))
 
 
+# ---------------------------------------------------------------- recommendations
+
+
+def community_recommendations(comments: DataFrame, most: int = 5) -> DataFrame:
+    """Up to ``most`` communities for each author to try, ranked by how far they share authors with the author's own.
+
+    A community's score is the sum of its Jaccard similarities with the
+    author's communities; sums equal to twelve decimals go by name. Authors who write in the same communities get the
+    same advice, so scores are worked out once for each set of communities.
+    """
+    overlap = written(community_overlap(comments).select("community_a", "community_b", "jaccard"), "overlap")
+    similar = overlap.toDF("community", "subreddit", "jaccard").unionByName(overlap.toDF("subreddit", "community", "jaccard"))
+    authors = memberships(comments).groupBy("author").agg(F.array_sort(F.collect_set("community")).alias("own"))
+    authors = written(authors, "authors")
+    sets = written(authors.groupBy("own").agg(F.min("author").alias("first_author")), "community-sets")
+    member = sets.select("first_author", F.explode("own").alias("community"))
+    scores = member.join(similar, "community").groupBy("first_author", "subreddit").agg(F.sum("jaccard").alias("score"))
+    new = scores.join(member.withColumnRenamed("community", "subreddit"), ["first_author", "subreddit"], "leftanti")
+    order = Window.partitionBy("first_author").orderBy(F.round("score", 12).desc(), "subreddit")
+    best = new.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return authors.join(best.join(sets, "first_author"), "own").select("author", "rank", "subreddit", "score")
+
+
+COMMUNITY_RECOMMENDATIONS_SQL = f"""
+WITH o AS ({COMMUNITY_OVERLAP_SQL}),
+s AS (SELECT community_a AS own, community_b AS subreddit, jaccard FROM o UNION ALL SELECT community_b, community_a, jaccard FROM o),
+m AS (SELECT DISTINCT author, subreddit AS own FROM comments WHERE author <> '[deleted]' AND subreddit IS NOT NULL),
+r AS (SELECT author, subreddit, sum(jaccard) AS score FROM m JOIN s USING (own) GROUP BY author, subreddit),
+n AS (SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.author = r.author AND m.own = r.subreddit))
+SELECT author, row_number() OVER (PARTITION BY author ORDER BY round(score, 12) DESC, subreddit)::INT AS rank, subreddit, score
+FROM n QUALIFY rank <= 5
+"""
+
+
+def community_recommendations_query(spark: SparkSession, folder: str) -> DataFrame:
+    return community_recommendations(read_comments(spark, folder))
+
+
 # ---------------------------------------------------------------- authors who stay
 
 

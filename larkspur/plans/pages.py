@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -225,6 +225,57 @@ def language_views_comparison_query(spark: SparkSession, folder: str) -> DataFra
     return language_views_comparison(pagecounts)
 
 
+# ---------------------------------------------------------------- daily views
+
+
+def one_spelling(title: Column) -> Column:
+    """A page title with its percent codes decoded once, underscores for spaces and a capital first letter.
+
+    A '%' that starts no code is ordinary text. Codes stay as written where
+    their bytes would not be valid UTF-8. The first letter stays small when its
+    capital takes several letters.
+    """
+    pieces = F.regexp_extract_all(title, F.lit(r"%[0-9A-Fa-f]{2}|[^%]+|%"), F.lit(0))
+    is_code = lambda piece: piece.startswith("%") & (F.length(piece) == 3)
+    digits = F.transform(pieces, lambda piece: F.when(is_code(piece), F.substring(piece, 2, 2)).otherwise(F.hex(piece)))
+    decoded = F.unhex(F.array_join(digits, "")).cast("string")
+    plain = F.when(title.contains("%"), F.coalesce(F.try_validate_utf8(decoded), title)).otherwise(title)
+    plain = F.translate(plain, " ", "_")
+    capital = F.upper(F.substring(plain, 1, 1))
+    return F.when(F.length(capital) == 1, F.concat(capital, F.substring(plain, 2, 2**31 - 1))).otherwise(plain)
+
+
+def page_daily_views(pagecounts: DataFrame) -> DataFrame:
+    """Views of each page and day, all spellings of its title together, and how many spellings there were.
+
+    Hours are added up first, so each written title is brought to its one
+    spelling once a day. Rows without views are left out.
+    """
+    day = F.to_date(F.regexp_extract("hour_file", r"-(\d{8})-", 1), "yyyyMMdd").alias("date")
+    written_titles = (
+        pagecounts.where(F.col("views").isNotNull()).groupBy(day, "language", "title").agg(F.sum("views").alias("views"))
+    )
+    return written_titles.groupBy("date", "language", one_spelling(F.col("title")).alias("title")).agg(
+        F.sum("views").alias("views"), F.count(F.lit(1)).alias("spellings")
+    )
+
+
+PAGE_DAILY_VIEWS_SQL = """
+WITH p AS (SELECT strptime(hour_file[12:19], '%Y%m%d')::DATE AS date, language, title, views,
+                  regexp_extract_all(title, '%[0-9A-Fa-f]{2}|[^%]+|%') AS pieces
+           FROM pagecounts WHERE views IS NOT NULL),
+d AS (SELECT *, replace(coalesce(TRY(decode(unhex(array_to_string(list_transform(pieces,
+                  lambda x: CASE WHEN length(x) = 3 AND x[1] = '%' THEN x[2:] ELSE hex(x) END), '')))), title), ' ', '_') AS plain
+      FROM p)
+SELECT date, language, upper(plain[1]) || plain[2:] AS title, sum(views)::BIGINT AS views, count(DISTINCT title)::BIGINT AS spellings
+FROM d GROUP BY date, language, upper(plain[1]) || plain[2:]
+"""
+
+
+def page_daily_views_query(spark: SparkSession, folder: str) -> DataFrame:
+    return page_daily_views(read_pagecount_table(spark, folder))
+
+
 def write_pagecount_files(pagecounts: DataFrame, folder: str) -> None:
     """Write rows as 'language title views bytes' lines, one folder per hour file."""
     line = F.concat_ws(

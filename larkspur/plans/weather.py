@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.expressions import month_label_from_yyyymmdd
-from larkspur.operators.geo import nearest_site
+from larkspur.operators.geo import nearest_site, sites_within
 from larkspur.operators.models import (
     apply_min_max,
     hinge_classify,
@@ -58,6 +58,70 @@ def weather_etl_query(spark: SparkSession, folder: str) -> DataFrame:
     return clean_observations(read_table(spark, folder, "observations"))
 
 
+# ---------------------------------------------------------------- neighbours
+
+NEIGHBOUR_METRES = 75_000
+SUSPECT_NEIGHBOURS = 3
+SUSPECT_DEGREES = 10
+
+
+def temperature_neighbour_check(obs: DataFrame, stations: DataFrame) -> DataFrame:
+    """Daily maximum temperatures beside those of stations within 75 km on the same day.
+
+    Readings are compared as departures from their station's long-term mean.
+    One is suspect if at least three neighbours exist and even the closest
+    departs by over 10 degrees C more or less.
+
+    A reading is sent to each station cell that it can reach, and meets the
+    cell's readings of its day there. All neighbours of a reading are therefore
+    found and summed up in one task, and pairs are never shuffled.
+    """
+    sites = stations.groupBy("station").agg(*[F.first(c).alias(c) for c in ("avg_tmax", "latitude", "longitude")])
+    near = written(sites_within(sites, "station", NEIGHBOUR_METRES), "near-stations")
+    home = near.select(F.col("site").alias("station"), "cell").distinct()
+    readings = obs.where((F.col("observation") == "TMAX") & F.col("qflag").isNull()).groupBy("station", "date").agg(F.min("value").alias("value"))
+    readings = readings.join(sites.select("station", "avg_tmax"), "station").select(
+        "station", "date", (F.col("value") / 10).alias("tmax"), ((F.col("value") - F.col("avg_tmax")) / 10).alias("departure")
+    )
+    readings = written(readings, "readings")
+
+    # For each cell that a station reaches: its neighbours there.
+    reached = near.groupBy(F.col("other").alias("station"), "cell").agg(F.collect_set("site").alias("neighbour_of"))
+    sent = readings.join(reached, "station").select("date", "cell", "neighbour_of", F.col("departure").alias("other_departure"))
+    pairs = readings.join(home, "station", "left").join(sent, ["date", "cell"], "left")
+    is_neighbour = F.array_contains("neighbour_of", F.col("station"))
+    apart = F.abs(F.col("departure") - F.col("other_departure"))
+    found = pairs.groupBy("date", "cell", "station", "tmax").agg(
+        F.count_if(is_neighbour).alias("neighbours"), F.round(F.min(F.when(is_neighbour, apart)), 2).alias("difference")
+    )
+    suspect = (F.col("neighbours") >= SUSPECT_NEIGHBOURS) & (F.col("difference") > SUSPECT_DEGREES)
+    return found.select("station", "date", "tmax", "neighbours", "difference", F.coalesce(suspect, F.lit(False)).alias("suspect"))
+
+
+TEMPERATURE_NEIGHBOUR_CHECK_SQL = """
+WITH r AS (SELECT DISTINCT o.station, date, value, (value - avg_tmax) / 10 AS departure, radians(latitude) AS phi, radians(longitude) AS lam
+           FROM observations o JOIN stations s ON o.station = s.station WHERE observation = 'TMAX' AND qflag IS NULL),
+p AS (SELECT a.station, a.date, abs(a.departure - b.departure) AS apart
+      FROM r a JOIN r b ON a.date = b.date AND a.station <> b.station
+      WHERE 2 * 6371000 * asin(sqrt(least(1, sin((b.phi - a.phi) / 2) ** 2 + cos(a.phi) * cos(b.phi) * sin((b.lam - a.lam) / 2) ** 2))) <= 75000),
+n AS (SELECT station, date, count(*)::BIGINT AS neighbours, round(min(apart), 2) AS difference FROM p GROUP BY station, date)
+SELECT r.station, r.date, value / 10 AS tmax, coalesce(neighbours, 0) AS neighbours, difference,
+       coalesce(neighbours >= 3 AND difference > 10, false) AS suspect
+FROM r LEFT JOIN n ON r.station = n.station AND r.date = n.date
+"""
+
+
+def write_checked_temperatures(checked: DataFrame, folder: str) -> None:
+    """Write the readings that agree with their neighbours to ``accepted`` and the suspect ones to ``suspect``."""
+    checked = written(checked, "checked")
+    checked.where(~F.col("suspect")).write.parquet(f"{folder}/accepted")
+    checked.where("suspect").write.parquet(f"{folder}/suspect")
+
+
+def temperature_neighbour_check_query(spark: SparkSession, folder: str) -> DataFrame:
+    return temperature_neighbour_check(read_table(spark, folder, "observations"), read_table(spark, folder, "stations"))
+
+
 # ---------------------------------------------------------------- precipitation
 
 

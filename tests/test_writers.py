@@ -87,3 +87,18 @@ def test_files_already_there_are_left_alone(spark, tmp_path):
     with pytest.raises(AnalysisException):
         comments.write_word_count(counts.limit(0), f"{tmp_path}/words")
     assert lines(f"{tmp_path}/words") == ["x,1"]
+
+
+def test_suspect_temperatures_lie_apart(spark, tmp_path):
+    # Four stations within a few kilometres, one of them far too warm, and one alone.
+    stations = [(f"S{i}", 100.0, 50.0 + i / 100, 8.0) for i in range(4)] + [("far", 100.0, -50.0, 8.0)]
+    stations = spark.createDataFrame(stations, "station string, avg_tmax double, latitude double, longitude double")
+    rows = [(f"S{i}", "20130101", "TMAX", 400 if i == 2 else 110 + i, None) for i in range(4)]
+    rows += [rows[0], ("far", "20130101", "TMAX", 900, None), ("S2", "20130102", "TMAX", 400, None), ("S1", "20130102", "TMAX", 90, "X")]
+    obs = spark.createDataFrame(rows, "station string, date string, observation string, value int, qflag string")
+    weather.write_checked_temperatures(weather.temperature_neighbour_check(obs, stations), str(tmp_path / "checked"))
+    suspect = spark.read.parquet(str(tmp_path / "checked/suspect")).collect()
+    assert [tuple(row) for row in suspect] == [("S2", "20130101", 40.0, 3, 28.7, True)]
+    accepted = {(r.station, r.date): (r.neighbours, r.difference) for r in spark.read.parquet(str(tmp_path / "checked/accepted")).collect()}
+    assert accepted[("far", "20130101")] == accepted[("S2", "20130102")] == (0, None)
+    assert accepted[("S0", "20130101")] == (3, 0.1) and len(accepted) == 5
