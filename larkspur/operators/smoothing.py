@@ -23,14 +23,15 @@ from pyspark.sql import functions as F
 
 def _neighbour_windows(xs: np.ndarray, k: int) -> np.ndarray:
     """Start index of the k nearest points of every point of sorted ``xs``."""
-    n = len(xs)
-    left = np.empty(n, dtype=np.int64)
-    lo = 0
-    for i in range(n):
-        while lo + k < n and xs[lo + k] - xs[i] < xs[i] - xs[lo]:
-            lo += 1
-        left[i] = lo
-    return left
+    # The window moves right while the next point is closer than its first one:
+    # a binary search for all points at once.
+    low, high = np.zeros(len(xs), dtype=np.int64), np.full(len(xs), len(xs) - k)
+    while (still := np.flatnonzero(low < high)).size:
+        middle = (low[still] + high[still]) // 2
+        closer = xs[middle + k] - xs[still] < xs[still] - xs[middle]
+        low[still] = np.where(closer, middle + 1, low[still])
+        high[still] = np.where(closer, high[still], middle)
+    return low
 
 
 def _local_linear(xs, ys, left, k, robust, rows=None):

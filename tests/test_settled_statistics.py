@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.functions import distributions
-from larkspur.operators import inference, models, ranking
+from larkspur.operators import inference, models, ranking, smoothing
 from larkspur.plans.access_logs import parse_access_log
 from larkspur.plans.searches import search_ab_report
 from larkspur.streaming import jobs
@@ -102,3 +102,13 @@ def test_support_vectors_part_a_ring_from_its_middle(spark):
         y = np.where(found["name"] == name, 1.0, -1.0)
         slack = np.maximum(0, 1 - y * (z @ weights[k]))
         assert np.abs(weights[k] - 10.0 * z.T @ (y * slack)).max() < 1e-3
+
+
+def test_smoothing_windows_hold_the_nearest_points():
+    rng = np.random.default_rng(2)
+    for n, k in ((1, 1), (2, 2), (50, 2), (400, 37), (400, 400)):
+        xs = np.sort(np.round(rng.normal(size=n), 1))  # many repeated places
+        left = smoothing._neighbour_windows(xs, k)
+        assert (left >= 0).all() and (left + k <= n).all() and (np.diff(left) >= 0).all()
+        for x, first in zip(xs, left):
+            assert np.sort(abs(xs[first : first + k] - x)).tolist() == np.sort(abs(xs - x))[:k].tolist()
