@@ -3,7 +3,8 @@
 A document is kept when it passes every rule, so the order of the rules
 changes only what the work costs. Each rule's cost and the share of documents
 it rejects are estimated on a sample, and the rules run by rejections per
-cost: a document that one rule rejects is not looked at by the rest.
+cost: a document that one rule rejects is not looked at by the rest. What the
+report counts anyway is handed to the rules, not counted again.
 """
 
 from __future__ import annotations
@@ -30,23 +31,35 @@ MOST_REPEATED_PERCENT = 30
 
 
 class Measured(NamedTuple):
-    """Texts with their words and word counts, as the rules read them."""
+    """Texts with their words and word counts."""
 
     texts: Texts
     words: Spans
     n_words: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> Measured:
+
+class Counted(NamedTuple):
+    """Texts with all that was counted in them, as the rules read them."""
+
+    texts: Texts
+    n_words: np.ndarray
+    word_chars: np.ndarray
+    n_symbols: np.ndarray
+    n_dup_lines: np.ndarray
+    n_repeat_words: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Counted:
         """Only the chosen texts."""
         if chosen.all():
             return self
         size = np.diff(self.texts.offsets)
-        return measured(Texts(self.texts.data[np.repeat(chosen, size)], np.concatenate(([0], np.cumsum(size[chosen])))))
+        texts = Texts(self.texts.data[np.repeat(chosen, size)], np.concatenate(([0], np.cumsum(size[chosen]))))
+        return Counted(texts, *[counts[chosen] for counts in self[1:]])
 
 
 class Rule(NamedTuple):
     name: str
-    rejects: Callable[[Measured], np.ndarray]
+    rejects: Callable[[Counted], np.ndarray]
 
 
 def measured(texts: Texts) -> Measured:
@@ -80,44 +93,63 @@ def repeated_words(m: Measured) -> np.ndarray:
     return np.bincount(owner[covered], minlength=len(m.n_words))
 
 
-def _share(marks: np.ndarray, m: Measured) -> np.ndarray:
-    return m.texts.per_text(marks[m.texts.data]) / np.maximum(word_chars(m), 1)
+def counted(texts: Texts) -> Counted:
+    m = measured(texts)
+    return Counted(texts, m.n_words, word_chars(m), texts.per_text(SYMBOL[texts.data]), repeated_lines(m), repeated_words(m))
+
+
+def _of_chars(count: np.ndarray, c: Counted) -> np.ndarray:
+    return count / np.maximum(c.word_chars, 1)
 
 
 #: Each rejects writing that is not running prose, well clear of ordinary documents.
 RULES = (
-    Rule("symbols", lambda m: _share(SYMBOL, m) > 0.1),
-    Rule("shouting", lambda m: m.texts.per_text(UPPER[m.texts.data]) > 2 * m.texts.per_text(LOWER[m.texts.data])),
-    Rule("exclamations", lambda m: _share(SHOUT, m) > 0.1),
-    Rule("word_length", lambda m: np.abs(word_chars(m) / np.maximum(m.n_words, 1) - 11) > 9),
-    Rule("repeated_lines", lambda m: 2 * repeated_lines(m) > np.diff(lines(m.texts).bounds)),
+    Rule("symbols", lambda c: _of_chars(c.n_symbols, c) > 0.1),
+    Rule("shouting", lambda c: c.texts.per_text(UPPER[c.texts.data]) > 2 * c.texts.per_text(LOWER[c.texts.data])),
+    Rule("exclamations", lambda c: _of_chars(c.texts.per_text(SHOUT[c.texts.data]), c) > 0.1),
+    Rule("word_length", lambda c: np.abs(c.word_chars / np.maximum(c.n_words, 1) - 11) > 9),
+    Rule("repeated_lines", lambda c: 2 * c.n_dup_lines > np.diff(lines(c.texts).bounds)),
 )
 
 
-def order_rules(sample: Sequence[str], rules: Sequence[Rule] = RULES) -> list[Rule]:
-    """The rules by rejections per cost on sample texts; without a sample, as given."""
-    if not len(sample):
-        return list(rules)
-    m = measured(utf8(pa.array(sample, pa.string())))
-    rate = {}
-    for rule in rules:
-        began = time.process_time()
-        rejected = rule.rejects(m).mean()
-        rate[rule.name] = rejected / max(time.process_time() - began, 1e-6)
-    return sorted(rules, key=lambda rule: -rate[rule.name])
-
-
-def cascade(m: Measured, rules: Sequence[Rule], alive: np.ndarray) -> np.ndarray:
-    """Which texts pass every rule; a rule sees only those that are still alive."""
-    alive = alive.copy()
-    m = m.take(alive)
-    for rule in rules:
-        if not len(m.n_words):
-            break
-        passed = ~rule.rejects(m)
-        alive[alive] = passed
-        m = m.take(passed)
-    return alive
+class Cascade:
+    """Runs the rules by rejections per cost, which it learns from its first texts.
+
+    Every rule sees the first ``sample_rows`` texts or more, and is timed. From
+    then on a rule sees only what the ones before it let pass.
+    """
+
+    def __init__(self, rules: Sequence[Rule], sample_rows: int) -> None:
+        self.rules, self.wanted = list(rules), sample_rows
+        self.rejected, self.seconds = dict.fromkeys(self.rules, 0), dict.fromkeys(self.rules, 1e-6)
+
+    def passes(self, c: Counted) -> np.ndarray:
+        """Which texts pass every rule."""
+        if not len(c.n_words):
+            return np.ones(0, bool)
+        return self._sample(c) if self.wanted > 0 else self._run(c)
+
+    def _sample(self, c: Counted) -> np.ndarray:
+        passed = np.ones(len(c.n_words), bool)
+        for rule in self.rules:
+            began = time.process_time()
+            rejected = rule.rejects(c)
+            self.seconds[rule] += time.process_time() - began
+            self.rejected[rule] += int(rejected.sum())
+            passed &= ~rejected
+        self.wanted -= len(passed)
+        self.rules.sort(key=lambda rule: -self.rejected[rule] / self.seconds[rule])
+        return passed
+
+    def _run(self, c: Counted) -> np.ndarray:
+        alive = np.ones(len(c.n_words), bool)
+        for rule in self.rules:
+            if not len(c.n_words):
+                break
+            passed = ~rule.rejects(c)
+            alive[alive] = passed
+            c = c.take(passed)
+        return alive
 
 
 def quality_verdicts(
@@ -128,27 +160,25 @@ def quality_verdicts(
     Documents under 20 words, or with over 30% of their words in repeated
     8-word windows, fail before the cascade (``base_failed``). A null text has
     no words. Rows are judged one by one: repeated rows get equal verdicts,
-    and other columns are ignored. ``sample_rows`` texts serve to order the
-    rules, which changes the cost and never a verdict.
+    and other columns are ignored. Each task orders the rules by its first
+    ``sample_rows`` texts, which changes the cost and never a verdict.
 
     Returns doc_id, n_words, word_chars (code points in words), n_symbols,
     n_dup_lines, n_repeat_words, base_failed and kept.
     """
     source = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    sample = source.filter(F.col("text").isNotNull()).select("text").limit(sample_rows)
-    ordered = order_rules([row.text for row in sample.collect()], rules)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cascade = Cascade(rules, sample_rows)
         for batch in batches:
             for rows, texts in chunks(utf8(batch.column("text"))):
-                m = measured(texts)
-                repeated = repeated_words(m)
-                counts = [m.n_words, word_chars(m), texts.per_text(SYMBOL[texts.data]), repeated_lines(m), repeated]
-                failed = (m.n_words < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * m.n_words)
-                kept = cascade(m, ordered, ~failed)
+                c = counted(texts)
+                failed = (c.n_words < FEWEST_WORDS) | (100 * c.n_repeat_words > MOST_REPEATED_PERCENT * c.n_words)
+                kept = ~failed
+                kept[kept] = cascade.passes(c.take(kept))
                 ids = batch.column("doc_id")[rows.start : rows.stop]
-                columns = [pa.array(c.astype(np.int64)) for c in counts]
+                columns = [pa.array(counts.astype(np.int64)) for counts in c[1:]]
                 yield pa.RecordBatch.from_arrays(
                     [ids, *columns, pa.array(failed), pa.array(kept)], ["doc_id", *names, "base_failed", "kept"]
                 )

@@ -134,6 +134,32 @@ def test_quality_measures(documents, nothing, texts):
     assert found[0].kept and not quality_rules.quality_verdicts(nothing).count()
 
 
+def test_rules_reject_what_is_no_prose(spark):
+    # Made-up texts: plain words, then one that each rule alone rejects, then several at once.
+    prose = [f"ordinary{k} words" for k in range(15)]
+    texts = [" ".join(prose), " ".join(f"{w} #$%" for w in prose), " ".join(prose).upper(), " ".join(f"{w}!!!" for w in prose)]
+    texts += [" ".join(chr(0x4E00 + k) for k in range(40)), "\n".join(f"{w}\nequal\nlines" for w in prose), " ".join(f"{w.upper()}!!!#$%" for w in prose), "too few"]
+
+    def kept(text):
+        words, rows = WORD.findall(text), text.split("\n")
+        chars, full = len("".join(words)), [r for r in rows if WORD.search(r)]
+        return not (
+            len(words) < 20
+            or sum(c in "#*$%&|<>" for c in text) > 0.1 * chars
+            or sum("A" <= c <= "Z" for c in text) > 2 * sum("a" <= c <= "z" for c in text)
+            or sum(c in "!?" for c in text) > 0.1 * chars
+            or abs(chars / len(words) - 11) > 9
+            or 2 * (len(full) - len(set(full))) > len(rows)
+        )
+
+    frame = spark.createDataFrame(list(enumerate(texts * 40)), "doc_id long, text string").coalesce(1)
+    for sample_rows in (0, 5, 1000):
+        found = by_id(quality_rules.quality_verdicts(frame, sample_rows=sample_rows))
+        assert [found[i].kept for i in range(len(found))] == [kept(t) for t in texts] * 40
+        assert [found[i].n_symbols for i in range(8)] == [sum(c in "#*$%&|<>" for c in t) for t in texts]
+    assert [kept(t) for t in texts] == [True] + [False] * 7
+
+
 def test_order_of_rules_changes_no_verdict(documents):
     one = quality_rules.quality_verdicts(documents)
     other = quality_rules.quality_verdicts(documents, rules=quality_rules.RULES[::-1], sample_rows=0)
