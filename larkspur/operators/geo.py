@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import functools
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.expressions import EARTH_RADIUS_M, haversine_m
 from larkspur.session import written
 
-# Longest chord on the unit sphere; cells of this size hold every site near every point.
-SPHERE = 2.0
+# Cubic cells halve this many times; the last are about 25 m wide.
+DEPTH = 19
+# Sites of a cell are compared one by one when there are no more than this.
+FEW_SITES = 16
 
 
 def _unit_vector(lat, lon):
@@ -36,12 +39,12 @@ def nearest_site(
     (lat, lon, site_id, distance_m, carry...). Points and sites with a null
     coordinate are left out.
 
-    Sites are matched through cells of 3-D unit vectors, about one site to a
-    cell at first: a point is compared with the sites in its own and the 26
-    adjacent cells, and its best match is accepted when it is no farther (as a
-    chord) than one cell edge, which guarantees that no closer site was
-    outside the block. Points not yet resolved are saved and retry with cells
-    four times larger. Of sites at one place only the first is compared.
+    Sites lie in cubic cells of 3-D unit vectors, each divided into eight
+    smaller ones until few sites are left in it. Every point descends from the
+    whole sphere into the cells that can hold its nearest site: those whose
+    sites' bounding box begins no farther away than the nearest box ends. So a
+    point meets a few cells of each size, however densely sites are crowded.
+    Of sites at one place only the first is compared.
     """
     coords = points.select(F.col(lat).alias("_plat"), F.col(lon).alias("_plon")).where(
         F.col("_plat").isNotNull() & F.col("_plon").isNotNull()
@@ -54,66 +57,59 @@ def nearest_site(
     ).where(F.col("_slat").isNotNull() & F.col("_slon").isNotNull())
     rest = F.struct("_sid", *[f"_c_{c}" for c in carry])
     s = s.groupBy("_slat", "_slon").agg(F.min_by(rest, "_sid").alias("_s")).select("_slat", "_slon", "_s.*")
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        dist = haversine_m("_plat", "_plon", "_slat", "_slon")
-        payload = F.struct(F.col("_sid"), F.col("_d"), *[F.col(f"_c_{c}") for c in carry])
-        return (
-            candidates.withColumn("_d", dist)
-            .groupBy("_plat", "_plon")
-            .agg(F.min_by(payload, F.struct(F.col("_d"), F.col("_sid"))).alias("_b"))
-        )
-
-    def finish(best: DataFrame) -> DataFrame:
-        return best.select(
-            F.col("_plat").alias(lat),
-            F.col("_plon").alias(lon),
-            F.col("_b._sid").alias(site_id),
-            F.col("_b._d").alias("distance_m"),
-            *[F.col(f"_b._c_{c}").alias(c) for c in carry],
-        )
-
     sx, sy, sz = _unit_vector("_slat", "_slon")
     px, py, pz = _unit_vector("_plat", "_plon")
-    s3 = written(s.select("*", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz")), "sites")
-    pending = written(coords.select("*", px.alias("_px"), py.alias("_py"), pz.alias("_pz")), "points")
-    resolved = []
-    offsets = F.array(*[F.lit(v) for v in (-1, 0, 1)])
-    edge = math.sqrt(4 * math.pi / max(s3.count(), 1))
-    while True:
-        site_cells = s3.select(
-            "*",
-            F.floor(F.col("_sx") / edge).alias("_cx"),
-            F.floor(F.col("_sy") / edge).alias("_cy"),
-            F.floor(F.col("_sz") / edge).alias("_cz"),
-        )
-        probe = (
-            pending.select("_plat", "_plon", "_px", "_py", "_pz", F.explode(offsets).alias("_ox"))
-            .select("*", F.explode(offsets).alias("_oy"))
-            .select("*", F.explode(offsets).alias("_oz"))
-            .select(
-                "_plat",
-                "_plon",
-                (F.floor(F.col("_px") / edge) + F.col("_ox")).alias("_cx"),
-                (F.floor(F.col("_py") / edge) + F.col("_oy")).alias("_cy"),
-                (F.floor(F.col("_pz") / edge) + F.col("_oz")).alias("_cz"),
-            )
+    s = written(s.select("*", sx.alias("_sx"), sy.alias("_sy"), sz.alias("_sz")), "sites")
+
+    def cell(level: int):
+        """One number for the level and the place of a site's cell."""
+        key = F.lit(level).cast("long")
+        for axis in ("_sx", "_sy", "_sz"):
+            step = F.least(F.floor((F.col(axis) + 1) * 2.0 ** (DEPTH - 1)), F.lit(2**DEPTH - 1))
+            key = F.shiftleft(key, DEPTH) + F.shiftright(step, DEPTH - level)
+        return key
+
+    # Small tables too are spread over all cores, as every point meets many cells.
+    tasks = coords.sparkSession.sparkContext.defaultParallelism
+    point = ["_plat", "_plon", "_px", "_py", "_pz"]
+    pending = coords.select("*", px.alias("_px"), py.alias("_py"), pz.alias("_pz"), F.lit(0).cast("long").alias("_in"))
+    pending = written(pending.repartition(tasks, "_plat", "_plon"), "points")
+    found = []
+    level = 0
+    while level == 0 or (level < DEPTH and not pending.isEmpty()):
+        level += 1
+        boxes = s.groupBy(cell(level - 1).alias("_in"), cell(level).alias("_cell")).agg(
+            F.count("*").alias("_n"), *[f(f"_s{x}").alias(f"_{x}{f.__name__}") for x in "xyz" for f in (F.min, F.max)]
         )
-        cand = probe.join(site_cells, on=["_cx", "_cy", "_cz"])
-        best = written(best_of(cand), "nearest")
-        if edge > SPHERE:
-            resolved.append(best)
-            break
-        ok = best.where(F.col("_b._d") <= 2 * EARTH_RADIUS_M * math.asin(edge / 2.0))
-        resolved.append(ok)
-        pending = written(pending.join(ok.select("_plat", "_plon"), on=["_plat", "_plon"], how="left_anti"), "points")
-        if pending.isEmpty():
-            break
-        edge *= 4
-    out = resolved[0]
-    for r in resolved[1:]:
-        out = out.unionByName(r)
-    return finish(out)
+        begins = ends = F.lit(0.0)
+        for x in "xyz":
+            before, after = F.col(f"_{x}min") - F.col(f"_p{x}"), F.col(f"_p{x}") - F.col(f"_{x}max")
+            begins += F.pow(F.greatest(before, after, F.lit(0.0)), 2)
+            ends += F.pow(F.greatest(-before, -after), 2)
+        met = pending.join(boxes, "_in").select(*point, "_cell", "_n", F.sqrt(begins).alias("_begins"), F.sqrt(ends).alias("_ends"))
+        nearest_end = F.min("_ends").over(Window.partitionBy("_plat", "_plon"))
+        # The margin is far above rounding errors, so sites at equal distance are all kept.
+        near = met.withColumn("_nearest_end", nearest_end).where(F.col("_begins") <= F.col("_nearest_end") + 1e-9)
+        near = written(near.select(*point, F.col("_cell").alias("_in"), "_n"), "cells")
+        found.append(near if level == DEPTH else near.where(F.col("_n") <= FEW_SITES))
+        pending = near.where(F.col("_n") > FEW_SITES).drop("_n")
+
+    cells = functools.reduce(DataFrame.union, found).select("_plat", "_plon", F.col("_in").alias("_cell"))
+    placed = s.select("_sid", "_slat", "_slon", *[f"_c_{c}" for c in carry], F.explode(F.array(*map(cell, range(1, level + 1)))).alias("_cell"))
+    distance = haversine_m("_plat", "_plon", "_slat", "_slon")
+    best = (
+        cells.join(placed, "_cell")
+        .withColumn("_d", distance)
+        .groupBy("_plat", "_plon")
+        .agg(F.min_by(F.struct("_sid", "_d", *[f"_c_{c}" for c in carry]), F.struct("_d", "_sid")).alias("_b"))
+    )
+    return best.select(
+        F.col("_plat").alias(lat),
+        F.col("_plon").alias(lon),
+        F.col("_b._sid").alias(site_id),
+        F.col("_b._d").alias("distance_m"),
+        *[F.col(f"_b._c_{c}").alias(c) for c in carry],
+    )
 
 
 def sites_within(sites: DataFrame, site_id: str, metres: float, lat: str = "latitude", lon: str = "longitude") -> DataFrame:

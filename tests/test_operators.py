@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from larkspur.functions import distributions as D
-from larkspur.operators import inference
+from larkspur.functions.expressions import haversine_m
+from larkspur.operators import geo, inference
 from larkspur.operators.geo import nearest_site
 from larkspur.operators.knn import knn_classify
 from larkspur.operators.ranking import ordered_positions, top_ties
@@ -200,6 +201,28 @@ def test_nearest_site_equals_distances_to_all_sites(spark, n_sites):
         assert row.distance_m == pytest.approx(distance.min(), abs=1e-3)
 
 
+def test_nearest_site_compares_a_point_with_few_sites_of_a_crowd(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    crowd = pd.DataFrame({"latitude": rng.normal(45, 0.1, 700), "longitude": rng.normal(7, 0.1, 700)})
+    # A few sites far away, so that the crowd is not spread over the whole range.
+    sites = pd.concat([crowd, pd.DataFrame({"latitude": [-60.0, 0.0], "longitude": [100.0, -120.0]})])
+    sites["station"] = [f"S{i:03d}" for i in range(len(sites))]
+    compared = spark.sparkContext.accumulator(0)
+
+    def counted(*places):
+        @F.pandas_udf("double")
+        def count(distance: pd.Series) -> pd.Series:
+            compared.add(len(distance))
+            return distance
+
+        return count(haversine_m(*places))
+
+    monkeypatch.setattr(geo, "haversine_m", counted)
+    points = spark.createDataFrame(crowd + 0.001)
+    assert len(nearest_site(points, spark.createDataFrame(sites), "station", []).toPandas()) == 700
+    assert 700 <= compared.value < 700 * 100
+
+
 # ---------------------------------------------------------------- kNN
 
 
