@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.colour import lab_to_rgb_clipped, name_to_rgb, rgb_to_hsv, rgb_to_lab
 from larkspur.operators.knn import knn_classify
-from larkspur.operators.models import gaussian_nb_classify, gaussian_nb_fit, holdout_split
+from larkspur.operators.models import FIT_PARALLELISM, gaussian_nb_classify, gaussian_nb_fit, holdout_split
 from larkspur.session import written
 from larkspur.sources.tables import read_table
 
@@ -18,6 +20,8 @@ GRID_RANGE = (-100.0, 100.0)
 FOREST_TREES = 200
 FOREST_DEPTH = 20
 FOREST_SEED = 42
+#: Trees of a forest are fitted together in groups of at least so many.
+FEWEST_TREES = 5
 
 RGB_SCALED = ["r01", "g01", "b01"]
 LAB = ["lab_l", "lab_a", "lab_b"]
@@ -166,49 +170,63 @@ def colour_knn_query(spark: SparkSession, folder: str) -> DataFrame:
     return colour_knn(read_colours(spark, folder))
 
 
-def _fit_forest(train: DataFrame, feats: list[str], trees: int, depth: int, seed: int):
-    """Fits a random forest once and returns a function that labels any rows with it.
+def _trees_at_once(rows: int, trees: int) -> int:
+    """How many trees one fit grows: fewer of them the more training rows there are, as each tree then has more nodes."""
+    return min(trees, max(FEWEST_TREES, 1_000_000 // max(rows, 1)))
+
+
+def _forest_predictions(train: DataFrame, rows: DataFrame, feats: list[str], trees: int, depth: int, seed: int) -> DataFrame:
+    """Labels the rows with a random forest.
 
+    The driver holds the trees that are being fitted, and these grow with the
+    training rows. So a large forest is fitted a few trees at a time, and the
+    votes of those already fitted are kept with the rows.
     With no training rows there is nothing to fit, and every prediction is null.
     """
     if train.isEmpty():
-        return lambda rows: rows.withColumn("prediction", F.lit(None).cast("string"))
-    from pyspark.ml import Pipeline
+        return rows.withColumn("prediction", F.lit(None).cast("string"))
     from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
-    indexer = StringIndexer(inputCol="Label", outputCol="_y", stringOrderType="alphabetAsc")
+    indexer = StringIndexer(inputCol="Label", outputCol="_y", stringOrderType="alphabetAsc").fit(train)
     assembler = VectorAssembler(inputCols=feats, outputCol="_v")
-    forest = RandomForestClassifier(
-        featuresCol="_v",
-        labelCol="_y",
-        predictionCol="_p",
-        numTrees=trees,
-        maxDepth=depth,
-        seed=seed,
-        featureSubsetStrategy="sqrt",
-        # Deep trees: keep each row's node id between levels instead of
-        # re-walking every tree, and let one pass grow more nodes.
-        cacheNodeIds=True,
-        maxMemoryInMB=1024,
-    )
-    fitted = Pipeline(stages=[indexer, assembler, forest]).fit(train)
-    labels = fitted.stages[0].labels
-
-    def predict(rows: DataFrame) -> DataFrame:
-        scored = fitted.stages[2].transform(fitted.stages[1].transform(rows))
-        out = IndexToString(inputCol="_p", outputCol="prediction", labels=labels).transform(scored)
-        return out.drop("_v", "_p", "rawPrediction", "probability")
-
-    return predict
-
-
-def _fit_forests(train: DataFrame, feature_sets: list[list[str]], trees: int, depth: int, seed: int) -> list:
-    """Fits one forest per feature set, the fits running at once as independent jobs."""
-    from concurrent.futures import ThreadPoolExecutor
-
+    points = assembler.transform(indexer.transform(train))
+    together = _trees_at_once(train.count(), trees)
+
+    def fit(first: int):
+        forest = RandomForestClassifier(
+            featuresCol="_v",
+            labelCol="_y",
+            predictionCol="_p",
+            numTrees=min(together, trees - first),
+            maxDepth=depth,
+            seed=seed + first,
+            featureSubsetStrategy="sqrt",
+            # Deep trees: keep each row's node id between levels instead of
+            # re-walking every tree, and let one pass grow more nodes.
+            cacheNodeIds=True,
+            maxMemoryInMB=1024,
+        )
+        return forest.fit(points)
+
+    voted = rows.withColumn("_votes", F.array(*[F.lit(0.0)] * len(indexer.labels)))
+    groups = range(0, trees, together)
+    for at in range(0, len(groups), FIT_PARALLELISM):
+        with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
+            for forest in pool.map(fit, groups[at : at + FIT_PARALLELISM]):
+                votes = F.zip_with("_votes", vector_to_array("rawPrediction"), lambda before, more: before + more)
+                voted = forest.transform(assembler.transform(voted)).select(*rows.columns, votes.alias("_votes"))
+        voted = written(voted, "forest-votes")
+    # Of equal votes the first label wins.
+    best = F.array_position("_votes", F.array_max("_votes")).cast("int")
+    return voted.withColumn("prediction", F.element_at(F.array(*map(F.lit, indexer.labels)), best)).drop("_votes")
+
+
+def _forests(train: DataFrame, rows: DataFrame, feature_sets: list[list[str]], trees: int, depth: int, seed: int) -> list[DataFrame]:
+    """Labels the rows with one forest per feature set, the fits running at once as independent jobs."""
     with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:
-        return list(pool.map(lambda feats: _fit_forest(train, feats, trees, depth, seed), feature_sets))
+        return list(pool.map(lambda feats: _forest_predictions(train, rows, feats, trees, depth, seed), feature_sets))
 
 
 def colour_forest(
@@ -216,9 +234,9 @@ def colour_forest(
 ) -> DataFrame:
     data = written(_split_features(colours), "colour-features")
     train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
-    fit_rgb, fit_hsv = _fit_forests(train, [RGB_SCALED, HSV], trees, depth, seed)
-    rgb = fit_rgb(valid).select(F.lit("forest_rgb").alias("model"), "R", "G", "B", "Label", "prediction")
-    hsv = fit_hsv(valid).select(F.lit("forest_hsv").alias("model"), "R", "G", "B", "Label", "prediction")
+    rgb, hsv = _forests(train, valid, [RGB_SCALED, HSV], trees, depth, seed)
+    rgb = rgb.select(F.lit("forest_rgb").alias("model"), "R", "G", "B", "Label", "prediction")
+    hsv = hsv.select(F.lit("forest_hsv").alias("model"), "R", "G", "B", "Label", "prediction")
     return rgb.unionByName(hsv)
 
 
@@ -248,21 +266,29 @@ def colour_models(colours: DataFrame, seed: int = SPLIT_SEED) -> tuple[DataFrame
     def knn(rows, feats, k):
         return knn_classify(train.select(*feats, "Label"), rows, feats, "Label", k)
 
-    forest_rgb, forest_hsv = _fit_forests(train, [RGB_SCALED, HSV], FOREST_TREES, FOREST_DEPTH, FOREST_SEED)
+    def both(predict):
+        return predict(valid), predict(grid_feats)
+
+    # Each forest labels the held-out rows and the grid while it is fitted.
+    asked = valid.unionByName(grid_feats, allowMissingColumns=True)
+    forest_rgb, forest_hsv = (
+        (labelled.where(F.col("grid_a").isNull()), labelled.where(F.col("grid_a").isNotNull()))
+        for labelled in _forests(train, asked, [RGB_SCALED, HSV], FOREST_TREES, FOREST_DEPTH, FOREST_SEED)
+    )
 
     models = {
-        "bayes_rgb": lambda rows: bayes(rows, RGB_SCALED),
-        "bayes_lab": lambda rows: bayes(rows, LAB),
-        "knn_rgb": lambda rows: knn(rows, RGB_SCALED, 21),
-        "knn_lab": lambda rows: knn(rows, LAB, 15),
+        "bayes_rgb": both(lambda rows: bayes(rows, RGB_SCALED)),
+        "bayes_lab": both(lambda rows: bayes(rows, LAB)),
+        "knn_rgb": both(lambda rows: knn(rows, RGB_SCALED, 21)),
+        "knn_lab": both(lambda rows: knn(rows, LAB, 15)),
         "forest_rgb": forest_rgb,
         "forest_hsv": forest_hsv,
     }
     acc = None
     grids = None
-    for name, predict in models.items():
-        a = _accuracy(predict(valid), name)
-        g = predict(grid_feats).select(
+    for name, (held_out, cells) in models.items():
+        a = _accuracy(held_out, name)
+        g = cells.select(
             F.lit(name).alias("model"), F.col("grid_a").alias("lab_a"), F.col("grid_b").alias("lab_b"), "prediction"
         )
         acc = a if acc is None else acc.unionByName(a)
