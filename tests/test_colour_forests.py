@@ -39,3 +39,11 @@ def test_all_trees_vote_for_a_held_out_colour(few_at_once):
     assert len(got) and (got.prediction == got.Label).all()
     # Two forests, each saved after eight trees and after the last two.
     assert sorted(round(sum(v.first()["_votes"])) for v in votes) == [8, 8, 10, 10]
+
+
+def test_model_comparison_scores_forests_fitted_in_parts(few_at_once):
+    table, votes = few_at_once
+    accuracies, _ = colours.colour_models(table)
+    got = {row.model: row.accuracy for row in accuracies.collect()}
+    assert len(got) == 6 and got["forest_rgb"] == got["forest_hsv"] == 1.0
+    assert len(votes) == 4
