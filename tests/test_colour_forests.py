@@ -47,3 +47,11 @@ def test_model_comparison_scores_forests_fitted_in_parts(few_at_once):
     got = {row.model: row.accuracy for row in accuracies.collect()}
     assert len(got) == 6 and got["forest_rgb"] == got["forest_hsv"] == 1.0
     assert len(votes) == 4
+
+
+def test_grid_is_labelled_by_forests_fitted_in_parts(few_at_once):
+    table, votes = few_at_once
+    _, grids = colours.colour_models(table)
+    cells = grids.where("model like 'forest%' and prediction in ('red', 'blue')").groupBy("model").count()
+    assert {row["model"]: row["count"] for row in cells.collect()} == {"forest_rgb": 90_000, "forest_hsv": 90_000}
+    assert len(votes) == 4
