@@ -21,6 +21,7 @@ from larkspur.operators.smoothing import (
     lowess_by_series,
     lowess_numpy,
 )
+from larkspur.plans.weather import city_temperature
 from tests.helpers import kalman_smooth_numpy
 
 
@@ -223,6 +224,15 @@ def test_nearest_site_compares_a_point_with_few_sites_of_a_crowd(spark, monkeypa
     assert 700 <= compared.value < 700 * 100
 
 
+def test_city_temperature_takes_the_nearest_of_crowded_stations(spark):
+    sites = [(f"S{i:03d}", 45 + i / 1000, 7.0, float(i)) for i in range(300)]
+    stations = spark.createDataFrame(sites, "station string, latitude double, longitude double, avg_tmax double")
+    towns = [(f"Town {i}", 1000, 2e6, 45.0001 + i / 1000, 7.0) for i in range(300)]
+    cities = spark.createDataFrame(towns, "name string, population long, area double, latitude double, longitude double")
+    got = {row.name_: row.avg_tmax for row in city_temperature(cities, stations).withColumnRenamed("name", "name_").collect()}
+    assert got == {f"Town {i}": i / 10 for i in range(300)}
+
+
 # ---------------------------------------------------------------- kNN
 
 
