@@ -19,7 +19,7 @@ and dropping candidates beyond it; the last size covers the whole feature
 range, so every query is settled. (The
 block in fact covers one edge plus the query's distance to its own cell wall,
 which settles more queries per level.) Work
-per level is a hash join on the cell key plus a window per query over its
+per level is a merge join on the cell key plus a window per query over its
 candidates.
 """
 
@@ -132,7 +132,11 @@ def _vote(q, t_xy, t_code, t_cnt, names, k, take_n):
 
 
 def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out: str, first_cells: int) -> DataFrame:
-    """Exact kNN through a hash join on cubic cells, widening cells for unsettled queries."""
+    """Exact kNN through a join on cubic cells, widening cells for unsettled queries.
+
+    Every join shuffles both sides: a broadcast would bring points and
+    candidates to the driver again at each cell size.
+    """
     d = len(feats)
     qcoords = queries.select(*[F.col(c).cast("double").alias(f"_q{i}") for i, c in enumerate(feats)]).distinct()
 
@@ -178,7 +182,7 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
             "_need",
             *[(F.floor(F.col(f"_q{i}") / edge).cast("long") + F.col("_off")[i]).alias(f"_c{i}") for i in range(d)],
         )
-        cand = probe.join(cells, on=[f"_c{i}" for i in range(d)])
+        cand = probe.join(cells.hint("merge"), on=[f"_c{i}" for i in range(d)])
         dist = F.sqrt(sum((F.pow(F.col(f"_q{i}") - F.col(f"_t{i}"), 2) for i in range(d)), F.lit(0.0)))
         cand = cand.select(*qkey, "_lab", "_cnt", "_need", dist.alias("_d")).where(
             F.col("_need").isNull() | (F.col("_d") <= F.col("_need"))
@@ -214,7 +218,7 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
             )
             radius = F.lit(edge * (1 - 1e-9)) + wall
             ok = summary.where((F.col("_n") >= k) & (F.col("_kth") <= radius))
-        votes = taken.join(ok.select(*qkey, "_dmin"), on=qkey)
+        votes = taken.join(ok.select(*qkey, "_dmin").hint("merge"), on=qkey)
         weight = F.when(F.col("_dmin") == 0, F.when(F.col("_d") == 0, F.col("_take").cast("double"))).otherwise(
             F.col("_take") / F.col("_d")
         )
@@ -225,8 +229,8 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
             break
         bound = summary.where(F.col("_n") >= k).select(*qkey, "_kth")
         pending = (
-            pending.join(ok.select(*qkey), on=qkey, how="left_anti")
-            .join(bound, on=qkey, how="left")
+            pending.join(ok.select(*qkey).hint("merge"), on=qkey, how="left_anti")
+            .join(bound.hint("merge"), on=qkey, how="left")
             .select(*qkey, F.least("_need", "_kth").alias("_need"))
             .checkpoint(eager=True)
         )
@@ -234,4 +238,4 @@ def _knn_cells(pts: DataFrame, queries: DataFrame, feats: list[str], k: int, out
     for s in settled[1:]:
         answers = answers.unionByName(s)
     keyed = queries.select("*", *[F.col(c).cast("double").alias(f"_q{i}") for i, c in enumerate(feats)])
-    return keyed.join(answers, on=[f"_q{i}" for i in range(d)], how="left").drop(*[f"_q{i}" for i in range(d)])
+    return keyed.join(answers.hint("merge"), on=[f"_q{i}" for i in range(d)], how="left").drop(*[f"_q{i}" for i in range(d)])

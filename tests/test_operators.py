@@ -265,6 +265,14 @@ def test_knn_matches_brute_force(spark, limit):
     assert agree == len(queries)
 
 
+def test_knn_in_cells_broadcasts_no_points(spark):
+    train = spark.range(60).selectExpr("id / 60 AS x", "id % 7 / 7 AS y", "if(id < 30, 'low', 'high') AS label")
+    queries = spark.range(40).selectExpr("id AS qid", "id / 40 AS x", "id % 5 / 5 AS y")
+    found = knn_classify(train, queries, ["x", "y"], "label", 3, broadcast_limit=0)
+    assert len(found.collect()) == 40
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("limit", [0, 1000], ids=["cells", "broadcast"])
 def test_knn_null_query_gets_no_prediction(spark, limit):
     train = spark.createDataFrame([(0.0, 0.0, 0.0, "a"), (1.0, 1.0, 1.0, "b")], "x double, y double, z double, label string")
