@@ -33,10 +33,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest number of distinct training points that is broadcast. At three
-# features that is under 10 MB per executor, and each query costs at most this
-# many distance evaluations.
-BROADCAST_POINT_LIMIT = 200_000
+# Largest number of distinct training points that is broadcast. These pass
+# through the driver, under 1 MB at three features, and each query costs at
+# most this many distance evaluations. More points stay on the executors.
+BROADCAST_POINT_LIMIT = 20_000
 
 # Query rows scored at once against all broadcast points (bounds the distance
 # matrix held by one task to this many rows times the point count).

@@ -273,6 +273,14 @@ def test_knn_in_cells_broadcasts_no_points(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_knn_keeps_many_points_off_the_driver(spark, monkeypatch):
+    train = spark.range(30_000).select((F.col("id") % 200).alias("x"), (F.col("id") / 200).cast("int").alias("y"), (F.col("id") % 2).cast("string").alias("label"))
+    queries = spark.createDataFrame([(3, 7), (198, 149)], "x int, y int")
+    monkeypatch.setattr(type(train), "toPandas", lambda frame: pytest.fail("training points were collected"))
+    found = knn_classify(train, queries, ["x", "y"], "label", 1)
+    assert {(r.x, r.y, r.prediction) for r in found.collect()} == {(3, 7, "1"), (198, 149, "0")}
+
+
 @pytest.mark.parametrize("limit", [0, 1000], ids=["cells", "broadcast"])
 def test_knn_null_query_gets_no_prediction(spark, limit):
     train = spark.createDataFrame([(0.0, 0.0, 0.0, "a"), (1.0, 1.0, 1.0, "b")], "x double, y double, z double, label string")
