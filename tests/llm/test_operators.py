@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -77,6 +78,29 @@ def test_tree_search_finds_all_pairs_that_counts_allow(groups):
     assert {(max(p), min(p)) for p in zip(a.tolist(), b.tolist(), strict=True)} == allowed and len(a) == len(allowed)
 
 
+@pytest.mark.parametrize("held", [ngram_join.PAIRS_HELD, 4])
+def test_tree_search_counts_pairs_that_meet_under_many_shingles(monkeypatch, held):
+    monkeypatch.setattr(ngram_join, "PAIRS_HELD", held)
+    shingles, sets = 500, 3
+    n = shingles * sets
+    columns = {
+        "mark": np.tile(np.arange(sets), shingles),
+        "shingle": np.repeat(np.arange(shingles), sets),
+        "block": np.zeros(n, np.int64),
+        "own": np.zeros(n, np.int64),
+        "n": np.full(n, 2560),
+        "root": np.tile(np.arange(sets), shingles),
+        "counts": [np.full(ngram_join.GROUPS, 10, "<u4").tobytes()] * n,
+    }
+    batches = pa.table(columns).to_batches(max_chunksize=100)
+    rows = [row for batch in ngram_join._search_boxes(True)(iter(batches)) for row in batch.to_pylist()]
+    times = dict.fromkeys([(0, 1), (0, 2), (1, 2)], 0)
+    for row in rows:
+        times[row["a"], row["b"]] += row["times"]
+    assert set(times.values()) == {shingles}
+    assert held < n or len(rows) == len(times)
+
+
 def repeated_passages(texts, least=50):
     """Lines to delete of each text, from all shortest runs of lines with 50 words or more."""
     lines = [[(k, x, len(WORD.findall(x))) for k, x in enumerate((t or "").split("\n")) if WORD.search(x)] for t in texts]
