@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larkspur.functions.colour import lab_to_rgb_clipped, name_to_rgb, rgb_to_hsv, rgb_to_lab
+from larkspur.operators.forests import bin_edges, binned, forest_votes
 from larkspur.operators.knn import knn_classify
 from larkspur.operators.models import FIT_PARALLELISM, gaussian_nb_classify, gaussian_nb_fit, holdout_split
 from larkspur.session import written
@@ -20,8 +21,8 @@ GRID_RANGE = (-100.0, 100.0)
 FOREST_TREES = 200
 FOREST_DEPTH = 20
 FOREST_SEED = 42
-#: Trees of a forest are fitted together in groups of at least so many.
-FEWEST_TREES = 5
+#: Trees of a forest are grown together in groups of at least so many.
+FEWEST_TREES = 20
 
 RGB_SCALED = ["r01", "g01", "b01"]
 LAB = ["lab_l", "lab_a", "lab_b"]
@@ -171,16 +172,16 @@ def colour_knn_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _trees_at_once(rows: int, trees: int) -> int:
-    """How many trees one fit grows: fewer of them the more training rows there are, as each tree then has more nodes."""
+    """How many trees are grown together: fewer of them the more training rows there are, as each tree then has more nodes."""
     return min(trees, max(FEWEST_TREES, 1_000_000 // max(rows, 1)))
 
 
 def _forest_predictions(train: DataFrame, rows: DataFrame, feats: list[str], trees: int, depth: int, seed: int) -> DataFrame:
     """Labels the rows with a random forest.
 
-    The driver holds the trees that are being fitted, and these grow with the
-    training rows. So a large forest is fitted a few trees at a time, and the
-    votes of those already fitted are kept with the rows.
+    MLlib's forests hold every tree on the driver, and trees grow with the
+    training rows. It fits small forests; those of more training rows are
+    grown on the executors.
     With no training rows there is nothing to fit, and every prediction is null.
     """
     if train.isEmpty():
@@ -192,37 +193,59 @@ def _forest_predictions(train: DataFrame, rows: DataFrame, feats: list[str], tre
     indexer = StringIndexer(inputCol="Label", outputCol="_y", stringOrderType="alphabetAsc").fit(train)
     assembler = VectorAssembler(inputCols=feats, outputCol="_v")
     points = assembler.transform(indexer.transform(train))
+    asked = assembler.transform(rows)
     together = _trees_at_once(train.count(), trees)
-
-    def fit(first: int):
+    if together < trees:
+        bins = [f"_bin{i}" for i in range(len(feats))]
+
+        def features(frame: DataFrame, keep: list[str]) -> DataFrame:
+            values = vector_to_array("_v")
+            return written(frame.select(*keep, *[values[i].alias(name) for i, name in enumerate(bins)]), "forest-features")
+
+        points = features(points, ["_y"])
+        edges = bin_edges(points, bins)
+        asked = binned(features(asked, rows.columns), bins, edges)
+        votes = _votes_by_bins(binned(points, bins, edges), asked, bins, len(indexer.labels), trees, together, depth, seed)
+        voted = asked.join(votes, bins).select(*rows.columns, "_votes")
+    else:
         forest = RandomForestClassifier(
             featuresCol="_v",
             labelCol="_y",
             predictionCol="_p",
-            numTrees=min(together, trees - first),
+            numTrees=trees,
             maxDepth=depth,
-            seed=seed + first,
+            seed=seed,
             featureSubsetStrategy="sqrt",
             # Deep trees: keep each row's node id between levels instead of
             # re-walking every tree, and let one pass grow more nodes.
             cacheNodeIds=True,
             maxMemoryInMB=1024,
-        )
-        return forest.fit(points)
-
-    voted = rows.withColumn("_votes", F.array(*[F.lit(0.0)] * len(indexer.labels)))
-    groups = range(0, trees, together)
-    for at in range(0, len(groups), FIT_PARALLELISM):
-        with ThreadPoolExecutor(max_workers=FIT_PARALLELISM) as pool:
-            for forest in pool.map(fit, groups[at : at + FIT_PARALLELISM]):
-                votes = F.zip_with("_votes", vector_to_array("rawPrediction"), lambda before, more: before + more)
-                voted = forest.transform(assembler.transform(voted)).select(*rows.columns, votes.alias("_votes"))
+        ).fit(points)
+        voted = forest.transform(asked).select(*rows.columns, vector_to_array("rawPrediction").alias("_votes"))
         voted = written(voted, "forest-votes")
     # Of equal votes the first label wins.
     best = F.array_position("_votes", F.array_max("_votes")).cast("int")
     return voted.withColumn("prediction", F.element_at(F.array(*map(F.lit, indexer.labels)), best)).drop("_votes")
 
 
+def _votes_by_bins(
+    points: DataFrame, asked: DataFrame, bins: list[str], labels: int, trees: int, together: int, depth: int, seed: int
+) -> DataFrame:
+    """The votes of all trees for each combination of bins among the asked rows, saved after every few groups of trees."""
+    known = points.groupBy(*bins, F.col("_y").cast("int").alias("label")).count()
+    wanted = asked.select(*bins, F.lit(None).cast("int").alias("label"), F.lit(0).cast("long").alias("count")).distinct()
+    cells = written(known.unionByName(wanted), "forest-cells")
+    groups = [range(first, min(first + together, trees)) for first in range(0, trees, together)]
+    votes = None
+    for at in range(0, len(groups), FIT_PARALLELISM):
+        more = forest_votes(cells, bins, labels, groups[at : at + FIT_PARALLELISM], depth, seed)
+        if votes is not None:
+            both = F.zip_with("_votes", "votes", lambda before, new: before + new)
+            more = votes.join(more, bins).select(*bins, both.alias("votes"))
+        votes = written(more.withColumnRenamed("votes", "_votes"), "forest-votes")
+    return votes
+
+
 def _forests(train: DataFrame, rows: DataFrame, feature_sets: list[list[str]], trees: int, depth: int, seed: int) -> list[DataFrame]:
     """Labels the rows with one forest per feature set, the fits running at once as independent jobs."""
     with ThreadPoolExecutor(max_workers=len(feature_sets)) as pool:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
+from larkspur.operators import forests
 from larkspur.plans import colours
 
 
@@ -55,3 +57,35 @@ def test_grid_is_labelled_by_forests_fitted_in_parts(few_at_once):
     cells = grids.where("model like 'forest%' and prediction in ('red', 'blue')").groupBy("model").count()
     assert {row["model"]: row["count"] for row in cells.collect()} == {"forest_rgb": 90_000, "forest_hsv": 90_000}
     assert len(votes) == 4
+
+
+def test_forests_of_many_rows_leave_no_tree_on_the_driver(few_at_once, monkeypatch):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    def fit(*_):
+        raise AssertionError("MLlib keeps its trees on the driver")
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit)
+    table, _ = few_at_once
+    got = colours.colour_forest(table, trees=10).toPandas()
+    assert len(got) and (got.prediction == got.Label).all()
+
+
+def test_best_split_of_each_node_matches_trying_them_all():
+    rng = np.random.default_rng(3)
+    bins, label, node = rng.integers(0, 6, (200, 3)), rng.integers(0, 4, 200), rng.integers(0, 5, 200)
+    weight = rng.integers(1, 4, 200).astype(float)
+
+    def purity(rows):
+        counts = np.bincount(label[rows], weight[rows])
+        return (counts**2).sum() / counts.sum()
+
+    feature, cut = forests._best_splits(bins, label, weight, node, 5, 3, rng)
+    for at in range(5):
+        inside = node == at
+        scores = {
+            (f, c): purity(inside & (bins[:, f] <= c)) + purity(inside & (bins[:, f] > c))
+            for f in range(3)
+            for c in range(bins[inside, f].min(), bins[inside, f].max())
+        }
+        assert scores[feature[at], cut[at]] == pytest.approx(max(scores.values()))
